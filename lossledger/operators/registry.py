@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions.measures import MEASURE_DECIMAL, exact_sum, sum_measure_decimal
+from lossledger.functions.numbers import plain_decimal
+from lossledger.functions.text import WHITESPACE_CLASS, is_blank, strip_ws
 
 
 def municipality_summary(registry: DataFrame, farmers_type: str = "int") -> DataFrame:
@@ -59,3 +61,80 @@ def farmer_share(farmers: str = "farmers_affected",
     pct = F.round(F.col(farmers) / F.col(registered) * 100, 2)
     out = F.when(F.col(registered) > 0, pct)
     return out if otherwise is None else out.otherwise(F.lit(otherwise))
+
+
+# --- Registry workbook loading -------------------------------------------------
+
+
+# Province named in a registry file name: "RSBSA <Province> Rice Farmers ...".
+FILE_PROVINCE_PATTERN = r"(?i)RSBSA (.*?) Rice Farmers"
+# A municipality subtotal row: upper-case letters, white space and hyphens.
+MUNICIPALITY_ROW_PATTERN = rf"^(?:[A-Z-]|{WHITESPACE_CLASS})+$"
+WHOLE_COUNT = r"^[+-]?[0-9]+$"
+
+
+def percent_decode(c):
+    """Percent-decode a file name; '+' stays '+' (it is not a space in paths)."""
+    return F.coalesce(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), c)
+
+
+def file_province(file_name):
+    """Upper-cased, stripped province from a registry file name, NULL when absent."""
+    decoded = percent_decode(file_name)
+    found = decoded.rlike(FILE_PROVINCE_PATTERN)
+    return F.when(found, F.upper(strip_ws(F.regexp_extract(decoded, FILE_PROVINCE_PATTERN, 1))))
+
+
+def registry_file_provinces(sheet_rows: DataFrame) -> DataFrame:
+    """Province named by each registry file, whether it is accepted, and its rows."""
+    return (
+        sheet_rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
+        .select("file_name", file_province(F.col("file_name")).alias("province"), "rows")
+        .select("file_name", "province", F.col("province").isNotNull().alias("accepted"), "rows")
+    )
+
+
+def _row_reason(pattern: str = MUNICIPALITY_ROW_PATTERN):
+    name = strip_ws("municipality_brgy")
+    blank = is_blank("municipality_brgy") | is_blank("rice_farmer_count") | is_blank("declared_rice_area")
+    not_mun = ~(name.rlike(pattern) & name.rlike("[A-Z]"))
+    return (F.when(file_province(F.col("file_name")).isNull(), "file_name")
+            .when(blank, "blank_cell")
+            .when(not_mun, "not_municipality"))
+
+
+def registry_dropped_rows(sheet_rows: DataFrame, pattern: str = MUNICIPALITY_ROW_PATTERN) -> DataFrame:
+    """Registry sheet rows the load leaves out, with the first reason that applies."""
+    return (sheet_rows.select("sheet_row_id", "file_name", _row_reason(pattern).alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def registry_rows(sheet_rows: DataFrame, pattern: str = MUNICIPALITY_ROW_PATTERN) -> DataFrame:
+    """Registry rows to store: municipality subtotal rows of each province's last file.
+
+    The municipality pattern is a parameter: the default keeps the subtotal
+    rows (and the GRAND TOTAL row) of a mixed municipality/village sheet.
+    """
+    rows = sheet_rows.withColumn("province", file_province(F.col("file_name"))) \
+        .where(F.col("province").isNotNull())
+    last_file = rows.groupBy("province").agg(F.max("file_name").alias("file_name"))
+    kept = rows.join(last_file, ["province", "file_name"], "left_semi") \
+        .where(_row_reason(pattern).isNull())
+    count = strip_ws("rice_farmer_count")
+    return kept.select(
+        "province",
+        strip_ws("municipality_brgy").alias("municipality"),
+        F.coalesce(F.when(count.rlike(WHOLE_COUNT), count.try_cast("long")), F.lit(0).cast("long"))
+        .alias("registered_rice_farmers"),
+        F.coalesce(plain_decimal("declared_rice_area"), F.lit(0.0)).alias("total_declared_rice_area_ha"),
+    )
+
+
+def write_registry(rows: DataFrame, table_path: str) -> None:
+    """Store the registry partitioned by province, replacing only the provinces present.
+
+    Dynamic partition overwrite leaves every other province untouched, so a
+    load of one province's workbook never drops the rest of the registry.
+    """
+    (rows.repartition("province").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("province").parquet(table_path))
