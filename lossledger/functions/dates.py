@@ -65,13 +65,19 @@ ERR_AMBIGUOUS = "Ambiguous range (Month to Day)"
 
 def month_number(name: Column) -> Column:
     """1-12 for a full English month name in any case, else NULL."""
-    months = F.create_map(*[x for i, m in enumerate(MONTH_NAMES) for x in (F.lit(m), F.lit(i + 1))])
-    return F.try_element_at(months, F.lower(name))
+    pos = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.lower(name))
+    return F.when(pos > 0, pos.cast("int"))
 
 
 def make_date(y: Column, m: Column, d: Column) -> Column:
-    """The date y-m-d, or NULL when it does not exist (never an error)."""
-    return F.try_to_date(F.format_string("%04d-%02d-%02d", y, m, d), "yyyy-MM-dd")
+    """The date y-m-d, or NULL when it does not exist (never an error).
+
+    Built from the first of the month plus an offset after checking the day
+    against the month's length, so no text is formatted or parsed per row.
+    """
+    first = F.make_date(y, m, F.lit(1))
+    ok = y.between(1, 9999) & m.between(1, 12) & (d >= 1)
+    return F.when(ok & (d <= F.dayofmonth(F.last_day(first))), F.date_add(first, d - 1))
 
 
 def _int(c: Column) -> Column:
@@ -106,64 +112,59 @@ def with_event_dates(df: DataFrame, text: str = "date_range_str", native: str =
     """Add ``{prefix}_start``, ``{prefix}_end`` and ``sanitation_remarks``.
 
     ``year`` names an integer column holding the sheet's year (NULL if
-    missing).  Intermediate columns start with ``_dr`` and are dropped.
+    missing).  Every intermediate value is its own staged column (prefixed
+    ``_dr``, dropped at the end) and is computed only for rows that reach
+    its rule, which keeps each generated method small and each row cheap.
     """
-    _NULLS = _result(F.lit(None), F.lit(None), F.lit(None))
-    s = strip_ws(_col(text))
-    Y = F.col(year)
-    staged = df.withColumns({"_dr_s": s, "_dr_y": Y})
-    s, Y = F.col("_dr_s"), F.col("_dr_y")
-
-    # D1: native spreadsheet date.
-    nat = F.col(native)
-    d1 = F.when(_far(F.year(nat), Y), _fail(_differs(F.year(nat), Y, "Year in Excel date"))) \
-        .otherwise(_result(nat, nat, F.lit(REMARK_NATIVE)))
-
-    # D2/D3: 'Month D[-D], YYYY'.
-    m23 = month_number(_grp(s, P_DAY_RANGE, 1))
-    y23 = _int(_grp(s, P_DAY_RANGE, 4))
-    dd2 = _grp(s, P_DAY_RANGE, 3)
-    start23 = make_date(y23, m23, _int(_grp(s, P_DAY_RANGE, 2)))
-    end23 = F.when(dd2 == "", start23).otherwise(make_date(y23, m23, _int(dd2)))
-    d23 = (F.when(start23.isNull() | end23.isNull(), _NULLS)
-           .when(_far(y23, Y), _fail(_differs(y23, Y)))
-           .otherwise(_result(start23, end23,
-                              F.when(dd2 == "", F.lit(REMARK_SINGLE)).otherwise(F.lit(REMARK_DAY_RANGE)))))
-
-    # D4: 'Month-Month YYYY', year guard before parsing.
-    y4 = _int(_grp(s, P_MONTH_RANGE, 3))
-    start4 = make_date(y4, month_number(_grp(s, P_MONTH_RANGE, 1)), F.lit(1))
-    end4 = F.last_day(make_date(y4, month_number(_grp(s, P_MONTH_RANGE, 2)), F.lit(1)))
-    d4 = (F.when(_far(y4, Y), _fail(_differs(y4, Y)))
-          .when(start4.isNull() | end4.isNull(), _NULLS)
-          .otherwise(_result(start4, end4, F.lit(REMARK_MONTH_RANGE))))
-
-    # D5: 'Month YYYY', year guard before parsing.
-    y5 = _int(_grp(s, P_MONTH_YEAR, 2))
-    start5 = make_date(y5, month_number(_grp(s, P_MONTH_YEAR, 1)), F.lit(1))
-    d5 = (F.when(_far(y5, Y), _fail(_differs(y5, Y)))
-          .when(start5.isNull(), _NULLS)
-          .otherwise(_result(start5, F.last_day(start5), F.lit(REMARK_MONTH))))
-
-    # D6: ISO date with an optional valid time of day.
-    hh, mi, ss = (_int(_grp(s, P_TIMESTAMP, i)) for i in (2, 3, 4))
-    time_ok = (_grp(s, P_TIMESTAMP, 2) == "") | ((hh < 24) & (mi < 60) & (ss < 60))
-    day6 = F.when(s.rlike(P_TIMESTAMP) & time_ok, F.try_to_date(_grp(s, P_TIMESTAMP, 1), "yyyy-MM-dd"))
-    d6 = F.when(_far(F.year(day6), Y), _fail(_differs(F.year(day6), Y))) \
-        .otherwise(_result(day6, day6, F.lit(REMARK_TIMESTAMP)))
-
-    rule = (F.when(F.col(text).isNull() & nat.isNull(), 0)
-            .when(nat.isNotNull(), 1)
-            .when(s.rlike(P_DAY_RANGE), 23)
-            .when(s.rlike(P_MONTH_RANGE), 4)
-            .when(s.rlike(P_MONTH_YEAR), 5)
-            .when(day6.isNotNull(), 6)
-            .otherwise(7))
-    staged = staged.withColumn("_dr_rule", rule)
+    nulls = _result(F.lit(None), F.lit(None), F.lit(None))
+    staged = df.withColumns({"_dr_s": strip_ws(_col(text)), "_dr_y": F.col(year)})
+    s, Y, nat = F.col("_dr_s"), F.col("_dr_y"), F.col(native)
+
+    # Classification: the first rule that applies decides.
+    staged = staged.withColumn("_dr_ts", F.when(s.rlike(P_TIMESTAMP), F.struct(
+        _grp(s, P_TIMESTAMP, 1).alias("d"), _grp(s, P_TIMESTAMP, 2).alias("h"),
+        _int(_grp(s, P_TIMESTAMP, 2)).alias("hh"), _int(_grp(s, P_TIMESTAMP, 3)).alias("mi"),
+        _int(_grp(s, P_TIMESTAMP, 4)).alias("ss"))))
+    ts = F.col("_dr_ts")
+    time_ok = (ts["h"] == "") | ((ts["hh"] < 24) & (ts["mi"] < 60) & (ts["ss"] < 60))
+    staged = staged.withColumn("_dr_day6", F.when(time_ok, F.try_to_date(ts["d"], "yyyy-MM-dd")))
+    day6 = F.col("_dr_day6")
+    staged = staged.withColumn("_dr_rule", F.when(F.col(text).isNull() & nat.isNull(), 0)
+                               .when(nat.isNotNull(), 1)
+                               .when(s.rlike(P_DAY_RANGE), 23)
+                               .when(s.rlike(P_MONTH_RANGE), 4)
+                               .when(s.rlike(P_MONTH_YEAR), 5)
+                               .when(day6.isNotNull(), 6)
+                               .otherwise(7)).drop("_dr_ts")
+    r = F.col("_dr_rule")
+
+    # Rule-specific pieces, each computed only for its own rows.
+    staged = staged.withColumns({
+        "_dr_m23": F.when(r == 23, month_number(_grp(s, P_DAY_RANGE, 1))),
+        "_dr_y23": F.when(r == 23, _int(_grp(s, P_DAY_RANGE, 4))),
+        "_dr_a23": F.when(r == 23, _int(_grp(s, P_DAY_RANGE, 2))),
+        "_dr_b23": F.when(r == 23, _grp(s, P_DAY_RANGE, 3)),
+        "_dr_y4": F.when(r == 4, _int(_grp(s, P_MONTH_RANGE, 3))),
+        "_dr_m4a": F.when(r == 4, month_number(_grp(s, P_MONTH_RANGE, 1))),
+        "_dr_m4b": F.when(r == 4, month_number(_grp(s, P_MONTH_RANGE, 2))),
+        "_dr_y5": F.when(r == 5, _int(_grp(s, P_MONTH_YEAR, 2))),
+        "_dr_m5": F.when(r == 5, month_number(_grp(s, P_MONTH_YEAR, 1))),
+    })
+    staged = staged.withColumns({
+        "_dr_s23": make_date(F.col("_dr_y23"), F.col("_dr_m23"), F.col("_dr_a23")),
+        "_dr_e23": F.when(F.col("_dr_b23") != "",
+                          make_date(F.col("_dr_y23"), F.col("_dr_m23"), _int(F.col("_dr_b23")))),
+        "_dr_s4": make_date(F.col("_dr_y4"), F.col("_dr_m4a"), F.lit(1)),
+        "_dr_e4": F.last_day(make_date(F.col("_dr_y4"), F.col("_dr_m4b"), F.lit(1))),
+        "_dr_s5": make_date(F.col("_dr_y5"), F.col("_dr_m5"), F.lit(1)),
+    })
+    y23, s23, b23 = F.col("_dr_y23"), F.col("_dr_s23"), F.col("_dr_b23")
+    e23 = F.when(b23 == "", s23).otherwise(F.col("_dr_e23"))
+    y4, s4, e4 = F.col("_dr_y4"), F.col("_dr_s4"), F.col("_dr_e4")
+    y5, s5 = F.col("_dr_y5"), F.col("_dr_s5")
 
     # D7, stage 1: fallback year, the two ends of the range and their parts.
-    # Only rows that reach D7 pay for it: other rows carry NULLs through.
-    general = F.col("_dr_rule") == 7
+    general = r == 7
     staged = staged.withColumn("_dr_parts", F.when(general, F.split(s, P_SPLIT)))
     parts = F.col("_dr_parts")
     staged = staged.withColumns({
@@ -179,53 +180,72 @@ def with_event_dates(df: DataFrame, text: str = "date_range_str", native: str =
         "_dr_sy": F.coalesce(F.when(_grp(ss_, P_YEAR4, 1) != "", _int(_grp(ss_, P_YEAR4, 1))), fy),
         "_dr_sc": strip_ws(F.regexp_replace(ss_, P_DROP_YEAR, "")),
         "_dr_ec": strip_ws(F.regexp_replace(es_, P_DROP_YEAR, "")),
+        "_dr_eyt": F.when(_grp(es_, P_YEAR4, 1) != "", _int(_grp(es_, P_YEAR4, 1))),
     })
     sy, sc, ec = F.col("_dr_sy"), F.col("_dr_sc"), F.col("_dr_ec")
-    staged = staged.withColumn(
-        "_dr_ey", F.coalesce(F.when(_grp(es_, P_YEAR4, 1) != "", _int(_grp(es_, P_YEAR4, 1))), sy))
-    ey = F.col("_dr_ey")
+    ey = F.coalesce(F.col("_dr_eyt"), sy)
 
     # D7, stage 2: the start ('Month D' or 'Month', day assumed).
-    start_md = make_date(sy, month_number(_grp(sc, P_MONTH_DAY, 1)), _int(_grp(sc, P_MONTH_DAY, 2)))
-    start_m = make_date(sy, month_number(_grp(sc, P_MONTH_ONLY, 1)), F.lit(1))
     staged = staged.withColumns({
-        "_dr_start_md": F.when(sc.rlike(P_MONTH_DAY), start_md),
-        "_dr_start_m": F.when(sc.rlike(P_MONTH_ONLY), start_m),
+        "_dr_start_md": F.when(sc.rlike(P_MONTH_DAY), make_date(
+            sy, month_number(_grp(sc, P_MONTH_DAY, 1)), _int(_grp(sc, P_MONTH_DAY, 2)))),
+        "_dr_start_m": F.when(sc.rlike(P_MONTH_ONLY), make_date(
+            sy, month_number(_grp(sc, P_MONTH_ONLY, 1)), F.lit(1))),
+        "_dr_end_md": F.when(ec.rlike(P_MONTH_DAY), make_date(
+            ey, month_number(_grp(ec, P_MONTH_DAY, 1)), _int(_grp(ec, P_MONTH_DAY, 2)))),
+        "_dr_end_m": F.when(ec.rlike(P_MONTH_ONLY), F.last_day(make_date(
+            ey, month_number(_grp(ec, P_MONTH_ONLY, 1)), F.lit(1)))),
+        "_dr_same": ec.rlike("^[0-9]+$"),
     })
     smd, sm = F.col("_dr_start_md"), F.col("_dr_start_m")
-    start7 = F.coalesce(smd, sm)
-    assumed = smd.isNull() & sm.isNotNull()
+    emd, em, same_month = F.col("_dr_end_md"), F.col("_dr_end_m"), F.col("_dr_same")
+    staged = staged.withColumns({
+        "_dr_start7": F.coalesce(smd, sm),
+        "_dr_assumed": smd.isNull() & sm.isNotNull(),
+    })
+    start7, assumed = F.col("_dr_start7"), F.col("_dr_assumed")
 
     # D7, stage 3: the end (single day, same month, 'Month D' or 'Month').
-    same_month = ec.rlike("^[0-9]+$")
     end_same = F.when(smd.isNotNull(), make_date(F.year(smd), F.month(smd), _int(ec)))
-    end_md = F.when(ec.rlike(P_MONTH_DAY),
-                    make_date(ey, month_number(_grp(ec, P_MONTH_DAY, 1)), _int(_grp(ec, P_MONTH_DAY, 2))))
-    end_m = F.when(ec.rlike(P_MONTH_ONLY),
-                   F.last_day(make_date(ey, month_number(_grp(ec, P_MONTH_ONLY, 1)), F.lit(1))))
     staged = staged.withColumns({
-        "_dr_end": (F.when(n == 1, start7).when(same_month, end_same)
-                    .otherwise(F.coalesce(end_md, end_m))),
-        "_dr_end_note": (F.when(n == 1, F.when(~assumed, F.lit(REMARK_SINGLE)))
-                         .when(same_month, F.lit(REMARK_SAME_MONTH))
-                         .when(end_md.isNull() & end_m.isNotNull(), F.lit(REMARK_END_ASSUMED))),
-        "_dr_start_note": F.when(assumed, F.lit(REMARK_START_ASSUMED)),
+        "_dr_end7": (F.when(n == 1, start7).when(same_month, end_same)
+                     .otherwise(F.coalesce(emd, em))),
+        "_dr_notes": F.concat_ws(" ", F.when(assumed, F.lit(REMARK_START_ASSUMED)),
+                                 F.when(n == 1, F.when(~assumed, F.lit(REMARK_SINGLE)))
+                                 .when(same_month, F.lit(REMARK_SAME_MONTH))
+                                 .when(emd.isNull() & em.isNotNull(), F.lit(REMARK_END_ASSUMED))),
     })
-    end7 = F.col("_dr_end")
-    notes = F.concat_ws(" ", F.col("_dr_start_note"), F.col("_dr_end_note"))
-    span = F.concat(F.year(start7).cast("string"), F.lit("-"), F.year(end7).cast("string"))
-    d7 = (F.when(fy.isNull(), _fail(ERR_NO_YEAR))
-          .when(start7.isNull(), _fail(ERR_START_MONTH))
-          .when((n > 1) & same_month & end7.isNull(), _fail(ERR_AMBIGUOUS))
-          .when(end7.isNull(), _fail(ERR_END_MONTH))
-          .when((F.abs(F.year(start7) - fy) > 1) | (F.abs(F.year(end7) - fy) > 1),
-                _fail(_differs(span, fy)))
-          .otherwise(_result(start7, end7,
-                             F.when(notes == "", F.lit(REMARK_STANDARD)).otherwise(notes))))
+    end7, notes = F.col("_dr_end7"), F.col("_dr_notes")
 
-    r = F.col("_dr_rule")
-    parsed = (F.when(r == 0, _NULLS).when(r == 1, d1).when(r == 23, d23).when(r == 4, d4)
-              .when(r == 5, d5).when(r == 6, d6).otherwise(d7))
+    # Outcome per rule.
+    far_nat = _far(F.year(nat), Y)
+    far6 = _far(F.year(day6), Y)
+    span = F.concat(F.year(start7).cast("string"), F.lit("-"), F.year(end7).cast("string"))
+    parsed = (
+        F.when(r == 0, nulls)
+        .when(r == 1, F.when(far_nat, _fail(_differs(F.year(nat), Y, "Year in Excel date")))
+              .otherwise(_result(nat, nat, F.lit(REMARK_NATIVE))))
+        .when(r == 23, F.when(s23.isNull() | e23.isNull(), nulls)
+              .when(_far(y23, Y), _fail(_differs(y23, Y)))
+              .otherwise(_result(s23, e23, F.when(b23 == "", F.lit(REMARK_SINGLE))
+                                 .otherwise(F.lit(REMARK_DAY_RANGE)))))
+        .when(r == 4, F.when(_far(y4, Y), _fail(_differs(y4, Y)))
+              .when(s4.isNull() | e4.isNull(), nulls)
+              .otherwise(_result(s4, e4, F.lit(REMARK_MONTH_RANGE))))
+        .when(r == 5, F.when(_far(y5, Y), _fail(_differs(y5, Y)))
+              .when(s5.isNull(), nulls)
+              .otherwise(_result(s5, F.last_day(s5), F.lit(REMARK_MONTH))))
+        .when(r == 6, F.when(far6, _fail(_differs(F.year(day6), Y)))
+              .otherwise(_result(day6, day6, F.lit(REMARK_TIMESTAMP))))
+        .otherwise(
+            F.when(fy.isNull(), _fail(ERR_NO_YEAR))
+            .when(start7.isNull(), _fail(ERR_START_MONTH))
+            .when((n > 1) & same_month & end7.isNull(), _fail(ERR_AMBIGUOUS))
+            .when(end7.isNull(), _fail(ERR_END_MONTH))
+            .when((F.abs(F.year(start7) - fy) > 1) | (F.abs(F.year(end7) - fy) > 1),
+                  _fail(_differs(span, fy)))
+            .otherwise(_result(start7, end7,
+                               F.when(notes == "", F.lit(REMARK_STANDARD)).otherwise(notes)))))
     out = staged.withColumn("_dr_out", parsed)
     out = out.withColumns({
         f"{out_prefix}_start": F.col("_dr_out.start"),
