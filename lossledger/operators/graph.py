@@ -27,9 +27,10 @@ def storm_linked_groups(events: DataFrame, max_rounds: int = 1000) -> DataFrame:
                          upper_strip("disaster_name").alias("storm")).where(
         F.col("p").isNotNull() & F.col("m").isNotNull())
     node = F.concat(F.col("p"), F.lit("|"), F.col("m"))
-    nodes = rows.select("p", "m", node.alias("node")).distinct().checkpoint()
-    edges = rows.where(F.col("storm").isNotNull()).select(node.alias("node"), "storm") \
-        .distinct().checkpoint()
+    # One scan of the loss rows: distinct (place, storm) pairs, checkpointed.
+    pairs = rows.select("p", "m", node.alias("node"), "storm").distinct().checkpoint()
+    nodes = pairs.select("p", "m", "node").distinct()
+    edges = pairs.where(F.col("storm").isNotNull()).select("node", "storm")
     labels = nodes.select("node", F.col("node").alias("label"))
     for _ in range(max_rounds):
         storm_label = edges.join(labels, "node").groupBy("storm").agg(F.min("label").alias("sl"))

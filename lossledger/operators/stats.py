@@ -11,12 +11,13 @@ from lossledger.functions.text import upper_strip
 LOSS = "losses_php_grand_total"
 
 
-def approx_distinct_storms(events: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_storms(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct named disasters per province.
 
     The sketch is mergeable across tasks, so its memory is fixed per province
-    whatever the number of reports; at ``rsd`` 0.5% a 5% error is ten
-    standard deviations, and tiny counts are exact (linear counting).
+    whatever the number of reports; at ``rsd`` 1% a 5% error is five
+    standard deviations, and small counts come from linear counting, which is
+    exact unless two names share a register.
     """
     rows = events.select(upper_strip("province").alias("province"),
                          upper_strip("disaster_name").alias("name")).where(
