@@ -141,3 +141,32 @@ def json_safe_records(events: DataFrame, key: str = "report_id") -> DataFrame:
         fields.append(c.alias(f.name))
     record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return events.select(F.col(key), record.alias("record"))
+
+
+def storm_farmer_impact(events: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per named disaster: affected farmers against the registry of the places it hit.
+
+    Registered farmers are summed once per distinct hit municipality (on the
+    upper-cased names the registry join uses), so a storm reported many times
+    in one place does not multiply that place's registry.
+    """
+    from lossledger.functions.text import upper_strip
+
+    rows = events.select(F.nullif(upper_strip("disaster_name"), F.lit("")).alias("disaster_name"),
+                         F.upper("province").alias("_pk"), F.upper("municipality").alias("_mk"),
+                         "farmers_affected").where(F.col("disaster_name").isNotNull())
+    per_storm = rows.groupBy("disaster_name").agg(
+        F.count(F.lit(1)).alias("reports"), F.sum("farmers_affected").alias("farmers_affected"))
+    places = rows.select("disaster_name", "_pk", "_mk").distinct()
+    summary = municipality_summary(registry, "bigint")
+    reg = places.join(summary, ["_pk", "_mk"], "left").groupBy("disaster_name").agg(
+        F.count(F.lit(1)).alias("places_hit"),
+        F.count("registered_rice_farmers").alias("places_in_registry"),
+        F.sum("registered_rice_farmers").alias("registered_farmers"))
+    out = per_storm.join(reg, "disaster_name")
+    return out.select(
+        "disaster_name", "reports", "places_hit", "places_in_registry", "farmers_affected",
+        "registered_farmers",
+        F.when(F.col("registered_farmers") > 0,
+               F.round(F.col("farmers_affected") / F.col("registered_farmers") * 100, 2))
+        .alias("pct_registered_affected"))

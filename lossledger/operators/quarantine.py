@@ -55,3 +55,30 @@ def error_summary(rows: DataFrame) -> DataFrame:
 def write_quarantine(rows: DataFrame, table_path: str) -> None:
     """Replace the quarantine table, data and schema, with this batch's rows."""
     rows.write.mode("overwrite").option("overwriteSchema", True).parquet(table_path)
+
+
+def field_defects(rejected: DataFrame) -> DataFrame:
+    """Per column of the error files: blank cells and cells that do not coerce.
+
+    Tells a data team which source columns cause rejections: one row per
+    column with the number of blank cells and of non-blank cells that the
+    quarantine coercion turns into NULL or 0 (unparseable dates, years,
+    numbers).
+    """
+    checks = {
+        "year": whole_number(F.col("year")).isNull(),
+        "event_date_start": lenient_date(F.col("event_date_start")).isNull(),
+        "event_date_end": lenient_date(F.col("event_date_end")).isNull(),
+        "farmers_affected": plain_decimal(F.col("farmers_affected")).isNull(),
+        **{c: plain_decimal(F.col(c)).isNull() for c in MEASURES},
+    }
+    cols = ["province", "municipality", "commodity", "disaster_category", "disaster_name",
+            "error_reason"] + list(checks)
+    aggs = []
+    for c in cols:
+        blank = F.col(c).isNull() | (strip_ws(c) == "")
+        bad = (~blank & checks[c]) if c in checks else F.lit(False)
+        aggs += [F.count_if(blank).alias(f"{c}__blank"), F.count_if(bad).alias(f"{c}__bad")]
+    wide = rejected.agg(*aggs)
+    stack = ", ".join(f"'{c}', `{c}__blank`, `{c}__bad`" for c in cols)
+    return wide.selectExpr(f"stack({len(cols)}, {stack}) AS (column_name, blank_cells, unparseable_cells)")

@@ -12,6 +12,7 @@ from lossledger.operators import events as ops
 from lossledger.operators.filters import LossFilter
 from lossledger.plans.sqltext import LOSS_EVENT_COLUMNS_SQL as COLS
 from lossledger.plans.sqltext import xsum
+from lossledger.functions.text import WHITESPACE_CLASS as WS
 from lossledger.sources import tables
 
 # Registry summary per upper-cased municipality (NULL counts and areas as 0).
@@ -204,3 +205,30 @@ WHERE s.registered_rice_farmers > 0 AND e.farmers_affected > s.registered_rice_f
 def json_safe_event_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loss rows as client-safe JSON records keyed by report_id."""
     return ops.json_safe_records(tables.loss_events(spark, tables_dir))
+
+
+def storm_farmer_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Affected farmers of each named disaster against the registry of the places hit."""
+    return ops.storm_farmer_impact(tables.loss_events(spark, tables_dir),
+                                   tables.rice_registry(spark, tables_dir))
+
+
+STORM_FARMER_IMPACT_SQL = f"""
+WITH r AS (
+  SELECT nullif(upper(regexp_replace(disaster_name, '^{WS}+|{WS}+$', '', 'g')), '') AS disaster_name,
+         upper(province) AS pk, upper(municipality) AS mk, farmers_affected
+  FROM loss_events),
+s AS ({_REGISTRY_SUMMARY_SQL.format(ftype='BIGINT')}),
+a AS (SELECT disaster_name, count(*) AS reports, CAST(sum(farmers_affected) AS BIGINT) AS farmers_affected
+      FROM r WHERE disaster_name IS NOT NULL GROUP BY 1),
+p AS (SELECT DISTINCT disaster_name, pk, mk FROM r WHERE disaster_name IS NOT NULL),
+g AS (SELECT p.disaster_name, count(*) AS places_hit,
+             count(s.registered_rice_farmers) AS places_in_registry,
+             CAST(sum(s.registered_rice_farmers) AS BIGINT) AS registered_farmers
+      FROM p LEFT JOIN s ON p.pk = s.pk AND p.mk = s.mk GROUP BY 1)
+SELECT a.disaster_name, a.reports, g.places_hit, g.places_in_registry, a.farmers_affected,
+       g.registered_farmers,
+       CASE WHEN g.registered_farmers > 0
+            THEN round(a.farmers_affected / g.registered_farmers * 100, 2) END AS pct_registered_affected
+FROM a JOIN g USING (disaster_name)
+"""

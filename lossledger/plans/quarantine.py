@@ -72,3 +72,24 @@ def run_quarantine_load(spark: SparkSession, tables_dir: str, table_path: str) -
     ops.write_quarantine(rows, table_path)
     summary = ops.error_summary(spark.read.parquet(table_path))
     return summary
+
+
+def quarantine_field_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank and unparseable cells per column of the error files."""
+    return ops.field_defects(tables.rejected_rows(spark, tables_dir))
+
+
+_DEFECT_COLS = ["province", "municipality", "commodity", "disaster_category", "disaster_name",
+                "error_reason", "year", "event_date_start", "event_date_end", "farmers_affected",
+                *ops.MEASURES]
+_DEFECT_CHECK = {"year": _sql_whole("year"), "event_date_start": _sql_date("event_date_start"),
+                 "event_date_end": _sql_date("event_date_end"),
+                 "farmers_affected": _sql_plain("farmers_affected"),
+                 **{c: _sql_plain(c) for c in ops.MEASURES}}
+QUARANTINE_FIELD_DEFECTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL OR {strip(c)} = '') AS blank_cells, "
+    + (f"count(*) FILTER (WHERE NOT ({c} IS NULL OR {strip(c)} = '') AND ({_DEFECT_CHECK[c]}) IS NULL)"
+       if c in _DEFECT_CHECK else "CAST(0 AS BIGINT)")
+    + " AS unparseable_cells FROM rejected_rows"
+    for c in _DEFECT_COLS)
