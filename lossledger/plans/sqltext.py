@@ -1,4 +1,4 @@
-"""SQL text fragments for the reference queries kept beside each job.
+"""SQL text fragments for the statements of job results kept beside each job.
 
 Each job module states, as plain SQL over the stored tables (registered as
 views under their table names), what the job returns.  The test suite runs

@@ -1,4 +1,4 @@
-"""Literal cases of the free-text date-range rules."""
+"""Literal cases of the free-text date-range rules (texts made up for the test)."""
 
 import datetime as dt
 
