@@ -15,6 +15,7 @@ from lossledger.operators import lookup as lk
 from lossledger.operators import sanitize as ops
 from lossledger.plans.quality import LOOKUP_PAIRS_SQL
 from lossledger.plans.sqltext import nn, strip, up
+from lossledger.session import spread_for_cpu
 from lossledger.sources import sinks, tables
 
 
@@ -91,7 +92,7 @@ CLEAN_NUMERIC_CELLS_SQL = ("SELECT sheet_row_id, "
 
 def parse_event_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start date, end date, remark and derived year for every raw loss row."""
-    rows = tables.loss_sheet_rows(spark, tables_dir)
+    rows = spread_for_cpu(tables.loss_sheet_rows(spark, tables_dir))
     prepared = ops.prepare_rows(rows, None)
     return prepared.select("sheet_row_id", "date_range_str", "native_date", "year_original",
                            "event_date_start", "event_date_end", "sanitation_remarks", "year")
@@ -99,7 +100,7 @@ def parse_event_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_loss_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered validation reasons per raw loss row and whether the row is clean."""
-    rows = tables.loss_sheet_rows(spark, tables_dir)
+    rows = spread_for_cpu(tables.loss_sheet_rows(spark, tables_dir))
     lookup = lk.lookup_pairs(tables.place_codes(spark, tables_dir))
     validated = ops.validate_rows(rows, lookup)
     return validated.select("sheet_row_id", "source_file", "source_row_number", "reasons",
@@ -108,7 +109,7 @@ def validate_loss_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sanitize_loss_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean and error rows of a cleaning run, told apart by ``status``."""
-    rows = tables.loss_sheet_rows(spark, tables_dir)
+    rows = spread_for_cpu(tables.loss_sheet_rows(spark, tables_dir))
     lookup = lk.lookup_pairs(tables.place_codes(spark, tables_dir))
     validated = ops.validate_rows(rows, lookup)
     numbers = {c: F.col(f"_n_{c}") for c in ops.NUMERIC_CELLS}
@@ -126,7 +127,7 @@ def run_sanitize(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     The validated rows are persisted once so the two outputs and the counts
     share one evaluation of the parse.
     """
-    rows = tables.loss_sheet_rows(spark, tables_dir)
+    rows = spread_for_cpu(tables.loss_sheet_rows(spark, tables_dir))
     lookup = lk.lookup_pairs(tables.place_codes(spark, tables_dir))
     validated = ops.validate_rows(rows, lookup).persist()
     try:
@@ -148,7 +149,7 @@ def sanitize_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Loaded, clean and erroneous rows, clean rows within one year and spanning
     years, lookup lines and the duplicate lookup lines removed.
     """
-    rows = tables.loss_sheet_rows(spark, tables_dir)
+    rows = spread_for_cpu(tables.loss_sheet_rows(spark, tables_dir))
     codes = tables.place_codes(spark, tables_dir)
     lookup = lk.lookup_pairs(codes)
     validated = ops.validate_rows(rows, lookup)

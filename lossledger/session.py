@@ -57,3 +57,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def spread_for_cpu(df):
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    A small input stored as one file (or one row group) arrives as a single
+    partition; text parsing then runs in one task while the rest of the
+    cluster idles.  Only then are rows redistributed round-robin; inputs that
+    already have a partition per core are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
