@@ -112,22 +112,25 @@ def with_event_dates(df: DataFrame, text: str = "date_range_str", native: str =
     """Add ``{prefix}_start``, ``{prefix}_end`` and ``sanitation_remarks``.
 
     ``year`` names an integer column holding the sheet's year (NULL if
-    missing).  Every intermediate value is its own staged column (prefixed
-    ``_dr``, dropped at the end) and is computed only for rows that reach
-    its rule, which keeps each generated method small and each row cheap.
+    missing).  Intermediate values are staged in a few struct columns
+    (prefixed ``_dr``, dropped at the end): each is computed once, only for
+    rows that reach its rule, and the row stays narrow enough for Spark to
+    keep the generated code of every step small.
     """
     nulls = _result(F.lit(None), F.lit(None), F.lit(None))
     staged = df.withColumns({"_dr_s": strip_ws(_col(text)), "_dr_y": F.col(year)})
     s, Y, nat = F.col("_dr_s"), F.col("_dr_y"), F.col(native)
 
     # Classification: the first rule that applies decides.
-    staged = staged.withColumn("_dr_ts", F.when(s.rlike(P_TIMESTAMP), F.struct(
+    ts = F.when(s.rlike(P_TIMESTAMP), F.struct(
         _grp(s, P_TIMESTAMP, 1).alias("d"), _grp(s, P_TIMESTAMP, 2).alias("h"),
         _int(_grp(s, P_TIMESTAMP, 2)).alias("hh"), _int(_grp(s, P_TIMESTAMP, 3)).alias("mi"),
-        _int(_grp(s, P_TIMESTAMP, 4)).alias("ss"))))
-    ts = F.col("_dr_ts")
-    time_ok = (ts["h"] == "") | ((ts["hh"] < 24) & (ts["mi"] < 60) & (ts["ss"] < 60))
-    staged = staged.withColumn("_dr_day6", F.when(time_ok, F.try_to_date(ts["d"], "yyyy-MM-dd")))
+        _int(_grp(s, P_TIMESTAMP, 4)).alias("ss")))
+    staged = staged.withColumn("_dr_ts", ts)
+    t = F.col("_dr_ts")
+    time_ok = (t["h"] == "") | ((t["hh"] < 24) & (t["mi"] < 60) & (t["ss"] < 60))
+    staged = staged.withColumn("_dr_day6", F.when(time_ok, F.try_to_date(t["d"], "yyyy-MM-dd"))) \
+        .drop("_dr_ts")
     day6 = F.col("_dr_day6")
     staged = staged.withColumn("_dr_rule", F.when(F.col(text).isNull() & nat.isNull(), 0)
                                .when(nat.isNotNull(), 1)
@@ -135,95 +138,90 @@ def with_event_dates(df: DataFrame, text: str = "date_range_str", native: str =
                                .when(s.rlike(P_MONTH_RANGE), 4)
                                .when(s.rlike(P_MONTH_YEAR), 5)
                                .when(day6.isNotNull(), 6)
-                               .otherwise(7)).drop("_dr_ts")
+                               .otherwise(7))
     r = F.col("_dr_rule")
 
-    # Rule-specific pieces, each computed only for its own rows.
-    staged = staged.withColumns({
-        "_dr_m23": F.when(r == 23, month_number(_grp(s, P_DAY_RANGE, 1))),
-        "_dr_y23": F.when(r == 23, _int(_grp(s, P_DAY_RANGE, 4))),
-        "_dr_a23": F.when(r == 23, _int(_grp(s, P_DAY_RANGE, 2))),
-        "_dr_b23": F.when(r == 23, _grp(s, P_DAY_RANGE, 3)),
-        "_dr_y4": F.when(r == 4, _int(_grp(s, P_MONTH_RANGE, 3))),
-        "_dr_m4a": F.when(r == 4, month_number(_grp(s, P_MONTH_RANGE, 1))),
-        "_dr_m4b": F.when(r == 4, month_number(_grp(s, P_MONTH_RANGE, 2))),
-        "_dr_y5": F.when(r == 5, _int(_grp(s, P_MONTH_YEAR, 2))),
-        "_dr_m5": F.when(r == 5, month_number(_grp(s, P_MONTH_YEAR, 1))),
-    })
-    staged = staged.withColumns({
-        "_dr_s23": make_date(F.col("_dr_y23"), F.col("_dr_m23"), F.col("_dr_a23")),
-        "_dr_e23": F.when(F.col("_dr_b23") != "",
-                          make_date(F.col("_dr_y23"), F.col("_dr_m23"), _int(F.col("_dr_b23")))),
-        "_dr_s4": make_date(F.col("_dr_y4"), F.col("_dr_m4a"), F.lit(1)),
-        "_dr_e4": F.last_day(make_date(F.col("_dr_y4"), F.col("_dr_m4b"), F.lit(1))),
-        "_dr_s5": make_date(F.col("_dr_y5"), F.col("_dr_m5"), F.lit(1)),
-    })
-    y23, s23, b23 = F.col("_dr_y23"), F.col("_dr_s23"), F.col("_dr_b23")
-    e23 = F.when(b23 == "", s23).otherwise(F.col("_dr_e23"))
-    y4, s4, e4 = F.col("_dr_y4"), F.col("_dr_s4"), F.col("_dr_e4")
-    y5, s5 = F.col("_dr_y5"), F.col("_dr_s5")
+    # D2-D5: the parts of the matched pattern, then the dates they give.
+    staged = staged.withColumn("_dr_p", F.struct(
+        F.when(r == 23, month_number(_grp(s, P_DAY_RANGE, 1))).alias("m23"),
+        F.when(r == 23, _int(_grp(s, P_DAY_RANGE, 4))).alias("y23"),
+        F.when(r == 23, _int(_grp(s, P_DAY_RANGE, 2))).alias("a23"),
+        F.when(r == 23, _grp(s, P_DAY_RANGE, 3)).alias("b23"),
+        F.when(r == 4, _int(_grp(s, P_MONTH_RANGE, 3))).alias("y4"),
+        F.when(r == 4, month_number(_grp(s, P_MONTH_RANGE, 1))).alias("m4a"),
+        F.when(r == 4, month_number(_grp(s, P_MONTH_RANGE, 2))).alias("m4b"),
+        F.when(r == 5, _int(_grp(s, P_MONTH_YEAR, 2))).alias("y5"),
+        F.when(r == 5, month_number(_grp(s, P_MONTH_YEAR, 1))).alias("m5")))
+    p = F.col("_dr_p")
+    staged = staged.withColumn("_dr_d", F.struct(
+        p["y23"].alias("y23"), p["b23"].alias("b23"), p["y4"].alias("y4"), p["y5"].alias("y5"),
+        make_date(p["y23"], p["m23"], p["a23"]).alias("s23"),
+        F.when(p["b23"] != "", make_date(p["y23"], p["m23"], _int(p["b23"]))).alias("e23"),
+        make_date(p["y4"], p["m4a"], F.lit(1)).alias("s4"),
+        F.last_day(make_date(p["y4"], p["m4b"], F.lit(1))).alias("e4"),
+        make_date(p["y5"], p["m5"], F.lit(1)).alias("s5"))).drop("_dr_p")
+    d = F.col("_dr_d")
+    y23, s23, b23 = d["y23"], d["s23"], d["b23"]
+    e23 = F.when(b23 == "", s23).otherwise(d["e23"])
+    y4, s4, e4, y5, s5 = d["y4"], d["s4"], d["e4"], d["y5"], d["s5"]
 
     # D7, stage 1: fallback year, the two ends of the range and their parts.
     general = r == 7
     staged = staged.withColumn("_dr_parts", F.when(general, F.split(s, P_SPLIT)))
     parts = F.col("_dr_parts")
-    staged = staged.withColumns({
-        "_dr_fy": F.when(general, F.coalesce(
-            Y, F.when(_grp(s, P_YEAR4, 1) != "", _int(_grp(s, P_YEAR4, 1))))),
-        "_dr_n": F.size(parts),
-        "_dr_ss": F.element_at(parts, 1),
-        "_dr_es": F.element_at(parts, -1),
-    })
-    fy, n = F.col("_dr_fy"), F.col("_dr_n")
-    ss_, es_ = F.col("_dr_ss"), F.col("_dr_es")
-    staged = staged.withColumns({
-        "_dr_sy": F.coalesce(F.when(_grp(ss_, P_YEAR4, 1) != "", _int(_grp(ss_, P_YEAR4, 1))), fy),
-        "_dr_sc": strip_ws(F.regexp_replace(ss_, P_DROP_YEAR, "")),
-        "_dr_ec": strip_ws(F.regexp_replace(es_, P_DROP_YEAR, "")),
-        "_dr_eyt": F.when(_grp(es_, P_YEAR4, 1) != "", _int(_grp(es_, P_YEAR4, 1))),
-    })
-    sy, sc, ec = F.col("_dr_sy"), F.col("_dr_sc"), F.col("_dr_ec")
-    ey = F.coalesce(F.col("_dr_eyt"), sy)
-
-    # D7, stage 2: the start ('Month D' or 'Month', day assumed).
-    staged = staged.withColumns({
-        "_dr_start_md": F.when(sc.rlike(P_MONTH_DAY), make_date(
-            sy, month_number(_grp(sc, P_MONTH_DAY, 1)), _int(_grp(sc, P_MONTH_DAY, 2)))),
-        "_dr_start_m": F.when(sc.rlike(P_MONTH_ONLY), make_date(
-            sy, month_number(_grp(sc, P_MONTH_ONLY, 1)), F.lit(1))),
-        "_dr_end_md": F.when(ec.rlike(P_MONTH_DAY), make_date(
-            ey, month_number(_grp(ec, P_MONTH_DAY, 1)), _int(_grp(ec, P_MONTH_DAY, 2)))),
-        "_dr_end_m": F.when(ec.rlike(P_MONTH_ONLY), F.last_day(make_date(
-            ey, month_number(_grp(ec, P_MONTH_ONLY, 1)), F.lit(1)))),
-        "_dr_same": ec.rlike("^[0-9]+$"),
-    })
-    smd, sm = F.col("_dr_start_md"), F.col("_dr_start_m")
-    emd, em, same_month = F.col("_dr_end_md"), F.col("_dr_end_m"), F.col("_dr_same")
-    staged = staged.withColumns({
-        "_dr_start7": F.coalesce(smd, sm),
-        "_dr_assumed": smd.isNull() & sm.isNotNull(),
-    })
-    start7, assumed = F.col("_dr_start7"), F.col("_dr_assumed")
+    staged = staged.withColumn("_dr_g", F.struct(
+        F.when(general, F.coalesce(Y, F.when(_grp(s, P_YEAR4, 1) != "", _int(_grp(s, P_YEAR4, 1)))))
+        .alias("fy"),
+        F.size(parts).alias("n"), F.element_at(parts, 1).alias("ss"),
+        F.element_at(parts, -1).alias("es"))).drop("_dr_parts")
+    g = F.col("_dr_g")
+    staged = staged.withColumn("_dr_h", F.struct(
+        g["fy"].alias("fy"), g["n"].alias("n"),
+        F.coalesce(F.when(_grp(g["ss"], P_YEAR4, 1) != "", _int(_grp(g["ss"], P_YEAR4, 1))), g["fy"])
+        .alias("sy"),
+        strip_ws(F.regexp_replace(g["ss"], P_DROP_YEAR, "")).alias("sc"),
+        strip_ws(F.regexp_replace(g["es"], P_DROP_YEAR, "")).alias("ec"),
+        F.when(_grp(g["es"], P_YEAR4, 1) != "", _int(_grp(g["es"], P_YEAR4, 1))).alias("eyt"),
+    )).drop("_dr_g")
+    h = F.col("_dr_h")
+    sy, sc, ec = h["sy"], h["sc"], h["ec"]
+    ey = F.coalesce(h["eyt"], sy)
+
+    # D7, stage 2: start ('Month D' or 'Month', day assumed) and end candidates.
+    staged = staged.withColumn("_dr_k", F.struct(
+        h["fy"].alias("fy"), h["n"].alias("n"), ec.alias("ec"),
+        F.when(sc.rlike(P_MONTH_DAY), make_date(
+            sy, month_number(_grp(sc, P_MONTH_DAY, 1)), _int(_grp(sc, P_MONTH_DAY, 2)))).alias("smd"),
+        F.when(sc.rlike(P_MONTH_ONLY), make_date(
+            sy, month_number(_grp(sc, P_MONTH_ONLY, 1)), F.lit(1))).alias("sm"),
+        F.when(ec.rlike(P_MONTH_DAY), make_date(
+            ey, month_number(_grp(ec, P_MONTH_DAY, 1)), _int(_grp(ec, P_MONTH_DAY, 2)))).alias("emd"),
+        F.when(ec.rlike(P_MONTH_ONLY), F.last_day(make_date(
+            ey, month_number(_grp(ec, P_MONTH_ONLY, 1)), F.lit(1)))).alias("em"),
+        ec.rlike("^[0-9]+$").alias("same"))).drop("_dr_h")
+    k = F.col("_dr_k")
+    smd, sm, emd, em, same_month, n, fy = k["smd"], k["sm"], k["emd"], k["em"], k["same"], k["n"], k["fy"]
+    start7 = F.coalesce(smd, sm)
+    assumed = smd.isNull() & sm.isNotNull()
 
     # D7, stage 3: the end (single day, same month, 'Month D' or 'Month').
-    end_same = F.when(smd.isNotNull(), make_date(F.year(smd), F.month(smd), _int(ec)))
-    staged = staged.withColumns({
-        "_dr_end7": (F.when(n == 1, start7).when(same_month, end_same)
-                     .otherwise(F.coalesce(emd, em))),
-        "_dr_notes": F.concat_ws(" ", F.when(assumed, F.lit(REMARK_START_ASSUMED)),
-                                 F.when(n == 1, F.when(~assumed, F.lit(REMARK_SINGLE)))
-                                 .when(same_month, F.lit(REMARK_SAME_MONTH))
-                                 .when(emd.isNull() & em.isNotNull(), F.lit(REMARK_END_ASSUMED))),
-    })
-    end7, notes = F.col("_dr_end7"), F.col("_dr_notes")
+    end_same = F.when(smd.isNotNull(), make_date(F.year(smd), F.month(smd), _int(k["ec"])))
+    staged = staged.withColumn("_dr_e", F.struct(
+        fy.alias("fy"), n.alias("n"), same_month.alias("same"), start7.alias("start"),
+        F.when(n == 1, start7).when(same_month, end_same).otherwise(F.coalesce(emd, em)).alias("end"),
+        F.concat_ws(" ", F.when(assumed, F.lit(REMARK_START_ASSUMED)),
+                    F.when(n == 1, F.when(~assumed, F.lit(REMARK_SINGLE)))
+                    .when(same_month, F.lit(REMARK_SAME_MONTH))
+                    .when(emd.isNull() & em.isNotNull(), F.lit(REMARK_END_ASSUMED))).alias("notes"),
+    )).drop("_dr_k")
+    e = F.col("_dr_e")
+    start7, end7, notes, fy, n, same_month = e["start"], e["end"], e["notes"], e["fy"], e["n"], e["same"]
 
     # Outcome per rule.
-    far_nat = _far(F.year(nat), Y)
-    far6 = _far(F.year(day6), Y)
     span = F.concat(F.year(start7).cast("string"), F.lit("-"), F.year(end7).cast("string"))
     parsed = (
         F.when(r == 0, nulls)
-        .when(r == 1, F.when(far_nat, _fail(_differs(F.year(nat), Y, "Year in Excel date")))
+        .when(r == 1, F.when(_far(F.year(nat), Y), _fail(_differs(F.year(nat), Y, "Year in Excel date")))
               .otherwise(_result(nat, nat, F.lit(REMARK_NATIVE))))
         .when(r == 23, F.when(s23.isNull() | e23.isNull(), nulls)
               .when(_far(y23, Y), _fail(_differs(y23, Y)))
@@ -235,7 +233,7 @@ def with_event_dates(df: DataFrame, text: str = "date_range_str", native: str =
         .when(r == 5, F.when(_far(y5, Y), _fail(_differs(y5, Y)))
               .when(s5.isNull(), nulls)
               .otherwise(_result(s5, F.last_day(s5), F.lit(REMARK_MONTH))))
-        .when(r == 6, F.when(far6, _fail(_differs(F.year(day6), Y)))
+        .when(r == 6, F.when(_far(F.year(day6), Y), _fail(_differs(F.year(day6), Y)))
               .otherwise(_result(day6, day6, F.lit(REMARK_TIMESTAMP))))
         .otherwise(
             F.when(fy.isNull(), _fail(ERR_NO_YEAR))

@@ -51,13 +51,18 @@ def prepare_rows(rows: DataFrame, lookup: DataFrame | None,
         "commodity": strip_commodity_code("commodity"),
         **{c: norm_text_cell(c) for c in TEXT_CELLS},
         "_year_number": plain_decimal("year_original").cast("int"),
-        **{f"_n_{c}": messy_number(c) for c in NUMERIC_CELLS},
+        "_num": F.struct(*[messy_number(c).alias(c) for c in NUMERIC_CELLS]),
     })
     dated = with_event_dates(typed, "date_range_str", "native_date", "_year_number")
     coded = attach_place_codes(dated, lookup)
     return coded.withColumn("year", F.year("event_date_start"))
 
 
+def _num(c: str) -> Column:
+    """A parsed numeric cell (the cells are parsed together into one struct)."""
+    return F.col("_num")[c]
+
+
 def _raw_text(c: Column) -> Column:
     return F.coalesce(c, F.lit("nan"))
 
@@ -73,8 +78,8 @@ def validation_reasons(lookup_present: bool = True, area_tolerance: float = 0.01
     date_msg = F.concat(F.lit("Unparseable date: '"), raw_date, F.lit("'"),
                         F.when(remark.rlike("Invalid|Ambiguous|differs significantly"),
                                F.concat(F.lit(" ("), remark, F.lit(")"))).otherwise(F.lit("")))
-    part, tot = F.col("_n_area_partially_damaged_ha"), F.col("_n_area_totally_damaged_ha")
-    total = F.col("_n_area_total_affected_ha")
+    part, tot = _num("area_partially_damaged_ha"), _num("area_totally_damaged_ha")
+    total = _num("area_total_affected_ha")
     area_bad = ((part > 0) | (tot > 0)) & (total > 0) & ~(F.abs(part + tot - total) < area_tolerance)
     reasons = [
         F.when(p.isNull(), F.lit("Missing essential field (province).")),
@@ -83,7 +88,7 @@ def validation_reasons(lookup_present: bool = True, area_tolerance: float = 0.01
                F.concat(F.lit("Original Year column is not a valid number: '"),
                         _raw_text(F.col("year_original")), F.lit("'"))),
         F.when(start.isNull(), date_msg),
-        F.when(F.col("_n_losses_php_grand_total") == 0, F.lit("Missing or zero Grand Total for PHP loss.")),
+        F.when(_num("losses_php_grand_total") == 0, F.lit("Missing or zero Grand Total for PHP loss.")),
     ]
     if lookup_present:
         reasons.append(F.when(F.col("psgc_code").isNull() & p.isNotNull() & m.isNotNull(),
@@ -109,16 +114,16 @@ def validate_rows(rows: DataFrame, lookup: DataFrame | None, aliases: dict | Non
 
 def clean_output(validated: DataFrame) -> DataFrame:
     """Clean rows in the disasters table layout."""
-    numbers = {c: F.col(f"_n_{c}") for c in NUMERIC_CELLS}
-    numbers["farmers_affected"] = F.col("_n_farmers_affected").cast("long")
+    numbers = {c: _num(c) for c in NUMERIC_CELLS}
+    numbers["farmers_affected"] = _num("farmers_affected").cast("long")
     out = validated.where(F.size("reasons") == 0).withColumns(numbers)
     return out.select([F.col(f.name).cast(f.dataType) for f in S.DISASTERS.fields])
 
 
 def error_output(validated: DataFrame) -> DataFrame:
     """Rejected rows: the disasters columns plus sheet row number and reasons."""
-    numbers = {c: F.col(f"_n_{c}") for c in NUMERIC_CELLS}
-    numbers["farmers_affected"] = F.col("_n_farmers_affected").cast("long")
+    numbers = {c: _num(c) for c in NUMERIC_CELLS}
+    numbers["farmers_affected"] = _num("farmers_affected").cast("long")
     out = validated.where(F.size("reasons") > 0).withColumns(numbers)
     return out.select(*[F.col(f.name).cast(f.dataType) for f in S.DISASTERS.fields],
                       "source_row_number", "error_reason")

@@ -69,7 +69,7 @@ def test_loss_workbook_rows_keep_real_row_numbers(spark, scratch_dir):
     clean = sanitize.prepare_rows(df, None).collect()
     by_row = {r["source_row_number"]: r for r in clean}
     assert by_row[3]["municipality"] == "SAPI-AN" and by_row[3]["commodity"] == "RICE"
-    assert by_row[3]["_n_losses_php_grand_total"] == 1250000.5
+    assert by_row[3]["_num"]["losses_php_grand_total"] == 1250000.5
     assert by_row[5]["event_date_start"] == dt.date(2020, 3, 5)
 
 
