@@ -167,6 +167,14 @@ LIMIT 1000
 """
 
 
+def export_province_category_impact(spark: SparkSession, tables_dir: str, out_dir: str) -> int:
+    """Write the province/category impact rows as JSON records; returns the row count."""
+    from lossledger.sources.sinks import write_json_records
+    rows = province_category_impact(spark, tables_dir)
+    write_json_records(rows.coalesce(1), out_dir)
+    return spark.read.json(out_dir).count()
+
+
 def municipality_loss_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven sums and the commodities affected for every municipality."""
     return ops.municipality_loss_totals(tables.loss_events(spark, tables_dir))

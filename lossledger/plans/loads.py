@@ -24,13 +24,16 @@ FILE_LEDGER = T.StructType([T.StructField("source_path", T.StringType())])
 
 
 def import_loss_csv_files(spark: SparkSession, inbox_dir: str, out_dir: str,
-                          mode: str = "strict", glob: str = "*.csv") -> dict:
-    """Append new inbox CSV files to the disasters table, each file exactly once.
+                          mode: str = "strict", glob: str = "*.csv",
+                          write_mode: str = "append") -> dict:
+    """Load new inbox CSV files into the disasters table, each file exactly once.
 
     ``strict`` requires year, event_date_start, province, municipality and
     losses_php_grand_total in a file's header and normalises names and codes
     only; ``lenient`` requires the two date columns and fills defaults.
     Files lacking required columns are reported and left in the inbox.
+    ``write_mode='overwrite'`` replaces the whole table with this batch once,
+    after every file was validated (never file by file).
     """
     if mode not in ("strict", "lenient"):
         raise ValueError(f"mode must be 'strict' or 'lenient', got {mode!r}")
@@ -51,7 +54,12 @@ def import_loss_csv_files(spark: SparkSession, inbox_dir: str, out_dir: str,
         batch_id = 0 if last is None else int(last) + 1
         cells = inbox.read_csv_files(spark, accepted, S.DISASTER_COLUMNS)
         normalise = strict_import_rows if mode == "strict" else lenient_import_rows
-        write_batch(normalise(typed_loss_cells(cells)), table_path, batch_id)
+        rows = normalise(typed_loss_cells(cells))
+        if write_mode == "overwrite":
+            (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(table_path))
+        else:
+            write_batch(rows, table_path, batch_id)
         write_batch(spark.createDataFrame([(p,) for p in sorted(accepted)], FILE_LEDGER),
                     ledger_path, batch_id)
     return {"files_loaded": len(accepted), "files_failed": len(rejected),
@@ -92,3 +100,16 @@ def boundary_lookup_from_geojson(spark: SparkSession, geojson_path: str, out_dir
     rows = spark.read.option("header", True).csv(out_dir).count()
     return {"features": features.count(), "rows": rows,
             "duplicates_removed": features.count() - rows}
+
+
+def read_registry_table(spark: SparkSession, table_path: str,
+                        provinces: list[str] | None = None,
+                        exclude: list[str] | None = None) -> DataFrame:
+    """The province-partitioned registry; province filters prune partitions."""
+    df = spark.read.parquet(table_path)
+    if provinces:
+        df = df.where(F.col("province").isin(provinces))
+    if exclude:
+        df = df.where(~F.col("province").isin(exclude))
+    return df.select("province", "municipality", "registered_rice_farmers",
+                     "total_declared_rice_area_ha")

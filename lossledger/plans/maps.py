@@ -77,8 +77,12 @@ def map_summary_by_place(spark: SparkSession, tables_dir: str, base_map: str | N
     ``base_map`` is the stored rollup written by ``export_boundary_map``; it
     is computed from the tables when not given.
     """
-    base = (spark.read.parquet(base_map) if base_map
-            else boundary_loss_rollup(spark, tables_dir))
+    if base_map and base_map.endswith((".geojson", ".json")):
+        base = read_base_map_geojson(spark, base_map)
+    elif base_map:
+        base = spark.read.parquet(base_map)
+    else:
+        base = boundary_loss_rollup(spark, tables_dir)
     return ops.map_summary(base, tables.loss_events(spark, tables_dir), LossFilter(**params))
 
 
@@ -152,3 +156,22 @@ def export_place_lookup(spark: SparkSession, tables_dir: str, out_dir: str) -> d
     written = spark.read.option("header", True).csv(out_dir).count()
     total = features.count()
     return {"rows": written, "duplicates_removed": total - written}
+
+
+def read_base_map_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """An exported boundary map (FeatureCollection) as base-map rows."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("features", T.ArrayType(T.StructType([
+        T.StructField("geometry", T.StringType()),
+        T.StructField("properties", T.StructType([
+            T.StructField("municipality_name", T.StringType()),
+            T.StructField("province_name", T.StringType()),
+            T.StructField("psgc_code", T.StringType()),
+            T.StructField("total_loss_php", T.DoubleType()),
+            T.StructField("incident_count", T.LongType())]))])))])
+    doc = spark.read.schema(schema).option("multiLine", True).json(path)
+    f = doc.select(F.explode("features").alias("f"))
+    return f.select("f.properties.municipality_name", "f.properties.province_name",
+                    "f.properties.psgc_code", "f.properties.total_loss_php",
+                    "f.properties.incident_count", F.col("f.geometry").alias("geometry_geojson"))

@@ -140,3 +140,40 @@ def test_json_records_are_safe(spark):
         assert set(rec) >= {"event_date_start", "loaded_at"}
         assert rec["loaded_at"].endswith("Z")
         assert all(not (isinstance(v, float) and math.isnan(v)) for v in rec.values())
+
+
+def test_overwrite_mode_replaces_table(spark, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox2")
+    os.makedirs(inbox)
+    # Invented loss file.
+    _write(os.path.join(inbox, "a.csv"), "year,event_date_start,event_date_end,province,municipality,"
+           "losses_php_grand_total\n2021,2021-01-01,2021-01-02,Aklan,Banga,5\n")
+    out = os.path.join(scratch_dir, "ow")
+    loads.import_loss_csv_files(spark, inbox, out, "lenient")
+    _write(os.path.join(inbox, "b.csv"), "year,event_date_start,event_date_end,province,municipality,"
+           "losses_php_grand_total\n2022,2022-01-01,2022-01-02,Aklan,Altavas,7\n")
+    loads.import_loss_csv_files(spark, inbox, out, "lenient", write_mode="overwrite")
+    rows = loads.disasters_table(spark, out).collect()
+    assert [r["municipality"] for r in rows] == ["ALTAVAS"]
+    assert rows[0]["commodity"] == "Unknown" and rows[0]["area_total_affected_ha"] == 0.0
+
+
+def test_map_summary_from_exported_geojson(spark, scratch_dir):
+    path = tables_dir("sf0.001")
+    out = os.path.join(scratch_dir, "m")
+    exported = maps.export_boundary_map(spark, path, out)
+    from_file = maps.map_summary_by_place(spark, path, base_map=exported["geojson"])
+    direct = maps.map_summary_by_place(spark, path)
+    usable = direct.where(F.col("geometry_geojson").isNotNull() &
+                          F.try_parse_json("geometry_geojson").isNotNull())
+    assert from_file.count() == usable.count()
+    key = ["municipality_name", "province_name", "psgc_code", "incident_count", "farmers_affected"]
+    assert sorted(map(tuple, from_file.select(key).collect()), key=str) == \
+        sorted(map(tuple, usable.select(key).collect()), key=str)
+
+
+def test_province_impact_json_export(spark, scratch_dir):
+    from lossledger.plans import events
+    n = events.export_province_category_impact(spark, tables_dir("sf0.001"),
+                                               os.path.join(scratch_dir, "j"))
+    assert n == events.province_category_impact(spark, tables_dir("sf0.001")).count()
