@@ -56,10 +56,11 @@ def import_loss_csv_files(spark: SparkSession, inbox_dir: str, out_dir: str,
         normalise = strict_import_rows if mode == "strict" else lenient_import_rows
         rows = normalise(typed_loss_cells(cells))
         if write_mode == "overwrite":
-            (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(table_path))
+            (rows.withColumn("batch_id", F.lit(batch_id)).repartition("batch_id", "year")
+             .write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy("batch_id", "year").parquet(table_path))
         else:
-            write_batch(rows, table_path, batch_id)
+            write_batch(rows, table_path, batch_id, by=["year"])
         write_batch(spark.createDataFrame([(p,) for p in sorted(accepted)], FILE_LEDGER),
                     ledger_path, batch_id)
     return {"files_loaded": len(accepted), "files_failed": len(rejected),

@@ -250,7 +250,7 @@ def import_job(spark: SparkSession, source_dir: str, out_dir: str, mode: str = "
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         content, firsts = content_rows(batch, read_before(spark, ledger_path, batch_id, LEDGER))
-        write_batch(normalise(content), table_path, batch_id)
+        write_batch(normalise(content), table_path, batch_id, by=["year"])
         write_batch(firsts, ledger_path, batch_id)
 
     run_available(_loss_stream(spark, source_dir, glob, max_files), f"{out_dir}/checkpoint", batch_fn)
