@@ -253,3 +253,45 @@ def loss_per_hectare_by_commodity(events: DataFrame) -> DataFrame:
         .withColumn("loss_per_ha", F.col("total_loss") / F.col("total_area"))
         .select("commodity", "year", "total_loss", "total_area", "loss_per_ha", "reports")
     )
+
+
+def damage_severity_by_commodity(events: DataFrame) -> DataFrame:
+    """Share of damaged area that was totally (not partially) damaged, per commodity and year.
+
+    Areas are summed exactly; rows with no damaged area do not count.  A
+    high share marks crops that tend to be lost outright rather than hurt.
+    """
+    p, t = F.col("area_partially_damaged_ha"), F.col("area_totally_damaged_ha")
+    rows = events.where(F.col("event_date_start").isNotNull() & F.col("commodity").isNotNull()
+                        & ((F.coalesce(p, F.lit(0.0)) > 0) | (F.coalesce(t, F.lit(0.0)) > 0)))
+    agg = rows.groupBy("commodity", F.year("event_date_start").alias("year")).agg(
+        exact_sum("area_totally_damaged_ha").alias("totally_damaged_ha"),
+        exact_sum("area_partially_damaged_ha").alias("partially_damaged_ha"),
+        F.count(F.lit(1)).alias("reports"))
+    tot = F.coalesce(F.col("totally_damaged_ha"), F.lit(0.0))
+    part = F.coalesce(F.col("partially_damaged_ha"), F.lit(0.0))
+    return agg.withColumn("totally_damaged_share",
+                          F.when(tot + part > 0, tot / (tot + part)))
+
+
+def monthly_loss_seasonality(events: DataFrame) -> DataFrame:
+    """Typical loss per calendar month for each province, across all years.
+
+    For each province and month of the year: the years with any loss in that
+    month, the total and the average loss per such year, and the month's
+    share of the province's total loss.
+    """
+    rows = events.select(upper_strip("province").alias("province"),
+                         F.month("event_date_start").alias("month"),
+                         F.year("event_date_start").alias("y"), LOSS).where(
+        F.col("province").isNotNull() & F.col("month").isNotNull())
+    per = rows.groupBy("province", "month").agg(
+        F.countDistinct("y").alias("years"),
+        F.coalesce(sum_measure_decimal(LOSS), F.lit(0).cast(MEASURE_DECIMAL)).alias("_loss"))
+    province_total = F.sum("_loss").over(Window.partitionBy("province"))
+    return per.select(
+        "province", F.col("month").cast("int").alias("month"), "years",
+        _dec_to_double(F.col("_loss")).alias("total_loss"),
+        (_dec_to_double(F.col("_loss")) / F.col("years")).alias("avg_loss_per_year"),
+        F.when(province_total != 0,
+               _dec_to_double(F.col("_loss")) / _dec_to_double(province_total)).alias("share"))

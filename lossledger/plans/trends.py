@@ -238,3 +238,43 @@ WHERE event_date_start IS NOT NULL AND commodity IS NOT NULL
   AND losses_php_grand_total IS NOT NULL AND area_total_affected_ha > 0
 GROUP BY 1, 2
 """
+
+
+def damage_severity_by_commodity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totally vs partially damaged area per commodity and year."""
+    return ops.damage_severity_by_commodity(tables.loss_events(spark, tables_dir))
+
+
+DAMAGE_SEVERITY_BY_COMMODITY_SQL = f"""
+WITH a AS (
+  SELECT commodity, CAST(year(event_date_start) AS INTEGER) AS year,
+         {xsum('area_totally_damaged_ha')} AS totally_damaged_ha,
+         {xsum('area_partially_damaged_ha')} AS partially_damaged_ha, count(*) AS reports
+  FROM loss_events
+  WHERE event_date_start IS NOT NULL AND commodity IS NOT NULL
+    AND (COALESCE(area_partially_damaged_ha, 0) > 0 OR COALESCE(area_totally_damaged_ha, 0) > 0)
+  GROUP BY 1, 2)
+SELECT *, CASE WHEN COALESCE(totally_damaged_ha, 0) + COALESCE(partially_damaged_ha, 0) > 0
+               THEN COALESCE(totally_damaged_ha, 0)
+                    / (COALESCE(totally_damaged_ha, 0) + COALESCE(partially_damaged_ha, 0)) END
+       AS totally_damaged_share
+FROM a
+"""
+
+
+def monthly_loss_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical loss per calendar month for each province."""
+    return ops.monthly_loss_seasonality(tables.loss_events(spark, tables_dir))
+
+
+MONTHLY_LOSS_SEASONALITY_SQL = f"""
+WITH p AS (
+  SELECT {up('province')} AS province, CAST(month(event_date_start) AS INTEGER) AS month,
+         count(DISTINCT year(event_date_start)) AS years, {dsum0('losses_php_grand_total')} AS l
+  FROM loss_events WHERE province IS NOT NULL AND event_date_start IS NOT NULL GROUP BY 1, 2)
+SELECT province, month, years, CAST(l AS DOUBLE) AS total_loss,
+       CAST(l AS DOUBLE) / years AS avg_loss_per_year,
+       CASE WHEN sum(l) OVER (PARTITION BY province) <> 0
+            THEN CAST(l AS DOUBLE) / CAST(sum(l) OVER (PARTITION BY province) AS DOUBLE) END AS share
+FROM p
+"""
