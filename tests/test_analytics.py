@@ -112,3 +112,63 @@ def test_forecast_and_clusters_cover_all_places(spark):
         f"SELECT count(DISTINCT ({UPPER_STRIP.format('province')}, "
         f"{UPPER_STRIP.format('municipality')})) FROM loss_events").fetchone()[0]
     assert cl.count() == n
+
+
+def _made_up_losses(spark, rows):
+    """Loss rows invented for a test: (province, municipality, year, commodity, loss)."""
+    import datetime as dt
+    from lossledger import schemas as S
+    full = []
+    for i, (p, m, y, c, loss) in enumerate(rows):
+        rec = {f: None for f in S.LOSS_EVENT_COLUMNS}
+        rec.update(report_id=i, source_file="made-up.csv", loaded_at=dt.datetime(2026, 1, 1),
+                   province=p, municipality=m, event_date_start=dt.date(y, 6, 1),
+                   event_date_end=dt.date(y, 6, 2), commodity=c, losses_php_grand_total=loss,
+                   disaster_category="FLOOD", year=y)
+        full.append(tuple(rec[f] for f in S.LOSS_EVENT_COLUMNS))
+    return spark.createDataFrame(full, S.LOSS_EVENTS)
+
+
+def test_forecast_is_exact_on_a_linear_history(spark):
+    from lossledger.operators import stats
+    rows = [("A", "X", 2010 + k, "RICE", 1000.0 + 100.0 * k) for k in range(6)]
+    rows += [("B", "Y", 2020, "RICE", 50.0)]
+    out = {r["province"]: r for r in stats.province_loss_forecast(_made_up_losses(spark, rows)).collect()}
+    assert out["A"]["forecast_year"] == 2016 and abs(out["A"]["forecast_loss"] - 1600.0) < 1e-6
+    assert out["B"]["method"] == "mean" and out["B"]["forecast_loss"] == 50.0
+
+
+def test_clusters_separate_distinct_profiles(spark):
+    from lossledger.operators import clusters
+    rows = []
+    for i in range(6):
+        for y in range(2010, 2016):
+            rows.append(("P", f"RICE{i}", y, "RICE", 1e6 + i))
+            rows.append(("P", f"FISH{i}", y, "FISHERIES", 10.0 + i))
+    got = clusters.municipality_loss_clusters(_made_up_losses(spark, rows), k=2).collect()
+    labels = {r["municipality"]: r["cluster"] for r in got}
+    rice = {labels[f"RICE{i}"] for i in range(6)}
+    fish = {labels[f"FISH{i}"] for i in range(6)}
+    assert len(rice) == 1 and len(fish) == 1 and rice != fish
+
+
+def test_json_records_round_trip(spark):
+    import json
+
+    from lossledger.plans import events
+    path = tables_dir("odd")
+    recs = events.json_safe_event_records(spark, path).collect()
+    rows = {}
+    for r in events.tables.loss_events(spark, path).collect():
+        rows.setdefault(r["report_id"], []).append(r)
+    assert len(recs) == sum(len(v) for v in rows.values())
+    for rec in recs[:500]:
+        parsed = json.loads(rec["record"])
+        candidates = rows[rec["report_id"]]
+        assert any(
+            parsed["municipality"] == c["municipality"]
+            and parsed["losses_php_grand_total"] == c["losses_php_grand_total"]
+            and parsed["event_date_start"] == (c["event_date_start"].isoformat()
+                                               if c["event_date_start"] else None)
+            and parsed["loaded_at"].startswith(c["loaded_at"].strftime("%Y-%m-%dT%H:%M:%S"))
+            for c in candidates)
