@@ -72,12 +72,11 @@ def month_number(name: Column) -> Column:
 def make_date(y: Column, m: Column, d: Column) -> Column:
     """The date y-m-d, or NULL when it does not exist (never an error).
 
-    Built from the first of the month plus an offset after checking the day
-    against the month's length, so no text is formatted or parsed per row.
+    ``try_make_timestamp_ntz`` returns NULL for impossible dates and reads
+    each argument once, which keeps the generated code small.
     """
-    first = F.make_date(y, m, F.lit(1))
-    ok = y.between(1, 9999) & m.between(1, 12) & (d >= 1)
-    return F.when(ok & (d <= F.dayofmonth(F.last_day(first))), F.date_add(first, d - 1))
+    ts = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(y.between(1, 9999), ts.cast("date"))
 
 
 def _int(c: Column) -> Column:

@@ -30,11 +30,20 @@ def whole_number(c: Column | str) -> Column:
                   F.regexp_replace(v, r"\.0*$", "").try_cast("long"))
 
 
+def number_text(c: Column | str) -> Column:
+    """A spreadsheet number's text with commas and surrounding white space removed."""
+    return strip_ws(F.replace(_col(c), F.lit(","), F.lit("")))
+
+
+def parse_number_text(v: Column) -> Column:
+    """Value of a cleaned number text: a lone '-' is 0, junk or NULL is 0."""
+    return F.coalesce(F.when(v == "-", F.lit(0.0))
+                      .when(v.rlike(PLAIN_DECIMAL), v.try_cast("double")), F.lit(0.0))
+
+
 def messy_number(c: Column | str) -> Column:
     """Parse a spreadsheet number: commas removed, a lone '-' is 0, junk is 0.
 
     Negative values survive; NULL, blank, 'n/a', 'nan' or 'inf' become 0.
     """
-    v = strip_ws(F.regexp_replace(_col(c), ",", ""))
-    v = F.when(v == "-", F.lit("0")).otherwise(v)
-    return F.coalesce(plain_decimal(v), F.lit(0.0))
+    return parse_number_text(number_text(c))

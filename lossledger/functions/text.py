@@ -12,7 +12,10 @@ WHITESPACE_CLASS = (
     r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_EDGE_WS = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as one string, for trimming without a regex.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 # Whole-value municipality corrections applied after normalisation, in any
 # province: spelling variants found in the loss workbooks -> lookup spelling.
@@ -32,8 +35,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove surrounding white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove surrounding white space, Unicode spaces included (like str.strip)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lossledger import schemas as S
 from lossledger.functions.dates import with_event_dates
-from lossledger.functions.numbers import messy_number, plain_decimal
+from lossledger.functions.numbers import messy_number, number_text, parse_number_text, plain_decimal
 from lossledger.functions.text import norm_municipality, norm_text_cell, strip_commodity_code
 from lossledger.operators.lookup import attach_place_codes
 
@@ -51,8 +51,10 @@ def prepare_rows(rows: DataFrame, lookup: DataFrame | None,
         "commodity": strip_commodity_code("commodity"),
         **{c: norm_text_cell(c) for c in TEXT_CELLS},
         "_year_number": plain_decimal("year_original").cast("int"),
-        "_num": F.struct(*[messy_number(c).alias(c) for c in NUMERIC_CELLS]),
+        "_numtxt": F.struct(*[number_text(c).alias(c) for c in NUMERIC_CELLS]),
     })
+    typed = typed.withColumn("_num", F.struct(
+        *[parse_number_text(F.col("_numtxt")[c]).alias(c) for c in NUMERIC_CELLS])).drop("_numtxt")
     dated = with_event_dates(typed, "date_range_str", "native_date", "_year_number")
     coded = attach_place_codes(dated, lookup)
     return coded.withColumn("year", F.year("event_date_start"))
