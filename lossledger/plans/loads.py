@@ -25,7 +25,7 @@ FILE_LEDGER = T.StructType([T.StructField("source_path", T.StringType())])
 
 def import_loss_csv_files(spark: SparkSession, inbox_dir: str, out_dir: str,
                           mode: str = "strict", glob: str = "*.csv",
-                          write_mode: str = "append") -> dict:
+                          write_mode: str = "append", schema_policy: str = "required") -> dict:
     """Load new inbox CSV files into the disasters table, each file exactly once.
 
     ``strict`` requires year, event_date_start, province, municipality and
@@ -34,6 +34,12 @@ def import_loss_csv_files(spark: SparkSession, inbox_dir: str, out_dir: str,
     Files lacking required columns are reported and left in the inbox.
     ``write_mode='overwrite'`` replaces the whole table with this batch once,
     after every file was validated (never file by file).
+
+    ``schema_policy`` decides what a file's columns must be: ``required``
+    (the required columns are present), ``exact`` (exactly the table's
+    columns; any other file is skipped, as a strict append does) or ``merge``
+    (extra columns are kept and the table's schema grows; rows loaded before
+    read those columns as NULL, see ``disasters_table(merge=True)``).
     """
     if mode not in ("strict", "lenient"):
         raise ValueError(f"mode must be 'strict' or 'lenient', got {mode!r}")
@@ -49,12 +55,22 @@ def import_loss_csv_files(spark: SparkSession, inbox_dir: str, out_dir: str,
             raise
         done, last = set(), None
     headers = {p: h for p, h in inbox.file_headers(spark, inbox_dir, glob).items() if p not in done}
+    if schema_policy not in ("required", "exact", "merge"):
+        raise ValueError(f"unknown schema_policy {schema_policy!r}")
     accepted, rejected = inbox.gate_files(headers, required)
+    if schema_policy == "exact":
+        for path in [p for p, names in accepted.items() if set(names) != set(S.DISASTER_COLUMNS)]:
+            names = accepted.pop(path)
+            rejected[path] = sorted(set(S.DISASTER_COLUMNS) ^ set(names))
+    extras = []
+    if schema_policy == "merge":
+        extras = sorted({n for names in accepted.values() for n in names
+                         if n and n not in S.DISASTER_COLUMNS})
     if accepted:
         batch_id = 0 if last is None else int(last) + 1
-        cells = inbox.read_csv_files(spark, accepted, S.DISASTER_COLUMNS)
+        cells = inbox.read_csv_files(spark, accepted, S.DISASTER_COLUMNS + extras)
         normalise = strict_import_rows if mode == "strict" else lenient_import_rows
-        rows = normalise(typed_loss_cells(cells))
+        rows = normalise(typed_loss_cells(cells), extras)
         if write_mode == "overwrite":
             (rows.withColumn("batch_id", F.lit(batch_id)).repartition("batch_id", "year")
              .write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -67,9 +83,17 @@ def import_loss_csv_files(spark: SparkSession, inbox_dir: str, out_dir: str,
             "failed": {p: m for p, m in sorted(rejected.items())}}
 
 
-def disasters_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The disasters table written by ``import_loss_csv_files``."""
-    return read_all(spark, f"{out_dir}/disasters", S.DISASTERS)
+def disasters_table(spark: SparkSession, out_dir: str, merge: bool = False) -> DataFrame:
+    """The disasters table written by ``import_loss_csv_files``.
+
+    With ``merge`` the schemas of all loads are merged, so columns added by
+    later loads appear (NULL for rows loaded before them).
+    """
+    if not merge:
+        return read_all(spark, f"{out_dir}/disasters", S.DISASTERS)
+    df = spark.read.option("mergeSchema", True).parquet(f"{out_dir}/disasters")
+    extra = [c for c in df.columns if c not in S.DISASTER_COLUMNS and c != "batch_id"]
+    return df.select(*S.DISASTER_COLUMNS, *extra)
 
 
 def load_error_files(spark: SparkSession, inbox_dir: str, table_path: str,

@@ -191,6 +191,8 @@ def fuzzy_place_match(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 lk.lookup_pairs(tables.place_codes(spark, tables_dir)))
 
 
+# DuckDB's levenshtein counts bytes where the job counts code points, so this
+# statement agrees with the job for names without multi-byte characters.
 FUZZY_PLACE_MATCH_SQL = f"""
 WITH k AS (SELECT * FROM ({LOOKUP_PAIRS_SQL}) WHERE municipality IS NOT NULL),
 u AS (

@@ -177,3 +177,26 @@ def test_province_impact_json_export(spark, scratch_dir):
     n = events.export_province_category_impact(spark, tables_dir("sf0.001"),
                                                os.path.join(scratch_dir, "j"))
     assert n == events.province_category_impact(spark, tables_dir("sf0.001")).count()
+
+
+def test_schema_policies(spark, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox3")
+    os.makedirs(inbox)
+    # Invented loss files: one with exactly the table's columns, one with an extra column.
+    _write(os.path.join(inbox, "full.csv"), HEADER + "\n2021,2021-01-01,2021-01-02,Aklan,Banga,,RICE,"
+           "Flood,Flood,N,1,2,3,4,,5,6,7,ok\n")
+    _write(os.path.join(inbox, "extra.csv"), "year,event_date_start,province,municipality,"
+           "losses_php_grand_total,barangay\n2022,2022-01-01,Aklan,Altavas,9,Poblacion\n")
+    exact = loads.import_loss_csv_files(spark, inbox, os.path.join(scratch_dir, "x"), "strict",
+                                        schema_policy="exact")
+    assert exact["files_loaded"] == 1 and exact["files_failed"] == 1
+    out = os.path.join(scratch_dir, "m")
+    first_inbox = os.path.join(scratch_dir, "inbox4")
+    os.makedirs(first_inbox)
+    _write(os.path.join(first_inbox, "a.csv"), HEADER + "\n2020,2020-01-01,2020-01-02,Aklan,Ibajay,,RICE,"
+           "Flood,Flood,N,1,2,3,4,,5,6,7,ok\n")
+    loads.import_loss_csv_files(spark, first_inbox, out, "strict", schema_policy="merge")
+    loads.import_loss_csv_files(spark, inbox, out, "strict", schema_policy="merge")
+    merged = {r["municipality"]: r for r in loads.disasters_table(spark, out, merge=True).collect()}
+    assert merged["ALTAVAS"]["barangay"] == "Poblacion"
+    assert merged["IBAJAY"]["barangay"] is None
