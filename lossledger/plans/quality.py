@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossledger.functions.codes import norm_code
 from lossledger.operators import lookup as lk
 from lossledger.operators import quality as ops
-from lossledger.plans.sqltext import LOSS_EVENT_COLUMNS_SQL, code, nn, strip, up, xsum
+from lossledger.plans.sqltext import LOSS_EVENT_COLUMNS_SQL, code, nn, strip, xsum
 from lossledger.sources import tables
 
 # Lookup pairs: names stripped, upper-cased, blank as NULL; first line wins.
