@@ -143,18 +143,32 @@ def weekly_event_losses_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def dedup_reports_job(spark: SparkSession, source_dir: str, out_dir: str,
                       glob: str | None = None, max_files: int | None = None) -> str:
-    """Append each report_id once, at its first arrival (smallest loaded_at)."""
+    """Append each report_id once, at its first arrival (smallest loaded_at).
+
+    The seen reports live in Spark's keyed state store (a streaming
+    aggregation per report_id in update mode keeping the earliest row), so a
+    batch looks up only its own keys instead of scanning every id seen so
+    far.  Each emitted key carries the batch timestamps of its first and
+    latest sighting; it is new exactly when the two are equal, and only those
+    rows are appended (keyed by batch id, so a retried batch replaces its
+    own output).  Use the RocksDB state store provider for large id sets.
+    """
     out_path = f"{out_dir}/reports"
+    cols = [c for c in S.LOSS_EVENT_COLUMNS if c != "report_id"]
+    stream = _loss_stream(spark, source_dir, glob, max_files).withColumn(
+        "_seen", F.current_timestamp())
+    firsts = stream.groupBy("report_id").agg(
+        F.min_by(F.struct(*cols), F.col("loaded_at")).alias("_r"),
+        F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        cols = [c for c in S.LOSS_EVENT_COLUMNS if c != "report_id"]
-        firsts = batch.groupBy("report_id").agg(
-            F.min_by(F.struct(*cols), F.col("loaded_at")).alias("_r")).select("report_id", "_r.*")
-        seen = read_before(spark, out_path, batch_id, S.LOSS_EVENTS).select("report_id")
-        write_batch(firsts.join(seen, "report_id", "left_anti").select(S.LOSS_EVENT_COLUMNS),
-                    out_path, batch_id)
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        write_batch(new.select("report_id", "_r.*").select(S.LOSS_EVENT_COLUMNS), out_path, batch_id)
 
-    run_available(_loss_stream(spark, source_dir, glob, max_files), f"{out_dir}/checkpoint", batch_fn)
+    query = (firsts.writeStream.outputMode("update").foreachBatch(batch_fn)
+             .option("checkpointLocation", f"{out_dir}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
     return out_dir
 
 
