@@ -14,8 +14,10 @@ def storm_linked_groups(events: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     Nodes are normalised (province, municipality) pairs; a storm links every
     place it hit.  Labels start as 'PROVINCE|MUNICIPALITY' and each round
-    passes the smallest label through storms: storm label = min over its
-    places, place label = min over its storms.  Only the small distinct
+    passes the smallest label through storms (storm label = min over its
+    places, place label = min over its storms), then lets every place take
+    its label's own label.  Labels are always places of the same group and
+    only decrease, so the fixed point is the smallest place of each group.  Only the small distinct
     (place, storm) edge list is iterated, and each round's labels are
     checkpointed to the shared checkpoint folder so lineage stays short.
     The loop ends when no label changes (``max_rounds`` only guards against
@@ -35,9 +37,16 @@ def storm_linked_groups(events: DataFrame, max_rounds: int = 1000) -> DataFrame:
     for _ in range(max_rounds):
         storm_label = edges.join(labels, "node").groupBy("storm").agg(F.min("label").alias("sl"))
         via = edges.join(storm_label, "storm").groupBy("node").agg(F.min("sl").alias("vl"))
-        updated = labels.join(via, "node", "left").select(
-            "node", F.least("label", F.coalesce("vl", "label")).alias("label"),
-            (F.col("vl") < F.col("label")).alias("_changed")).checkpoint()
+        hopped = labels.join(via, "node", "left").select(
+            "node", F.col("label").alias("_old"),
+            F.least("label", F.coalesce("vl", "label")).alias("label"))
+        # Pointer jumping: adopt the label of one's label, which shortens long
+        # chains of storms from linear to about logarithmic rounds.
+        jump = hopped.select(F.col("node").alias("label"), F.col("label").alias("_jl"))
+        updated = hopped.join(jump, "label", "left").select(
+            "node", F.least("label", F.coalesce("_jl", "label")).alias("label"), "_old")
+        updated = updated.select("node", "label", (F.col("label") < F.col("_old")).alias("_changed")) \
+            .checkpoint()
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -172,3 +172,27 @@ def test_json_records_round_trip(spark):
                                                if c["event_date_start"] else None)
             and parsed["loaded_at"].startswith(c["loaded_at"].strftime("%Y-%m-%dT%H:%M:%S"))
             for c in candidates)
+
+
+def test_storm_groups_on_a_long_chain(spark):
+    from lossledger import schemas as S
+    from lossledger.operators import graph
+    import datetime as dt
+    # Made-up chain: storm k hits place k and place k+1, so all 41 places form one group,
+    # plus one place hit only by an unnamed report.
+    recs = []
+    for k in range(40):
+        for place in (k, k + 1):
+            rec = {f: None for f in S.LOSS_EVENT_COLUMNS}
+            rec.update(report_id=len(recs), source_file="made-up.csv",
+                       loaded_at=dt.datetime(2026, 1, 1), province="P",
+                       municipality=f"M{40 - place:02d}", disaster_name=f"S{k}")
+            recs.append(tuple(rec[f] for f in S.LOSS_EVENT_COLUMNS))
+    lone = {f: None for f in S.LOSS_EVENT_COLUMNS}
+    lone.update(report_id=999, source_file="made-up.csv", loaded_at=dt.datetime(2026, 1, 1),
+                province="Q", municipality="ALONE")
+    recs.append(tuple(lone[f] for f in S.LOSS_EVENT_COLUMNS))
+    out = {(r["province"], r["municipality"]): (r["group_id"], r["group_size"])
+           for r in graph.storm_linked_groups(spark.createDataFrame(recs, S.LOSS_EVENTS)).collect()}
+    assert out[("Q", "ALONE")] == ("Q|ALONE", 1)
+    assert {v for k, v in out.items() if k[0] == "P"} == {("P|M00", 41)}
