@@ -200,3 +200,23 @@ def test_schema_policies(spark, scratch_dir):
     merged = {r["municipality"]: r for r in loads.disasters_table(spark, out, merge=True).collect()}
     assert merged["ALTAVAS"]["barangay"] == "Poblacion"
     assert merged["IBAJAY"]["barangay"] is None
+
+
+def test_inbox_header_edge_cases(spark, scratch_dir):
+    from lossledger.sources import inbox as ib
+    box = os.path.join(scratch_dir, "edge")
+    os.makedirs(box)
+    # Invented files: header only; quoted names after a BOM with CRLF endings.
+    _write(os.path.join(box, "empty.csv"), "year,event_date_start,event_date_end\n")
+    with open(os.path.join(box, "crlf.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write('﻿"province","municipality","year","event_date_start","event_date_end",'
+                '"losses_php_grand_total"\r\n"Aklan","Banga, Poblacion",2021,2021-02-01,2021-02-03,"1,5"\r\n')
+    headers = {os.path.basename(p): h for p, h in ib.file_headers(spark, box).items()}
+    assert headers["empty.csv"] == ["year", "event_date_start", "event_date_end"]
+    assert headers["crlf.csv"][0] == "province" and headers["crlf.csv"][-1] == "losses_php_grand_total"
+    out = os.path.join(scratch_dir, "edge-out")
+    report = loads.import_loss_csv_files(spark, box, out, "lenient")
+    assert report["files_loaded"] == 2
+    rows = loads.disasters_table(spark, out).collect()
+    assert len(rows) == 1 and rows[0]["municipality"] == "BANGA, POBLACION"
+    assert rows[0]["losses_php_grand_total"] is not None
