@@ -220,3 +220,18 @@ def test_inbox_header_edge_cases(spark, scratch_dir):
     rows = loads.disasters_table(spark, out).collect()
     assert len(rows) == 1 and rows[0]["municipality"] == "BANGA, POBLACION"
     assert rows[0]["losses_php_grand_total"] is not None
+
+
+def test_relayout_keeps_results_and_prunes_years(spark, scratch_dir):
+    from lossledger.plans import events, trends
+    src = tables_dir("odd")
+    out = os.path.join(scratch_dir, "relaid")
+    loads.relayout_loss_events(spark, src, out)
+    for job in (events.municipality_loss_totals, trends.monthly_province_losses):
+        a = sorted(map(tuple, job(spark, src).collect()), key=str)
+        b = sorted(map(tuple, job(spark, out).collect()), key=str)
+        assert a == b
+    filtered = events.filter_loss_events(spark, out, year=2019)
+    plan = filtered._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    assert filtered.count() == events.filter_loss_events(spark, src, year=2019).count()
