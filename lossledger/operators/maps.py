@@ -30,12 +30,14 @@ def boundaries(features: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def boundary_loss_rollup(events: DataFrame, features: DataFrame, join_on: str = "code") -> DataFrame:
+def boundary_loss_rollup(events: DataFrame, features: DataFrame, join_on: str = "code",
+                         ordered: bool = True) -> DataFrame:
     """Total loss and incident count per boundary with at least one matched loss row.
 
     ``join_on='code'`` matches normalised municipality codes; ``'name'``
     matches upper-cased (untrimmed) province and municipality names.  The
-    choice is made per call, never per row.
+    choice is made per call, never per row.  ``ordered=False`` skips the
+    final sort by names when the rollup only feeds another job.
     """
     b = boundaries(features)
     if join_on == "code":
@@ -52,12 +54,13 @@ def boundary_loss_rollup(events: DataFrame, features: DataFrame, join_on: str =
         sum_measure_decimal("losses_php_grand_total").alias("_loss"),
         F.count(F.lit(1)).alias("incident_count"))
     joined = keyed.join(per_key, ["_k1", "_k2"], "inner")
-    return (
-        joined.select("municipality_name", "province_name", "psgc_code",
-                      F.col("_loss").cast("double").alias("total_loss_php"), "incident_count",
-                      "geometry_geojson")
-        .orderBy(F.col("province_name").asc_nulls_last(), F.col("municipality_name").asc_nulls_last())
-    )
+    rollup = joined.select("municipality_name", "province_name", "psgc_code",
+                           F.col("_loss").cast("double").alias("total_loss_php"), "incident_count",
+                           "geometry_geojson")
+    if not ordered:
+        return rollup
+    return rollup.orderBy(F.col("province_name").asc_nulls_last(),
+                          F.col("municipality_name").asc_nulls_last())
 
 
 def geojson_features(rollup: DataFrame) -> DataFrame:

@@ -53,7 +53,9 @@ ORDER BY province_name, municipality_name
 
 def boundary_map_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
     """GeoJSON Feature texts of the code-joined rollup (unusable geometry skipped)."""
-    return ops.geojson_features(boundary_loss_rollup(spark, tables_dir))
+    return ops.geojson_features(ops.boundary_loss_rollup(
+        tables.loss_events(spark, tables_dir), tables.boundary_features(spark, tables_dir), "code",
+        ordered=False))
 
 
 def export_boundary_map(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
@@ -82,7 +84,9 @@ def map_summary_by_place(spark: SparkSession, tables_dir: str, base_map: str | N
     elif base_map:
         base = spark.read.parquet(base_map)
     else:
-        base = boundary_loss_rollup(spark, tables_dir)
+        base = ops.boundary_loss_rollup(tables.loss_events(spark, tables_dir),
+                                        tables.boundary_features(spark, tables_dir), "code",
+                                        ordered=False)
     return ops.map_summary(base, tables.loss_events(spark, tables_dir), LossFilter(**params))
 
 
