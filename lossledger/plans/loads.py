@@ -72,7 +72,8 @@ def import_loss_csv_files(spark: SparkSession, inbox_dir: str, out_dir: str,
         normalise = strict_import_rows if mode == "strict" else lenient_import_rows
         rows = normalise(typed_loss_cells(cells), extras)
         if write_mode == "overwrite":
-            (rows.withColumn("batch_id", F.lit(batch_id)).repartition("batch_id", "year")
+            salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(8))
+            (rows.withColumn("batch_id", F.lit(batch_id)).repartition("year", salt)
              .write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy("batch_id", "year").parquet(table_path))
         else:
