@@ -31,3 +31,12 @@ def test_registry_reader_prunes_provinces(spark, scratch_dir):
     assert {r[0] for r in one.select("province").distinct().collect()} == {provinces[0]}
     rest = loads.read_registry_table(spark, table, exclude=[provinces[0]])
     assert one.count() + rest.count() == all_rows.count()
+
+
+def test_command_line_runs_a_job(spark, scratch_dir):
+    from lossledger.__main__ import main
+    out = os.path.join(scratch_dir, "cli")
+    assert main(["event_details", tables_dir("sf0.001"), out, "--param", "limit=7",
+                 "--param", "year=2019"]) == 0
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) <= 7 and all(r["year"] == 2019 for r in rows)
