@@ -101,6 +101,7 @@ def _linked(pairs: DataFrame, name: str, texts: DataFrame, profile: DataFrame, s
     pairs = space.keep(pairs, f"{name}-pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("ngrams")
     source = profile.join(wanted, "ngrams").groupBy("ngrams").agg(F.min("id").alias("id")).select("id").distinct()
+    source = space.keep(source, f"{name}-source")  # stored, its size is known: if small, the texts need no shuffle
     sets = space.keep(texts.join(source, "id").mapInArrow(
         partial(_ordered_sets, size=size, rarity=rarity), "ngrams long, grams binary").dropDuplicates(["ngrams"]), f"{name}-sets")
     compared = (pairs.join(sets.toDF("a", "a_grams"), "a").join(sets.toDF("b", "b_grams"), "b")
