@@ -6,9 +6,16 @@ this package with the settings used in production.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lossledger.llm.decontamination import benchmark_overlap
+from lossledger.llm.mixing import mix_sources
 from lossledger.llm.ngram_join import ngram_jaccard_groups
+from lossledger.llm.sharding import balanced_shards
+from lossledger.llm.token_counts import count_tokens
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,3 +25,31 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return ngram_jaccard_groups(table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document enter a mix of all sources by weight."""
+    return mix_sources(table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "times")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of which at least a twentieth stands in benchmark items."""
+    found = benchmark_overlap(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+                        contaminated().alias("contaminated"))
+
+
+def contaminated():
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def byte_balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """40 shards of nearly equal bytes; equal texts share a shard."""
+    return balanced_shards(table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 512."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(table(spark, tables_dir, "documents"), file).withColumn("over_limit", F.col("n_tokens") > 512)
