@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.llm.decontamination import benchmark_overlap
+from lossledger.llm.embedding_dedup import near_duplicate_vectors
+from lossledger.llm.licenses import license_notices
+from lossledger.llm.line_dedup import repeated_lines
 from lossledger.llm.mixing import mix_sources
 from lossledger.llm.ngram_join import ngram_jaccard_groups
+from lossledger.llm.page_text import main_text
+from lossledger.llm.quality import quality_scores
 from lossledger.llm.sharding import balanced_shards
 from lossledger.llm.token_counts import count_tokens
 
@@ -53,3 +58,41 @@ def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     """Tokens of each document, and whether they exceed a context of 512."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return count_tokens(table(spark, tables_dir, "documents"), file).withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.93 or more; the smallest id of a group is kept."""
+    found = near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document that repeat an earlier line, up to two edits."""
+    return repeated_lines(table(spark, tables_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names, and where."""
+    found = license_notices(table(spark, tables_dir, "documents"))
+    exact = F.filter("found", lambda m: m["exact"])
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    places = F.transform(exact, lambda m: m["word"])
+    return found.select("doc_id", "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+                        labels(exact).alias("base_labels"), labels(F.col("found")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("found", lambda m: m["score"])), F.lit(0.0)).alias("score"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, by a model that never saw the labels of a third of all ids."""
+    labels = table(spark, tables_dir, "labels").where(~held_out())
+    scores = quality_scores(table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def held_out():
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return main_text(table(spark, tables_dir, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

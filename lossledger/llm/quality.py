@@ -48,19 +48,19 @@ class Weights:
 
 
 def quality_scores(docs: DataFrame, labelled: DataFrame, sample: int = 8000, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "quality", seed: int = 7) -> DataFrame:
+                   label_col: str = "quality", seed: int = 7, columns: list[str] | None = None) -> DataFrame:
     """Scores every document between 0 and 1; higher means that label 1 is likelier.
 
     `labelled` has ids of `docs` and labels 0 or 1.  The model is fitted on at most `sample`
     of them, chosen by a hash of the id; ids and labels are never inputs of a score.  All
     passages of a text are read, whatever its length.
 
-    Returns one row per row of `docs`: `id_col` and score.  Null and empty texts are scored as
+    Returns one row per row of `docs`: `columns` (`id_col` alone if not given) and score.  Null and empty texts are scored as
     one empty passage.  Without labels of both kinds every score is the share of label 1, or
     0.5 without any labels.
     """
     space = Workspace(docs.sparkSession, "quality")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.struct(*(columns or [id_col])).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = (labelled.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(sample))
@@ -69,7 +69,8 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, sample: int = 8000, id_
     rows = rows.orderBy("id", "passages").toArrow()
     bags = [np.frombuffer(x.as_buffer(), dtype=np.uint16).reshape(-1, WIDTH) for x in rows.column("passages")]
     model = docs.sparkSession.sparkContext.broadcast(fit(bags, rows.column("label").to_numpy(), seed))
-    return texts.mapInArrow(partial(_scored, model=model), f"id {kind}, score double").withColumnRenamed("id", id_col)
+    rows = texts.select("row", "text")
+    return rows.mapInArrow(partial(_scored, model=model), rows.select("row").schema.add("score", "double")).select("row.*", "score")
 
 
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +108,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _scored(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         scores = [score(model.value, *passages(batch.column("text").slice(low, high - low))) for low, high in slices(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["id", "score"])
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["row", "score"])
 
 
 def _inputs(counts: np.ndarray) -> np.ndarray:

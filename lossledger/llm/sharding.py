@@ -14,7 +14,7 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.llm.numbering import number_rows
@@ -37,21 +37,38 @@ def balanced_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
     how they are stored.  Repeated rows are placed like other equal texts.
     """
     space = Workspace(docs.sparkSession, "sharding")
+    sized = space.keep(docs.select(F.col(id_col).alias("id"), *_content(text_col, overhead)), "sized")
+    rows = sized.join(_placed(sized, shards, space), CONTENT).withColumn("order", F.xxhash64("id", "content"))
+    return number_rows(rows, ["shard"], "order", "slot", sized.count()).select(F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot")
+
+
+def with_shards(docs: DataFrame, shards: int = 40, text_col: str = "text", overhead: int = 16, name: str = "shard") -> DataFrame:
+    """`docs` with the shard of each row, as `balanced_shards` finds it, in the column `name`."""
+    space, key = Workspace(docs.sparkSession, "sharding"), F.struct(*_content(text_col, overhead))
+    placed = _placed(space.keep(docs.select(*_content(text_col, overhead)), "sized"), shards, space)
+    placed = placed.select(F.struct(*CONTENT).alias("_content"), F.col("shard").alias("_shard"))
+    return docs.join(placed, key == F.col("_content")).select(*[docs[c] for c in docs.columns if c != name], F.col("_shard").alias(name))
+
+
+#: Equal texts have equal values here; 96 bits of hash and the size tell others apart.
+CONTENT = ["size", "text_crc32", "content"]
+
+
+def _content(text_col: str, overhead: int) -> list[Column]:
     text = F.coalesce(F.col(text_col), F.lit(""))
-    sized = space.keep(docs.select(
-        F.col(id_col).alias("id"), (F.octet_length(text) + overhead).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("content")), "sized")
-    # Equal texts have equal size, checksum and hash; 96 bits of hash tell others apart.
-    groups = sized.groupBy("content", "text_crc32", "size").agg(F.sum("size").alias("bytes"))
-    tasks, count = max(16, groups.count() // TASK_GROUPS), sized.count()
+    return [x.alias(name) for x, name in zip(((F.octet_length(text) + overhead).cast("long"), F.crc32(text), F.xxhash64(text)), CONTENT)]
+
+
+def _placed(sized: DataFrame, shards: int, space: Workspace) -> DataFrame:
+    """The shard of each different text."""
+    groups = sized.groupBy(CONTENT).agg(F.sum("size").alias("bytes"))
+    tasks = max(16, groups.count() // TASK_GROUPS)
     bundles = -(-BUNDLES * shards // tasks)
     parts = space.keep(groups.withColumn("task", F.pmod("content", F.lit(tasks))).groupBy("task").applyInPandas(
         lambda groups: _bundle(groups, bundles), "task long, content long, text_crc32 long, size long, part int, bytes long"), "parts")
     sums = parts.groupBy("task", "part").agg(F.sum("bytes").alias("bytes")).toPandas().sort_values(["bytes", "task", "part"], ascending=[False, True, True])
     dealt = sums[["task", "part"]].assign(shard=difference(_alone(sums["bytes"], shards))[:, 0])
-    placed = parts.join(docs.sparkSession.createDataFrame(dealt, "task long, part int, shard int"), ["task", "part"]).select("content", "text_crc32", "size", "shard")
-    rows = sized.join(placed, ["content", "text_crc32", "size"]).withColumn("order", F.xxhash64("id", "content"))
-    return number_rows(rows, ["shard"], "order", "slot", count).select(F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot")
+    return parts.join(sized.sparkSession.createDataFrame(dealt, "task long, part int, shard int"), ["task", "part"]).select(*CONTENT, "shard")
 
 
 def _bundle(groups: pd.DataFrame, bundles: int) -> pd.DataFrame:
