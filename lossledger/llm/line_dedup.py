@@ -34,11 +34,12 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40, id_c
         "id", "at", F.btrim("line", F.lit(" \t\r\v\f")).alias("line")).where("line != '' and id is not null")
     length = F.char_length("line")
     different = lines.where(length >= least_length).select("line").distinct()
-    segments = different.select(F.xxhash64("line").alias("node"), F.explode(_lookups("line", edits)).alias("found")).select(
-        F.col("found.key").alias("key"), F.col("found.own").alias("own"), "node").repartition("key")
-    indexed = segments.where("own").select("key", F.col("node").alias("other"))
-    pairs = space.keep(segments.join(indexed, "key").where("node != other").select(
-        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "pairs")
+    different = different.select("line", F.xxhash64("line").alias("node"), _letters("line").alias("letters"))
+    indexed = different.select(F.explode(_segments("line", edits)).alias("key"), F.col("node").alias("a"), F.col("letters").alias("a_letters"))
+    lookups = different.select(F.explode(_lookups("line", edits)).alias("key"), F.col("node").alias("b"), F.col("letters").alias("b_letters"))
+    # An edit changes at most two letter counts by one.
+    met = indexed.join(lookups, "key").where((F.col("a") != F.col("b")) & (_letters_apart("a_letters", "b_letters") <= 2 * edits))
+    pairs = space.keep(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
 
     # Texts are read again for the lines that met, so that no lookup carries them along.
     wanted = space.keep(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "wanted")
@@ -69,22 +70,49 @@ def without_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id",
     return joined.withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)).select(docs.columns)
 
 
+def _segments(line: str, edits: int) -> Column:
+    """Keys of the segments of a line."""
+    return F.array(*[_key(line, edits, 0, k, 0) for k in range(edits + 1)])
+
+
 def _lookups(line: str, edits: int) -> Column:
-    """Keys of a line's own segments (own) and of the segments that lines up to `edits` shorter may share with it."""
-    length, found = F.char_length(line), []
+    """Keys of all segments that a line up to `edits` shorter can have in common with this one."""
+    keys = []
     for shorter in range(edits + 1):
-        other = length - shorter
-        size, longer = F.floor(other / (edits + 1)).cast("int"), other % (edits + 1)
         for k in range(edits + 1):
-            # The last segments are one character longer where the length does not divide.
-            wide = size + (F.lit(k) >= edits + 1 - longer).cast("int")
-            start = size * k + F.greatest(F.lit(0), longer - (edits + 1 - k)) + 1
             # Edits to the left of the segment move it; those to the right must undo the rest.
             low, high = max(-k, shorter - (edits - k)), min(k, shorter + edits - k)
-            for move in range(low, high + 1):
-                own = shorter == 0 and move == 0
-                found.append(F.struct(F.xxhash64(other, F.lit(k), F.substring(F.col(line), start + move, wide)).alias("key"), F.lit(own).alias("own")))
-    return F.array(*found)
+            keys += [_key(line, edits, shorter, k, move) for move in range(low, high + 1)]
+    return F.array(*keys)
+
+
+def _key(line: str, edits: int, shorter: int, k: int, move: int) -> Column:
+    """Hash of what stands in `line` at segment k of a line `shorter` characters shorter, moved by `move`."""
+    length = F.char_length(line) - shorter
+    size, longer = F.floor(length / (edits + 1)).cast("int"), length % (edits + 1)
+    # The last segments are one character longer where the length does not divide.
+    wide = size + (F.lit(k) >= edits + 1 - longer).cast("int")
+    start = size * k + F.greatest(F.lit(0), longer - (edits + 1 - k)) + 1
+    return F.xxhash64(length, F.lit(k), F.substring(F.col(line), start + move, wide))
+
+
+#: Frequent letters, whose counts tell most lines apart before they are compared.
+LETTERS = "etaonisr"
+
+
+def _letters(line: str) -> Column:
+    """The counts of LETTERS modulo 256, a byte each."""
+    counts = [F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(x), F.lit(""))) for x in LETTERS]
+    return reduce(lambda x, y: x.bitwiseOR(y), [F.shiftleft(x.bitwiseAND(255).cast("long"), 8 * k) for k, x in enumerate(counts)])
+
+
+def _letters_apart(left: str, right: str) -> Column:
+    """How much the counts differ at least."""
+    total = F.lit(0)
+    for k in range(len(LETTERS)):
+        off = (F.shiftrightunsigned(left, 8 * k) - F.shiftrightunsigned(right, 8 * k)).bitwiseAND(255)
+        total = total + F.least(off, 256 - off)
+    return total
 
 
 def within_edits(left: str, right: str, edits: int) -> Column:
