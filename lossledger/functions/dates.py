@@ -1,28 +1,25 @@
 """Free-text event date ranges turned into start date, end date and a remark.
 
-The rules are tried in order and the first that applies decides:
-
-  D0  no text and no native date          -> NULL, NULL, NULL
-  D1  a native spreadsheet date           -> that day
-  D2  'Month D, YYYY'                     -> that day
-  D3  'Month D-D, YYYY'                   -> both days
-  D4  'Month-Month YYYY' (text may follow)-> 1st of month 1 .. last of month 2
-  D5  'Month YYYY'                        -> the whole month
-  D6  'YYYY-MM-DD[ HH:MM:SS]' (valid)     -> that day
-  D7  anything else: a general range split on '-' or ' to ', each side
-      'Month D' or 'Month' (day assumed), a bare number ending in the start's
-      month, years taken from the text or else from the sheet's year column.
+The text is cut into tokens (words, numbers, signs) and each token gets a
+letter for its kind; the letters in a row are the text's shape.  The first
+rule whose shape fits decides:
+
+  no text and no native date              -> NULL, NULL, NULL
+  a native spreadsheet date               -> that day
+  'Month D, YYYY' and 'Month D-D, YYYY'   -> that day, or both days
+  'Month-Month YYYY' (text may follow)    -> 1st of month 1 .. last of month 2
+  'Month YYYY'                            -> the whole month
+  'YYYY-MM-DD[ HH:MM:SS]' (valid)         -> that day
+  anything else                           -> a range from what stands before the
+      first '-' or 'to' to what stands after the last, each side 'Month D' or
+      'Month' (day assumed); a bare number ends in the start's month, and years
+      come from the text or else from the sheet's year column
 
 A year in the text more than one away from the sheet's year nulls both dates
-with a remark.  Month names are full English names in any case; a parse
-error inside a matched rule yields three NULLs and does not fall through.
-Two deliberate corrections: 'October 2012' is the whole month (the 'to'
-inside 'October' does not turn it into a range), and 'February 29' is parsed
-in its real year, so leap days survive.
-
-Everything is a native column expression evaluated in stages
-(``with_event_dates``), so the parse runs inside whole-stage code generation
-with no Python per row.
+with a remark.  Month names are full English names in any case; a date that
+cannot exist within a rule yields three NULLs and does not fall through.
+'October 2012' is the whole month (the 'to' inside 'October' is no range), and
+'February 29' is read in its real year, so leap days survive.
 """
 
 from __future__ import annotations
@@ -36,18 +33,6 @@ from lossledger.functions.text import _col, strip_ws
 MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "august",
                "september", "october", "november", "december"]
 
-_MONTHS = "|".join(MONTH_NAMES)
-_DAY = "(3[01]|[12][0-9]|0[1-9]|[1-9])"
-P_DAY_RANGE = r"^([a-zA-Z]+)(?U:\s+)([0-9]{1,2})(?:(?U:\s*)-(?U:\s*)([0-9]{1,2}))?,(?U:\s*)([0-9]{4})$"
-P_MONTH_RANGE = r"^(?U)(\w+)-(\w+)\s+([0-9]{4})"
-P_MONTH_YEAR = r"^(?U)(\w+)\s+([0-9]{4})$"
-P_TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?U:\s+([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
-P_SPLIT = r"(?iU)\s*-\s*|\s+to\s+"
-P_YEAR4 = r"([0-9]{4})"
-P_DROP_YEAR = r"(?U)\s*,?\s*[0-9]{4}"
-P_MONTH_DAY = rf"(?iU)^({_MONTHS})\s+{_DAY}$"
-P_MONTH_ONLY = rf"(?i)^({_MONTHS})$"
-
 REMARK_NATIVE = "Parsed from a native Excel date format."
 REMARK_SINGLE = "Parsed as a single day event."
 REMARK_DAY_RANGE = "Parsed from 'Month Day-Day, Year' format."
@@ -63,47 +48,46 @@ ERR_START_MONTH = "Invalid start month name"
 ERR_END_MONTH = "Invalid end month name"
 ERR_AMBIGUOUS = "Ambiguous range (Month to Day)"
 
-def month_number(name: Column) -> Column:
-    """1-12 for a full English month name in any case, else NULL."""
-    pos = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.lower(name))
-    return F.when(pos > 0, pos.cast("int"))
-
 
-def make_date(y: Column, m: Column, d: Column) -> Column:
-    """The date y-m-d, or NULL when it does not exist (never an error).
 
-    ``try_make_timestamp_ntz`` returns NULL for impossible dates and reads
-    each argument once, which keeps the generated code small.
-    """
-    ts = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(y.between(1, 9999), ts.cast("date"))
-
-
-def _int(c: Column) -> Column:
-    return c.try_cast("int")
+def month_number(name: Column) -> Column:
+    """1-12 for a lower-case English month name, else NULL."""
+    return F.nullif(F.array_position(F.lit(MONTH_NAMES), name), F.lit(0)).cast("int")
 
 
-def _grp(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx)
+def make_date(year: Column, month: Column, day: Column | int) -> Column:
+    """The date, or NULL when it does not exist (never an error)."""
+    day, zero = F.lit(day) if isinstance(day, int) else day, F.lit(0)
+    return F.when(year.between(1, 9999), F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date"))
 
 
-def _differs(y: Column, fallback: Column, label: str = "Year in date string") -> Column:
-    return F.concat(F.lit(f"{label} ("), y.cast("string"),
-                    F.lit(") differs significantly from Year column ("), fallback.cast("string"),
-                    F.lit(")."))
+def _kind(token: Column) -> Column:
+    """m month, w other word, y four digits, d one or two, n more or three; signs stand for themselves."""
+    return (F.when(token.isin(MONTH_NAMES), "m").when(token.rlike("^[a-z]"), F.when(token == "to", "t").otherwise("w"))
+            .when(token.rlike("^[0-9]"), F.when(F.length(token) == 4, "y").when(F.length(token) < 3, "d").otherwise("n"))
+            .otherwise(token))
 
 
-def _far(y: Column, fallback: Column) -> Column:
-    return fallback.isNotNull() & (F.abs(y - fallback) > 1)
+def _side(tokens: Column) -> Column:
+    """One side of a range: its year if it has one, and its other tokens."""
+    is_year = lambda token: F.length(token).eqNullSafe(4) & token.rlike("^[0-9]")
+    named = F.filter(tokens, is_year)
+    rest = F.filter(tokens, lambda token, at: ~is_year(token) & ~((token == ",") & F.coalesce(is_year(F.get(tokens, at + 1)), F.lit(False))))
+    return F.struct(F.get(named, F.lit(0)).try_cast("int").alias("year"), rest.alias("rest"))
 
 
-def _result(start, end, remark) -> Column:
-    return F.struct(start.cast("date").alias("start"), end.cast("date").alias("end"),
-                    remark.cast("string").alias("remark"))
+def _outcome(start: Column | None, end: Column | None, remark: Column | str | None) -> Column:
+    date = lambda value: (F.lit(None) if value is None else value).cast("date")
+    remark = remark if isinstance(remark, Column) else F.lit(remark)
+    return F.struct(date(start).alias("start"), date(end).alias("end"), remark.cast("string").alias("remark"))
 
 
-def _fail(remark: str | Column) -> Column:
-    return _result(F.lit(None), F.lit(None), F.lit(remark) if isinstance(remark, str) else remark)
+def _checked(found: Column, sheet_year: Column, outcome: Column, what: str = "Year in date string", shown: Column | None = None) -> Column:
+    """``outcome``, or the remark that the year found is too far from the sheet's."""
+    shown = found if shown is None else shown
+    remark = F.concat(F.lit(f"{what} ("), shown.cast("string"), F.lit(") differs significantly from Year column ("),
+                      sheet_year.cast("string"), F.lit(")."))
+    return F.when(F.abs(found - sheet_year) > 1, _outcome(None, None, remark)).otherwise(outcome)
 
 
 def with_event_dates(df: DataFrame, text: str = "date_range_str", native: str = "native_date",
@@ -111,142 +95,80 @@ def with_event_dates(df: DataFrame, text: str = "date_range_str", native: str =
     """Add ``{prefix}_start``, ``{prefix}_end`` and ``sanitation_remarks``.
 
     ``year`` names an integer column holding the sheet's year (NULL if
-    missing).  Intermediate values are staged in a few struct columns
-    (prefixed ``_dr``, dropped at the end): each is computed once, only for
-    rows that reach its rule, and the row stays narrow enough for Spark to
-    keep the generated code of every step small.
+    missing).  Each step's values are staged in one struct column, so that
+    later steps read them instead of computing them again.
     """
-    nulls = _result(F.lit(None), F.lit(None), F.lit(None))
-    staged = df.withColumns({"_dr_s": strip_ws(_col(text)), "_dr_y": F.col(year)})
-    s, Y, nat = F.col("_dr_s"), F.col("_dr_y"), F.col(native)
-
-    # Classification: the first rule that applies decides.
-    ts = F.when(s.rlike(P_TIMESTAMP), F.struct(
-        _grp(s, P_TIMESTAMP, 1).alias("d"), _grp(s, P_TIMESTAMP, 2).alias("h"),
-        _int(_grp(s, P_TIMESTAMP, 2)).alias("hh"), _int(_grp(s, P_TIMESTAMP, 3)).alias("mi"),
-        _int(_grp(s, P_TIMESTAMP, 4)).alias("ss")))
-    staged = staged.withColumn("_dr_ts", ts)
-    t = F.col("_dr_ts")
-    time_ok = (t["h"] == "") | ((t["hh"] < 24) & (t["mi"] < 60) & (t["ss"] < 60))
-    staged = staged.withColumn("_dr_day6", F.when(time_ok, F.try_to_date(t["d"], "yyyy-MM-dd"))) \
-        .drop("_dr_ts")
-    day6 = F.col("_dr_day6")
-    staged = staged.withColumn("_dr_rule", F.when(F.col(text).isNull() & nat.isNull(), 0)
-                               .when(nat.isNotNull(), 1)
-                               .when(s.rlike(P_DAY_RANGE), 23)
-                               .when(s.rlike(P_MONTH_RANGE), 4)
-                               .when(s.rlike(P_MONTH_YEAR), 5)
-                               .when(day6.isNotNull(), 6)
-                               .otherwise(7))
-    r = F.col("_dr_rule")
-
-    # D2-D5: the parts of the matched pattern, then the dates they give.
-    staged = staged.withColumn("_dr_p", F.struct(
-        F.when(r == 23, month_number(_grp(s, P_DAY_RANGE, 1))).alias("m23"),
-        F.when(r == 23, _int(_grp(s, P_DAY_RANGE, 4))).alias("y23"),
-        F.when(r == 23, _int(_grp(s, P_DAY_RANGE, 2))).alias("a23"),
-        F.when(r == 23, _grp(s, P_DAY_RANGE, 3)).alias("b23"),
-        F.when(r == 4, _int(_grp(s, P_MONTH_RANGE, 3))).alias("y4"),
-        F.when(r == 4, month_number(_grp(s, P_MONTH_RANGE, 1))).alias("m4a"),
-        F.when(r == 4, month_number(_grp(s, P_MONTH_RANGE, 2))).alias("m4b"),
-        F.when(r == 5, _int(_grp(s, P_MONTH_YEAR, 2))).alias("y5"),
-        F.when(r == 5, month_number(_grp(s, P_MONTH_YEAR, 1))).alias("m5")))
-    p = F.col("_dr_p")
-    staged = staged.withColumn("_dr_d", F.struct(
-        p["y23"].alias("y23"), p["b23"].alias("b23"), p["y4"].alias("y4"), p["y5"].alias("y5"),
-        make_date(p["y23"], p["m23"], p["a23"]).alias("s23"),
-        F.when(p["b23"] != "", make_date(p["y23"], p["m23"], _int(p["b23"]))).alias("e23"),
-        make_date(p["y4"], p["m4a"], F.lit(1)).alias("s4"),
-        F.last_day(make_date(p["y4"], p["m4b"], F.lit(1))).alias("e4"),
-        make_date(p["y5"], p["m5"], F.lit(1)).alias("s5"))).drop("_dr_p")
-    d = F.col("_dr_d")
-    y23, s23, b23 = d["y23"], d["s23"], d["b23"]
-    e23 = F.when(b23 == "", s23).otherwise(d["e23"])
-    y4, s4, e4, y5, s5 = d["y4"], d["s4"], d["e4"], d["y5"], d["s5"]
-
-    # D7, stage 1: fallback year, the two ends of the range and their parts.
-    general = r == 7
-    staged = staged.withColumn("_dr_parts", F.when(general, F.split(s, P_SPLIT)))
-    parts = F.col("_dr_parts")
-    staged = staged.withColumn("_dr_g", F.struct(
-        F.when(general, F.coalesce(Y, F.when(_grp(s, P_YEAR4, 1) != "", _int(_grp(s, P_YEAR4, 1)))))
-        .alias("fy"),
-        F.size(parts).alias("n"), F.element_at(parts, 1).alias("ss"),
-        F.element_at(parts, -1).alias("es"))).drop("_dr_parts")
-    g = F.col("_dr_g")
-    staged = staged.withColumn("_dr_h", F.struct(
-        g["fy"].alias("fy"), g["n"].alias("n"),
-        F.coalesce(F.when(_grp(g["ss"], P_YEAR4, 1) != "", _int(_grp(g["ss"], P_YEAR4, 1))), g["fy"])
-        .alias("sy"),
-        strip_ws(F.regexp_replace(g["ss"], P_DROP_YEAR, "")).alias("sc"),
-        strip_ws(F.regexp_replace(g["es"], P_DROP_YEAR, "")).alias("ec"),
-        F.when(_grp(g["es"], P_YEAR4, 1) != "", _int(_grp(g["es"], P_YEAR4, 1))).alias("eyt"),
-    )).drop("_dr_g")
-    h = F.col("_dr_h")
-    sy, sc, ec = h["sy"], h["sc"], h["ec"]
-    ey = F.coalesce(h["eyt"], sy)
-
-    # D7, stage 2: start ('Month D' or 'Month', day assumed) and end candidates.
-    staged = staged.withColumn("_dr_k", F.struct(
-        h["fy"].alias("fy"), h["n"].alias("n"), ec.alias("ec"),
-        F.when(sc.rlike(P_MONTH_DAY), make_date(
-            sy, month_number(_grp(sc, P_MONTH_DAY, 1)), _int(_grp(sc, P_MONTH_DAY, 2)))).alias("smd"),
-        F.when(sc.rlike(P_MONTH_ONLY), make_date(
-            sy, month_number(_grp(sc, P_MONTH_ONLY, 1)), F.lit(1))).alias("sm"),
-        F.when(ec.rlike(P_MONTH_DAY), make_date(
-            ey, month_number(_grp(ec, P_MONTH_DAY, 1)), _int(_grp(ec, P_MONTH_DAY, 2)))).alias("emd"),
-        F.when(ec.rlike(P_MONTH_ONLY), F.last_day(make_date(
-            ey, month_number(_grp(ec, P_MONTH_ONLY, 1)), F.lit(1)))).alias("em"),
-        ec.rlike("^[0-9]+$").alias("same"))).drop("_dr_h")
-    k = F.col("_dr_k")
-    smd, sm, emd, em, same_month, n, fy = k["smd"], k["sm"], k["emd"], k["em"], k["same"], k["n"], k["fy"]
-    start7 = F.coalesce(smd, sm)
-    assumed = smd.isNull() & sm.isNotNull()
-
-    # D7, stage 3: the end (single day, same month, 'Month D' or 'Month').
-    end_same = F.when(smd.isNotNull(), make_date(F.year(smd), F.month(smd), _int(k["ec"])))
-    staged = staged.withColumn("_dr_e", F.struct(
-        fy.alias("fy"), n.alias("n"), same_month.alias("same"), start7.alias("start"),
-        F.when(n == 1, start7).when(same_month, end_same).otherwise(F.coalesce(emd, em)).alias("end"),
-        F.concat_ws(" ", F.when(assumed, F.lit(REMARK_START_ASSUMED)),
-                    F.when(n == 1, F.when(~assumed, F.lit(REMARK_SINGLE)))
-                    .when(same_month, F.lit(REMARK_SAME_MONTH))
-                    .when(emd.isNull() & em.isNotNull(), F.lit(REMARK_END_ASSUMED))).alias("notes"),
-    )).drop("_dr_k")
-    e = F.col("_dr_e")
-    start7, end7, notes, fy, n, same_month = e["start"], e["end"], e["notes"], e["fy"], e["n"], e["same"]
-
-    # Outcome per rule.
-    span = F.concat(F.year(start7).cast("string"), F.lit("-"), F.year(end7).cast("string"))
-    parsed = (
-        F.when(r == 0, nulls)
-        .when(r == 1, F.when(_far(F.year(nat), Y), _fail(_differs(F.year(nat), Y, "Year in Excel date")))
-              .otherwise(_result(nat, nat, F.lit(REMARK_NATIVE))))
-        .when(r == 23, F.when(s23.isNull() | e23.isNull(), nulls)
-              .when(_far(y23, Y), _fail(_differs(y23, Y)))
-              .otherwise(_result(s23, e23, F.when(b23 == "", F.lit(REMARK_SINGLE))
-                                 .otherwise(F.lit(REMARK_DAY_RANGE)))))
-        .when(r == 4, F.when(_far(y4, Y), _fail(_differs(y4, Y)))
-              .when(s4.isNull() | e4.isNull(), nulls)
-              .otherwise(_result(s4, e4, F.lit(REMARK_MONTH_RANGE))))
-        .when(r == 5, F.when(_far(y5, Y), _fail(_differs(y5, Y)))
-              .when(s5.isNull(), nulls)
-              .otherwise(_result(s5, F.last_day(s5), F.lit(REMARK_MONTH))))
-        .when(r == 6, F.when(_far(F.year(day6), Y), _fail(_differs(F.year(day6), Y)))
-              .otherwise(_result(day6, day6, F.lit(REMARK_TIMESTAMP))))
-        .otherwise(
-            F.when(fy.isNull(), _fail(ERR_NO_YEAR))
-            .when(start7.isNull(), _fail(ERR_START_MONTH))
-            .when((n > 1) & same_month & end7.isNull(), _fail(ERR_AMBIGUOUS))
-            .when(end7.isNull(), _fail(ERR_END_MONTH))
-            .when((F.abs(F.year(start7) - fy) > 1) | (F.abs(F.year(end7) - fy) > 1),
-                  _fail(_differs(span, fy)))
-            .otherwise(_result(start7, end7,
-                               F.when(notes == "", F.lit(REMARK_STANDARD)).otherwise(notes)))))
-    out = staged.withColumn("_dr_out", parsed)
-    out = out.withColumns({
-        f"{out_prefix}_start": F.col("_dr_out.start"),
-        f"{out_prefix}_end": F.col("_dr_out.end"),
-        "sanitation_remarks": F.col("_dr_out.remark"),
-    })
-    return out.drop(*[c for c in out.columns if c.startswith("_dr_")])
+    nothing = _outcome(None, None, None)
+    sheet, native_day = F.col(year), F.col(native)
+    staged = df.withColumn("_text", F.lower(strip_ws(_col(text))))
+    staged = staged.withColumn("_tokens", F.regexp_extract_all("_text", F.lit("([a-z]+|[0-9]+|[^\\s])"), F.lit(1)))
+    staged = staged.withColumn("_shape", F.array_join(F.transform("_tokens", _kind), ""))
+    token, shape = (lambda at: F.get("_tokens", F.lit(at))), F.col("_shape")
+    number = lambda at: token(at).try_cast("int")
+
+    # Dates of the rules with a fixed shape.
+    days, months = shape.rlike("^[mw]d(-d)?,y$"), shape.rlike("^[a-z]-[a-z]y") & ~F.col("_text").rlike("^\\w+(\\s+-|-\\s)")
+    ranged = F.length(shape) == 6
+    days_year = F.when(ranged, number(5)).otherwise(number(3))
+    stamp = F.when(shape.rlike("^y-d-d(d:d:d)?$"), F.coalesce(
+        F.try_to_date("_text", "yyyy-MM-dd"), F.try_to_date(F.regexp_replace("_text", "\\s+", " "), "yyyy-MM-dd HH:mm:ss")))
+    staged = staged.withColumn("_fixed", F.struct(
+        days_year.alias("days_year"), make_date(days_year, month_number(token(0)), number(1)).alias("day"),
+        F.when(ranged, make_date(days_year, month_number(token(0)), number(3))).alias("last_day"),
+        make_date(number(3), month_number(token(0)), 1).alias("first_month"),
+        F.last_day(make_date(number(3), month_number(token(2)), 1)).alias("last_month"),
+        make_date(number(1), month_number(token(0)), 1).alias("month"), stamp.alias("stamp")))
+    fixed = F.col("_fixed")
+
+    # Both sides of any other range.
+    size = F.size("_tokens")
+    cut = F.array_position(F.transform("_tokens", lambda x: x.isin("-", "to")), F.lit(True)).cast("int")
+    back = F.array_position(F.reverse(F.transform("_tokens", lambda x: x.isin("-", "to"))), F.lit(True)).cast("int")
+    staged = staged.withColumn("_sides", F.struct(
+        (cut == 0).alias("one"), _side(F.when(cut == 0, F.col("_tokens")).otherwise(F.slice("_tokens", F.lit(1), F.greatest(cut - 1, F.lit(0))))).alias("a"),
+        _side(F.when(cut == 0, F.col("_tokens")).otherwise(F.slice("_tokens", size - back + 2, F.greatest(back - 1, F.lit(0))))).alias("b"),
+        F.coalesce(sheet, F.substring(F.get(F.filter("_tokens", lambda x: x.rlike("^[0-9]{4}")), F.lit(0)), 1, 4).try_cast("int")).alias("year")))
+    sides = F.col("_sides")
+    a, b, near = sides["a"], sides["b"], sides["year"]
+
+    def read(side: Column, in_year: Column) -> tuple[Column, Column]:
+        """The day of 'Month D', and the first day of 'Month'."""
+        rest = side["rest"]
+        month = month_number(F.get(rest, F.lit(0)))
+        return (F.when(F.size(rest) == 2, make_date(in_year, month, F.get(rest, F.lit(1)).try_cast("int"))),
+                F.when(F.size(rest) == 1, make_date(in_year, month, 1)))
+
+    start_year = F.coalesce(a["year"], near)
+    (start_day, start_month), (end_day, end_month) = read(a, start_year), read(b, F.coalesce(b["year"], start_year))
+    bare = ~sides["one"] & (F.size(b["rest"]) == 1) & F.get(b["rest"], F.lit(0)).rlike("^[0-9]")
+    in_month = make_date(F.year(start_day), F.month(start_day), F.get(b["rest"], F.lit(0)).try_cast("int"))
+    start = F.coalesce(start_day, start_month)
+    staged = staged.withColumn("_range", F.struct(
+        start.alias("start"), bare.alias("bare"),
+        F.when(sides["one"], start).when(bare, in_month).otherwise(F.coalesce(end_day, F.last_day(end_month))).alias("end"),
+        F.concat_ws(" ", F.when(start_day.isNull(), REMARK_START_ASSUMED),
+                    F.when(sides["one"], F.when(start_day.isNotNull(), REMARK_SINGLE)).when(bare, REMARK_SAME_MONTH)
+                    .when(end_day.isNull(), REMARK_END_ASSUMED)).alias("notes")))
+    found = F.col("_range")
+    span = F.concat(F.year(found["start"]).cast("string"), F.lit("-"), F.year(found["end"]).cast("string"))
+    off = F.when(F.abs(F.year(found["start"]) - near) > 1, F.year(found["start"])).otherwise(F.year(found["end"]))
+    free = (F.when(near.isNull(), _outcome(None, None, ERR_NO_YEAR))
+            .when(found["start"].isNull(), _outcome(None, None, ERR_START_MONTH))
+            .when(found["end"].isNull(), F.when(found["bare"], _outcome(None, None, ERR_AMBIGUOUS)).otherwise(_outcome(None, None, ERR_END_MONTH)))
+            .otherwise(_checked(off, near, _outcome(found["start"], found["end"], F.when(found["notes"] == "", REMARK_STANDARD).otherwise(found["notes"])), shown=span)))
+
+    last_day = F.when(ranged, fixed["last_day"]).otherwise(fixed["day"])
+    result = (F.when(native_day.isNotNull(), _checked(F.year(native_day), sheet, _outcome(native_day, native_day, REMARK_NATIVE), "Year in Excel date"))
+              .when(F.col("_text").isNull(), nothing)
+              .when(days, F.when(fixed["day"].isNull() | last_day.isNull(), nothing).otherwise(_checked(
+                  fixed["days_year"], sheet, _outcome(fixed["day"], last_day, F.when(ranged, REMARK_DAY_RANGE).otherwise(REMARK_SINGLE)))))
+              .when(months, _checked(number(3), sheet, F.when(fixed["first_month"].isNull() | fixed["last_month"].isNull(), nothing).otherwise(
+                  _outcome(fixed["first_month"], fixed["last_month"], REMARK_MONTH_RANGE))))
+              .when(shape.rlike("^[a-z]y$"), _checked(number(1), sheet, F.when(fixed["month"].isNull(), nothing).otherwise(
+                  _outcome(fixed["month"], F.last_day(fixed["month"]), REMARK_MONTH))))
+              .when(fixed["stamp"].isNotNull(), _checked(F.year(fixed["stamp"]), sheet, _outcome(fixed["stamp"], fixed["stamp"], REMARK_TIMESTAMP)))
+              .otherwise(free))
+    return staged.withColumn("_dates", result).withColumns({
+        f"{out_prefix}_start": F.col("_dates.start"), f"{out_prefix}_end": F.col("_dates.end"),
+        "sanitation_remarks": F.col("_dates.remark"),
+    }).drop("_text", "_tokens", "_shape", "_fixed", "_sides", "_range", "_dates")

@@ -1,7 +1,7 @@
 """Aggregates over money and area measures.
 
-Measures are pesos and hectares recorded to two decimals.  Summing them as
-DECIMAL(38,2) makes every total exact and independent of how the rows are
+Measures are pesos, hectares and tons.  Summing them as
+DECIMAL(38,8) keeps eight decimals of each value and makes every total exact and independent of how the rows are
 partitioned and ordered across tasks, which a double sum is not; the result
 is returned as DOUBLE.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.text import _col
 
-MEASURE_DECIMAL = "decimal(38,2)"
+MEASURE_DECIMAL = "decimal(38,8)"
 
 
 def as_measure(c: Column | str) -> Column:
@@ -21,7 +21,7 @@ def as_measure(c: Column | str) -> Column:
 
 
 def exact_sum(c: Column | str) -> Column:
-    """SUM of a double measure, exact to the centavo; NULL when all are NULL."""
+    """SUM of a double measure, exact to eight decimals; NULL when all are NULL."""
     return F.sum(as_measure(c)).cast("double")
 
 

@@ -32,13 +32,14 @@ def event_details(events: DataFrame, registry: DataFrame | None,
     limit = check_limit(limit, 10_000, 50_000)
     flt = flt or LossFilter()
     rows = flt.apply(events.select(S.LOSS_EVENT_COLUMNS))
-    joined = attach_registry(rows, registry, "int").withColumn(
-        "percentage_farmers_affected", farmer_share())
-    leading = [F.col("event_date_start").desc_nulls_last(), F.col("province").asc_nulls_last(),
-               F.col("municipality").asc_nulls_last()]
-    rest = [F.col(c).asc_nulls_last() for c in joined.columns
-            if c not in ("event_date_start", "province", "municipality")]
-    return joined.orderBy(*leading, *rest).limit(limit)
+    order = [F.col("event_date_start").desc_nulls_last(), F.col("province").asc_nulls_last(),
+             F.col("municipality").asc_nulls_last()]
+    order += [F.col(c).asc_nulls_last() for c in rows.columns
+              if c not in ("event_date_start", "province", "municipality")]
+    # Registry figures depend on the place alone, so they cannot change which rows come first.
+    top = rows.orderBy(*order).limit(limit)
+    return attach_registry(top, registry, "int").withColumn(
+        "percentage_farmers_affected", farmer_share()).orderBy(*order)
 
 
 def top_loss_events(events: DataFrame, registry: DataFrame | None,
@@ -47,10 +48,10 @@ def top_loss_events(events: DataFrame, registry: DataFrame | None,
     limit = check_limit(limit, 100, 5_000)
     flt = flt or LossFilter(date_mode="start", year_mode="start")
     rows = flt.apply(events.select(S.LOSS_EVENT_COLUMNS))
-    joined = attach_registry(rows, registry, "bigint").withColumn(
-        "percentage_farmers_affected", farmer_share(otherwise=0.0))
-    rest = [F.col(c).asc_nulls_last() for c in joined.columns if c != "losses_php_grand_total"]
-    top = joined.orderBy(F.col("losses_php_grand_total").desc_nulls_last(), *rest).limit(limit)
+    order = [F.col("losses_php_grand_total").desc_nulls_last(),
+             *[F.col(c).asc_nulls_last() for c in rows.columns if c != "losses_php_grand_total"]]
+    top = attach_registry(rows.orderBy(*order).limit(limit), registry, "bigint").withColumn(
+        "percentage_farmers_affected", farmer_share(otherwise=0.0)).orderBy(*order)
     zero_fill = ["area_partially_damaged_ha", "area_totally_damaged_ha", "area_total_affected_ha",
                  "volume_loss_mt", "losses_php_production_cost", "losses_php_farm_gate",
                  "losses_php_grand_total", "total_declared_rice_area_ha"]

@@ -100,10 +100,10 @@ class LossFilter:
 
 
 def check_limit(limit: int | None, default: int, maximum: int) -> int:
-    """A positive row limit, ``default`` when absent, never above ``maximum``."""
+    """A row limit from 1 to ``maximum``, ``default`` when absent."""
     if limit is None:
         return default
     limit = int(limit)
-    if limit < 1:
-        raise ValueError(f"limit must be positive, got {limit}")
-    return min(limit, maximum)
+    if not 1 <= limit <= maximum:
+        raise ValueError(f"limit must be between 1 and {maximum}, got {limit}")
+    return limit

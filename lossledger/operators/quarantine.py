@@ -23,17 +23,20 @@ def lenient_date(c):
 
 
 def quarantine_rows(rejected: DataFrame) -> DataFrame:
-    """Coerce rejected rows (all text) to the quarantine table's types and defaults."""
+    """Coerce rejected rows (all text) to the quarantine table's types and defaults.
+
+    Numbers too large for their column count as unreadable: the year becomes NULL, farmers 0.
+    """
     cols = set(rejected.columns)
 
     def src(c):
         return F.col(c) if c in cols else F.lit(None).cast("string")
 
     exprs = {
-        "year": whole_number(src("year")).cast("int"),
+        "year": whole_number(src("year")).try_cast("int"),
         "event_date_start": lenient_date(src("event_date_start")),
         "event_date_end": lenient_date(src("event_date_end")),
-        "farmers_affected": F.coalesce(plain_decimal(src("farmers_affected")), F.lit(0.0)).cast("long"),
+        "farmers_affected": F.coalesce(plain_decimal(src("farmers_affected")).try_cast("long"), F.lit(0)),
         "source_row_number": whole_number(src("source_row_number")),
     }
     for c in MEASURES:

@@ -50,7 +50,7 @@ def prepare_rows(rows: DataFrame, lookup: DataFrame | None,
     typed = normalize_place_names(rows, aliases).withColumns({
         "commodity": strip_commodity_code("commodity"),
         **{c: norm_text_cell(c) for c in TEXT_CELLS},
-        "_year_number": plain_decimal("year_original").cast("int"),
+        "_year_number": plain_decimal("year_original").try_cast("int"),
         "_numtxt": F.struct(*[number_text(c).alias(c) for c in NUMERIC_CELLS]),
     })
     typed = typed.withColumn("_num", F.struct(
@@ -117,7 +117,7 @@ def validate_rows(rows: DataFrame, lookup: DataFrame | None, aliases: dict | Non
 def clean_output(validated: DataFrame) -> DataFrame:
     """Clean rows in the disasters table layout."""
     numbers = {c: _num(c) for c in NUMERIC_CELLS}
-    numbers["farmers_affected"] = _num("farmers_affected").cast("long")
+    numbers["farmers_affected"] = _num("farmers_affected").try_cast("long")
     out = validated.where(F.size("reasons") == 0).withColumns(numbers)
     return out.select([F.col(f.name).cast(f.dataType) for f in S.DISASTERS.fields])
 
@@ -125,7 +125,7 @@ def clean_output(validated: DataFrame) -> DataFrame:
 def error_output(validated: DataFrame) -> DataFrame:
     """Rejected rows: the disasters columns plus sheet row number and reasons."""
     numbers = {c: _num(c) for c in NUMERIC_CELLS}
-    numbers["farmers_affected"] = _num("farmers_affected").cast("long")
+    numbers["farmers_affected"] = _num("farmers_affected").try_cast("long")
     out = validated.where(F.size("reasons") > 0).withColumns(numbers)
     return out.select(*[F.col(f.name).cast(f.dataType) for f in S.DISASTERS.fields],
                       "source_row_number", "error_reason")

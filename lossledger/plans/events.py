@@ -19,7 +19,7 @@ from lossledger.sources import tables
 _REGISTRY_SUMMARY_SQL = """
   SELECT upper(province) AS pk, upper(municipality) AS mk,
          CAST(COALESCE(sum(registered_rice_farmers), 0) AS {ftype}) AS registered_rice_farmers,
-         CAST(COALESCE(SUM(CAST(total_declared_rice_area_ha AS DECIMAL(38,2))), 0) AS DOUBLE)
+         CAST(COALESCE(SUM(CAST(total_declared_rice_area_ha AS DECIMAL(38,8))), 0) AS DOUBLE)
            AS total_declared_rice_area_ha
   FROM rice_registry GROUP BY 1, 2
 """
@@ -35,31 +35,25 @@ FILTER_LOSS_EVENTS_SQL = f"SELECT {COLS} FROM loss_events"
 
 
 def events_overlapping_window(spark: SparkSession, tables_dir: str,
-                              start_date: str | None = "2019-07-01",
-                              end_date: str | None = "2019-12-31") -> DataFrame:
-    """Loss rows whose event interval overlaps the window (both ends inclusive)."""
+                              start_date: str | None = None,
+                              end_date: str | None = None) -> DataFrame:
+    """Loss rows whose event interval overlaps the window; an absent end leaves it open."""
     flt = LossFilter(start_date=start_date, end_date=end_date, date_mode="overlap")
     return flt.apply(tables.loss_events(spark, tables_dir))
 
 
-EVENTS_OVERLAPPING_WINDOW_SQL = f"""
-SELECT {COLS} FROM loss_events
-WHERE event_date_end >= DATE '2019-07-01' AND event_date_start <= DATE '2019-12-31'
-"""
+EVENTS_OVERLAPPING_WINDOW_SQL = f"SELECT {COLS} FROM loss_events"
 
 
 def events_starting_in_window(spark: SparkSession, tables_dir: str,
-                              start_date: str | None = "2019-07-01",
-                              end_date: str | None = "2019-12-31") -> DataFrame:
-    """Legacy date filter: the event start lies in the window."""
+                              start_date: str | None = None,
+                              end_date: str | None = None) -> DataFrame:
+    """Legacy date filter: the event start lies in the window; an absent end leaves it open."""
     flt = LossFilter(start_date=start_date, end_date=end_date, date_mode="start")
     return flt.apply(tables.loss_events(spark, tables_dir))
 
 
-EVENTS_STARTING_IN_WINDOW_SQL = f"""
-SELECT {COLS} FROM loss_events
-WHERE event_date_start >= DATE '2019-07-01' AND event_date_start <= DATE '2019-12-31'
-"""
+EVENTS_STARTING_IN_WINDOW_SQL = f"SELECT {COLS} FROM loss_events"
 
 
 def _registry_or_none(spark: SparkSession, tables_dir: str):

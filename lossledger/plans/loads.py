@@ -141,21 +141,19 @@ def read_registry_table(spark: SparkSession, table_path: str,
                      "total_declared_rice_area_ha")
 
 
-def relayout_loss_events(spark: SparkSession, tables_dir: str, out_tables_dir: str,
-                         files_per_year: int = 8) -> str:
+def relayout_loss_events(spark: SparkSession, tables_dir: str, out_tables_dir: str) -> str:
     """Rewrite the loss table partitioned by year and clustered by place.
 
-    Rows are hash-distributed by (year, province) into ``files_per_year``
-    files per year and sorted by province and municipality inside each file,
-    so year filters prune whole folders and place filters skip row groups by
-    their min/max statistics.  Every job reads the result unchanged
+    Rows are rebalanced by year, so that a year gets as many files as its size
+    asks for, and sorted by province and municipality inside each file: year
+    filters prune whole folders and place filters skip row groups by their
+    min/max statistics.  Years that no longer occur disappear.  Every job reads the result unchanged
     (``out_tables_dir/loss_events.parquet``); nothing else is copied.
     """
     from lossledger.sources import tables
     events = tables.loss_events(spark, tables_dir)
     target = f"{out_tables_dir.rstrip('/')}/loss_events.parquet"
-    salt = F.pmod(F.xxhash64("province", "municipality"), F.lit(files_per_year))
-    (events.repartition("year", salt)
+    (events.hint("rebalance", "year")
      .sortWithinPartitions("year", "province", "municipality", "event_date_start")
-     .write.mode("overwrite").partitionBy("year").parquet(target))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(target))
     return target

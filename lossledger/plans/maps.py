@@ -24,7 +24,7 @@ def boundary_loss_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 BOUNDARY_LOSS_ROLLUP_SQL = f"""
 WITH b AS ({_BOUNDARIES_SQL}),
-f AS (SELECT {code('psgc_code')} AS k, SUM(CAST(losses_php_grand_total AS DECIMAL(38,2))) AS l,
+f AS (SELECT {code('psgc_code')} AS k, SUM(CAST(losses_php_grand_total AS DECIMAL(38,8))) AS l,
              count(*) AS n FROM loss_events GROUP BY 1)
 SELECT b.municipality_name, b.province_name, b.psgc_code, CAST(f.l AS DOUBLE) AS total_loss_php,
        f.n AS incident_count, b.geometry_geojson
@@ -42,7 +42,7 @@ def boundary_loss_rollup_by_name(spark: SparkSession, tables_dir: str) -> DataFr
 BOUNDARY_LOSS_ROLLUP_BY_NAME_SQL = f"""
 WITH b AS ({_BOUNDARIES_SQL}),
 f AS (SELECT upper(province) AS p, upper(municipality) AS m,
-             SUM(CAST(losses_php_grand_total AS DECIMAL(38,2))) AS l, count(*) AS n
+             SUM(CAST(losses_php_grand_total AS DECIMAL(38,8))) AS l, count(*) AS n
       FROM loss_events GROUP BY 1, 2)
 SELECT b.municipality_name, b.province_name, b.psgc_code, CAST(f.l AS DOUBLE) AS total_loss_php,
        f.n AS incident_count, b.geometry_geojson

@@ -21,7 +21,7 @@ def registry_municipality_totals(spark: SparkSession, tables_dir: str) -> DataFr
 REGISTRY_MUNICIPALITY_TOTALS_SQL = """
 SELECT upper(province) AS province, upper(municipality) AS municipality,
        CAST(COALESCE(sum(registered_rice_farmers), 0) AS INTEGER) AS registered_rice_farmers,
-       CAST(COALESCE(SUM(CAST(total_declared_rice_area_ha AS DECIMAL(38,2))), 0) AS DOUBLE)
+       CAST(COALESCE(SUM(CAST(total_declared_rice_area_ha AS DECIMAL(38,8))), 0) AS DOUBLE)
          AS total_declared_rice_area_ha
 FROM rice_registry GROUP BY 1, 2
 """

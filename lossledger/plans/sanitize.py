@@ -113,7 +113,7 @@ def sanitize_loss_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookup = lk.lookup_pairs(tables.place_codes(spark, tables_dir))
     validated = ops.validate_rows(rows, lookup)
     numbers = {c: F.col("_num")[c] for c in ops.NUMERIC_CELLS}
-    numbers["farmers_affected"] = F.col("_num")["farmers_affected"].cast("long")
+    numbers["farmers_affected"] = F.col("_num")["farmers_affected"].try_cast("long")
     out = validated.withColumns(numbers)
     return out.select(
         "source_file", "source_row_number",

@@ -28,17 +28,17 @@ def nn(x: str) -> str:
 
 def xsum(x: str) -> str:
     """Exact sum of a two-decimal measure, as DOUBLE."""
-    return f"CAST(SUM(CAST({x} AS DECIMAL(38,2))) AS DOUBLE)"
+    return f"CAST(SUM(CAST({x} AS DECIMAL(38,8))) AS DOUBLE)"
 
 
 def xsum0(x: str) -> str:
     """Exact sum with NULL counted as 0."""
-    return f"CAST(COALESCE(SUM(CAST({x} AS DECIMAL(38,2))), 0) AS DOUBLE)"
+    return f"CAST(COALESCE(SUM(CAST({x} AS DECIMAL(38,8))), 0) AS DOUBLE)"
 
 
 def dsum0(x: str) -> str:
     """Exact decimal sum with NULL counted as 0, kept as DECIMAL."""
-    return f"COALESCE(SUM(CAST({x} AS DECIMAL(38,2))), CAST(0 AS DECIMAL(38,2)))"
+    return f"COALESCE(SUM(CAST({x} AS DECIMAL(38,8))), CAST(0 AS DECIMAL(38,8)))"
 
 
 def utc_date(x: str) -> str:

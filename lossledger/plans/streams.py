@@ -14,8 +14,14 @@ from lossledger.plans.sqltext import code, nn, up, utc_date, xsum
 from lossledger.session import scratch_path
 from lossledger.streaming import jobs
 
-LOSS_GLOB = "loss_events.parquet"
-REJECTED_GLOB = "rejected_rows.parquet"
+
+
+def _inbox(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder and file pattern of a stored table, which is one file or a folder of files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{table}.parquet")
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (path.toString(), None) if status.isDirectory() else (tables_dir, path.getName())
+
 
 _CONTENT_SQL = """
   SELECT * FROM loss_events e
@@ -25,8 +31,8 @@ _CONTENT_SQL = """
 
 def stream_province_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report counts and loss totals per province over the loss inbox stream."""
-    out = jobs.province_totals_job(spark, tables_dir, scratch_path(spark, "province-totals"),
-                                   glob=LOSS_GLOB)
+    folder, glob = _inbox(spark, tables_dir, "loss_events")
+    out = jobs.province_totals_job(spark, folder, scratch_path(spark, "province-totals"), glob=glob)
     return jobs.province_totals_result(spark, out)
 
 
@@ -40,8 +46,8 @@ FROM c GROUP BY 1
 
 def stream_weekly_event_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly event losses with a 30-day event-time watermark over the inbox."""
-    out = jobs.weekly_event_losses_job(spark, tables_dir, scratch_path(spark, "weekly-losses"),
-                                       glob=LOSS_GLOB)
+    folder, glob = _inbox(spark, tables_dir, "loss_events")
+    out = jobs.weekly_event_losses_job(spark, folder, scratch_path(spark, "weekly-losses"), glob=glob)
     return jobs.weekly_event_losses_result(spark, out)
 
 
@@ -54,7 +60,7 @@ r AS (SELECT c.*, COALESCE(c.event_date_start < w.mark - INTERVAL 30 DAY, false)
       FROM c JOIN w USING (loaded_at))
 SELECT CAST(date_trunc('week', event_date_start) AS DATE) AS week_start,
        count(*) FILTER (WHERE NOT late) AS reports,
-       CAST(COALESCE(SUM(CAST(losses_php_grand_total AS DECIMAL(38,2))) FILTER (WHERE NOT late), 0)
+       CAST(COALESCE(SUM(CAST(losses_php_grand_total AS DECIMAL(38,8))) FILTER (WHERE NOT late), 0)
             AS DOUBLE) AS total_loss,
        count(*) FILTER (WHERE late) AS late_reports
 FROM r GROUP BY 1
@@ -63,8 +69,8 @@ FROM r GROUP BY 1
 
 def stream_dedup_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each report_id once, at its first arrival in the loss stream."""
-    out = jobs.dedup_reports_job(spark, tables_dir, scratch_path(spark, "dedup-reports"),
-                                 glob=LOSS_GLOB)
+    folder, glob = _inbox(spark, tables_dir, "loss_events")
+    out = jobs.dedup_reports_job(spark, folder, scratch_path(spark, "dedup-reports"), glob=glob)
     return jobs.dedup_reports_result(spark, out)
 
 
@@ -77,8 +83,8 @@ WHERE rn = 1
 
 def stream_file_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per inbox file: first load, number of loads, rows and late rows."""
-    out = jobs.file_load_audit_job(spark, tables_dir, scratch_path(spark, "file-audit"),
-                                   glob=LOSS_GLOB)
+    folder, glob = _inbox(spark, tables_dir, "loss_events")
+    out = jobs.file_load_audit_job(spark, folder, scratch_path(spark, "file-audit"), glob=glob)
     return jobs.file_load_audit_result(spark, out)
 
 
@@ -96,8 +102,8 @@ FROM l GROUP BY source_file
 
 def stream_quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of single rejection reasons over the error-file stream."""
-    out = jobs.quarantine_reasons_job(spark, tables_dir, scratch_path(spark, "quarantine-reasons"),
-                                      glob=REJECTED_GLOB)
+    folder, glob = _inbox(spark, tables_dir, "rejected_rows")
+    out = jobs.quarantine_reasons_job(spark, folder, scratch_path(spark, "quarantine-reasons"), glob=glob)
     return jobs.quarantine_reasons_result(spark, out)
 
 
@@ -114,8 +120,8 @@ SELECT reason, count(*) AS rows, count(DISTINCT error_file) AS files FROM r GROU
 
 def import_loss_files_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The disasters table after a strict, exactly-once import of the inbox."""
-    out = jobs.import_job(spark, tables_dir, scratch_path(spark, "import-strict"), "strict",
-                          glob=LOSS_GLOB)
+    folder, glob = _inbox(spark, tables_dir, "loss_events")
+    out = jobs.import_job(spark, folder, scratch_path(spark, "import-strict"), "strict", glob=glob)
     return jobs.import_result(spark, out)
 
 
@@ -133,8 +139,8 @@ IMPORT_LOSS_FILES_STRICT_SQL = (
 
 def import_loss_files_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The disasters table after the legacy lenient import of the inbox."""
-    out = jobs.import_job(spark, tables_dir, scratch_path(spark, "import-lenient"), "lenient",
-                          glob=LOSS_GLOB)
+    folder, glob = _inbox(spark, tables_dir, "loss_events")
+    out = jobs.import_job(spark, folder, scratch_path(spark, "import-lenient"), "lenient", glob=glob)
     return jobs.import_result(spark, out)
 
 

@@ -88,7 +88,7 @@ def top_municipalities_per_province(spark: SparkSession, tables_dir: str) -> Dat
 TOP_MUNICIPALITIES_PER_PROVINCE_SQL = f"""
 WITH t AS (
   SELECT {up('province')} AS province, {up('municipality')} AS municipality,
-         SUM(CAST(losses_php_grand_total AS DECIMAL(38,2))) AS l
+         SUM(CAST(losses_php_grand_total AS DECIMAL(38,8))) AS l
   FROM loss_events WHERE province IS NOT NULL AND municipality IS NOT NULL
   GROUP BY 1, 2),
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY province ORDER BY l DESC) AS INTEGER) AS rank

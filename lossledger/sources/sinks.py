@@ -21,7 +21,10 @@ def _single_part_to_file(spark: SparkSession, folder: str, target: str, suffix:
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
     _, htarget = _fs_and_path(spark, target)
-    if not fs.rename(parts[0], htarget):
+    # Copying replaces the file of an earlier export on every file system; renaming does not.
+    copied = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        fs, parts[0], fs, htarget, True, True, spark.sparkContext._jsc.hadoopConfiguration())
+    if not copied:
         raise RuntimeError(f"could not move {parts[0]} to {target}")
     return target
 
@@ -29,6 +32,7 @@ def _single_part_to_file(spark: SparkSession, folder: str, target: str, suffix:
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """CSV part files with a header, ISO dates and empty cells for NULL."""
     (df.write.mode(mode).option("header", True).option("dateFormat", "yyyy-MM-dd")
+     .option("escape", '"')  # a quote is doubled, as spreadsheets and the inbox reader expect
      .option("nullValue", "").option("emptyValue", "").csv(path))
 
 

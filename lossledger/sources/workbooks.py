@@ -11,6 +11,7 @@ the raw-sheet table layouts by header names in plain DataFrame code.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import io
 import re
 import zipfile
@@ -139,7 +140,7 @@ def decode_workbook(content: bytes, sheet: str | int = 0):
             elif kind == "inlineStr":
                 texts[idx] = _text(c)
             elif v is not None and v.text is not None:
-                texts[idx] = v.text
+                texts[idx] = _plain_number(v.text) if kind == "n" else v.text
                 if kind == "n" and int(c.get("s", "0")) in date_styles:
                     d = _serial_date(v.text)
                     if d is not None:
@@ -151,6 +152,11 @@ def decode_workbook(content: bytes, sheet: str | int = 0):
         yield name, number, [texts.get(i) for i in range(width)], [dates.get(i) for i in range(width)]
 
 
+def _plain_number(text: str) -> str:
+    """A stored number without exponent: workbooks may hold 0.005 as '5E-3'."""
+    return format(decimal.Decimal(text), "f") if "e" in text.lower() else text
+
+
 def read_workbook_rows(spark: SparkSession, path: str, glob: str = "*.xlsx",
                        sheet: str | int = 0) -> DataFrame:
     """Every non-empty row of one sheet of each workbook under ``path``."""

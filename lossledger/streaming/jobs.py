@@ -28,16 +28,19 @@ LEDGER = T.StructType([T.StructField("source_file", T.StringType()),
 
 
 def content_rows(batch: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of files not loaded before, from each file's earliest load only.
+    """Rows of each file's earliest load.
 
-    Returns (content rows, new ledger rows).  A later delivery of a file is
-    a replay and adds nothing, whether it arrives in the same batch or later.
+    Returns (content rows, new ledger rows).  A load may reach the stream in
+    several batches: its later parts are content too, as they carry the
+    ``loaded_at`` that the ledger has for the file.  A delivery with another
+    ``loaded_at`` is a replay and adds nothing.
     """
-    fresh = batch.join(ledger.select("source_file"), "source_file", "left_anti")
-    firsts = fresh.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded_at"))
-    content = fresh.join(firsts.withColumnRenamed("first_loaded_at", "loaded_at"),
-                         ["source_file", "loaded_at"], "left_semi")
-    return content, firsts
+    files = batch.groupBy("source_file").agg(F.min("loaded_at").alias("_in_batch"))
+    known = files.join(ledger, "source_file", "left").select(
+        "source_file", F.coalesce("first_loaded_at", "_in_batch").alias("loaded_at"),
+        F.col("first_loaded_at").isNull().alias("_new"))
+    content = batch.join(known.drop("_new"), ["source_file", "loaded_at"], "left_semi")
+    return content, known.where("_new").select("source_file", F.col("loaded_at").alias("first_loaded_at"))
 
 
 def _loss_stream(spark, source_dir, glob, max_files):
@@ -48,7 +51,7 @@ def _loss_stream(spark, source_dir, glob, max_files):
 
 PROVINCE_DELTA = T.StructType([
     T.StructField("province", T.StringType()), T.StructField("reports", T.LongType()),
-    T.StructField("total_loss", T.DecimalType(38, 2)),
+    T.StructField("total_loss", T.DecimalType(38, 8)),
     T.StructField("last_loaded_at", T.TimestampType())])
 
 
@@ -82,7 +85,7 @@ def province_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 WEEK_DELTA = T.StructType([
     T.StructField("week_start", T.DateType()), T.StructField("reports", T.LongType()),
-    T.StructField("total_loss", T.DecimalType(38, 2)), T.StructField("late_reports", T.LongType())])
+    T.StructField("total_loss", T.DecimalType(38, 8)), T.StructField("late_reports", T.LongType())])
 LOAD_MAX = T.StructType([T.StructField("loaded_at", T.TimestampType()),
                          T.StructField("max_start", T.DateType())])
 
@@ -92,6 +95,23 @@ def week_start(c) -> F.Column:
     return F.date_sub(c, ((F.dayofweek(c) + 5) % 7).cast("int"))
 
 
+def _latest_before(loads: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per load, the largest event start among all loads with a smaller ``loaded_at``.
+
+    Loads are first reduced to one maximum per day, so only days are put in
+    one order; within a day the loads are ordered by themselves.
+    """
+    day = utc_date("loaded_at").alias("_day")
+    steps = loads.select("loaded_at", "max_start", day, F.lit(True).alias("_own")).union(
+        earlier.select("loaded_at", "max_start", day, F.lit(False)))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = steps.groupBy("_day").agg(F.max("max_start").alias("_top")).select(
+        "_day", F.max("_top").over(before).alias("_days_before"))
+    within = Window.partitionBy("_day").orderBy(F.unix_micros("loaded_at")).rangeBetween(Window.unboundedPreceding, -1)
+    return steps.withColumn("_before", F.max("max_start").over(within)).where("_own").join(days, "_day").select(
+        "loaded_at", F.greatest("_before", "_days_before").alias("_mark"))
+
+
 def weekly_event_losses_job(spark: SparkSession, source_dir: str, out_dir: str,
                             delay_days: int = 30, glob: str | None = None,
                             max_files: int | None = None) -> str:
@@ -107,14 +127,10 @@ def weekly_event_losses_job(spark: SparkSession, source_dir: str, out_dir: str,
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         content, firsts = content_rows(batch, read_before(spark, ledger_path, batch_id, LEDGER))
         dated = content.where(F.col("event_date_start").isNotNull())
-        earlier = read_before(spark, marks_path, batch_id, LOAD_MAX).agg(F.max("max_start")).first()[0]
         loads = dated.groupBy("loaded_at").agg(F.max("event_date_start").alias("max_start"))
-        before = Window.orderBy(F.unix_micros("loaded_at")).rangeBetween(Window.unboundedPreceding, -1)
-        marks = loads.select("loaded_at", "max_start",
-                             F.max("max_start").over(before).alias("_prior"))
-        prior = F.greatest(F.col("_prior"), F.lit(earlier).cast("date")) if earlier is not None \
-            else F.col("_prior")
-        marks = marks.withColumn("_mark", prior)
+        # Earlier parts of a load are no earlier load, so states are compared by loaded_at.
+        earlier = read_before(spark, marks_path, batch_id, LOAD_MAX)
+        marks = _latest_before(loads, earlier)
         rows = dated.join(marks.select("loaded_at", "_mark"), "loaded_at").withColumn(
             "_late", F.coalesce(F.col("event_date_start") < F.date_sub("_mark", delay_days), F.lit(False)))
         delta = rows.groupBy(week_start(F.col("event_date_start")).alias("week_start")).agg(
@@ -123,7 +139,7 @@ def weekly_event_losses_job(spark: SparkSession, source_dir: str, out_dir: str,
                        F.lit(0).cast(MEASURE_DECIMAL)).alias("total_loss"),
             F.count_if("_late").alias("late_reports"))
         write_batch(delta, delta_path, batch_id)
-        write_batch(marks.select("loaded_at", "max_start"), marks_path, batch_id)
+        write_batch(loads, marks_path, batch_id)
         write_batch(firsts, ledger_path, batch_id)
 
     run_available(_loss_stream(spark, source_dir, glob, max_files), f"{out_dir}/checkpoint", batch_fn)
@@ -213,7 +229,6 @@ def file_load_audit_result(spark: SparkSession, out_dir: str) -> DataFrame:
 REASON_DELTA = T.StructType([T.StructField("reason", T.StringType()),
                              T.StructField("error_file", T.StringType()),
                              T.StructField("rows", T.LongType())])
-ERROR_FILES = T.StructType([T.StructField("error_file", T.StringType())])
 
 
 def single_reasons(error_reason) -> F.Column:
@@ -224,17 +239,18 @@ def single_reasons(error_reason) -> F.Column:
 
 def quarantine_reasons_job(spark: SparkSession, source_dir: str, out_dir: str,
                            glob: str | None = None, max_files: int | None = None) -> str:
-    """Running counts of single rejection reasons over arriving error files."""
-    delta_path, files_path = f"{out_dir}/reason_deltas", f"{out_dir}/error_files"
+    """Running counts of single rejection reasons over arriving error files.
+
+    The stream's checkpoint reads each stored file once, so an error file that
+    is split over several stored files is counted whole.
+    """
+    delta_path = f"{out_dir}/reason_deltas"
     stream = inbox_stream(spark, source_dir, S.REJECTED_ROWS, "parquet", glob, max_files)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        done = read_before(spark, files_path, batch_id, ERROR_FILES)
-        fresh = batch.join(done, "error_file", "left_anti")
-        delta = (fresh.select("error_file", F.explode(single_reasons(F.col("error_reason"))).alias("reason"))
+        delta = (batch.select("error_file", F.explode(single_reasons(F.col("error_reason"))).alias("reason"))
                  .groupBy("reason", "error_file").agg(F.count(F.lit(1)).alias("rows")))
         write_batch(delta, delta_path, batch_id)
-        write_batch(fresh.select("error_file").distinct(), files_path, batch_id)
 
     run_available(stream, f"{out_dir}/checkpoint", batch_fn)
     return out_dir
