@@ -110,7 +110,7 @@ def _letters_apart(left: str, right: str) -> Column:
     """How much the counts differ at least."""
     total = F.lit(0)
     for k in range(len(LETTERS)):
-        off = (F.shiftrightunsigned(left, 8 * k) - F.shiftrightunsigned(right, 8 * k)).bitwiseAND(255)
+        off = F.abs(F.shiftright(left, 8 * k).bitwiseAND(255) - F.shiftright(right, 8 * k).bitwiseAND(255))
         total = total + F.least(off, 256 - off)
     return total
 

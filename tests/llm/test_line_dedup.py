@@ -67,6 +67,13 @@ def test_repeated_lines_equal_those_of_all_pairs(spark):
     assert kept[93] == "same" and kept[90] is None and kept[94] == "x" * 30000
 
 
+def test_lines_with_hundreds_of_a_letter(spark):
+    """Letter counts wrap around at 256, in both directions."""
+    rows = [(i, "r" * n + "e" * m + "q" * 50) for i, (n, m) in enumerate([(255, 0), (256, 1), (257, 127), (256, 128), (130, 5), (100, 5)])]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == expected(rows, 2, 40)
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "a\na", 5, 6), (None, "a", 5, 6)], "doc_id long, text string, line int, repeated int")
     assert sorted(map(tuple, repeated_lines(docs).collect()), key=str) == [(1, 2, [1]), (None, 1, [])]
