@@ -32,7 +32,7 @@ def test_registry_and_lookup_are_broadcast(spark):
 def test_date_bounds_reach_the_scan(spark):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     try:
-        df = events.events_overlapping_window(spark, tables_dir("sf0.01"))
+        df = events.events_overlapping_window(spark, tables_dir("sf0.01"), "2019-07-01", "2019-12-31")
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
