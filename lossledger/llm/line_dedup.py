@@ -36,9 +36,12 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40, id_c
     different = lines.where(length >= least_length).select("line").distinct()
     different = different.select("line", F.xxhash64("line").alias("node"), _letters("line").alias("letters"))
     indexed = different.select(F.explode(_segments("line", edits)).alias("key"), F.col("node").alias("a"), F.col("letters").alias("a_letters"))
-    lookups = different.select(F.explode(_lookups("line", edits)).alias("key"), F.col("node").alias("b"), F.col("letters").alias("b_letters"))
-    # An edit changes at most two letter counts by one.
-    met = indexed.join(lookups, "key").where((F.col("a") != F.col("b")) & (_letters_apart("a_letters", "b_letters") <= 2 * edits))
+    same = sum(2 * min(k, edits - k) + 1 for k in range(edits + 1))  # the first lookups are for lines of the same length
+    lookups = different.select(F.posexplode(_lookups("line", edits)).alias("at", "key"), F.col("node").alias("b"), F.col("letters").alias("b_letters")).select(
+        "key", (F.col("at") < same).alias("same"), "b", "b_letters")
+    # Lines of the same length look each other up; one direction is enough.  An edit changes
+    # at most two letter counts by one.
+    met = indexed.join(lookups, "key").where(((F.col("a") < F.col("b")) | ~F.col("same") & (F.col("a") != F.col("b"))) & (_letters_apart("a_letters", "b_letters") <= 2 * edits))
     pairs = space.keep(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
 
     # Texts are read again for the lines that met, so that no lookup carries them along.
