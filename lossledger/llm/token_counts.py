@@ -18,6 +18,9 @@ from lossledger.llm.words import slices
 
 CACHE = "digest binary, n_tokens long, tokenizer string"
 
+#: Repeated and cached contents are marked by a hash of so many values, the most rows that are broadcast.
+SLOTS = 1 << 20
+
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Adds up the tokens of every text; only contents that the cache lacks are encoded, once each.
@@ -41,12 +44,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str | None = N
     seen = space.keep(texts.select("id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "seen")
     stored = _stored(docs, cache_dir, version)
 
-    # Of equal contents the smallest id's text is encoded.  The rows to pass over are few
-    # next to the texts, and stored, so that their measured size decides how to join them.
-    first = seen.groupBy("digest").agg(F.min("id").alias("first"))
-    spare = seen.join(first, "digest").where("id != first").select("id", "digest")
-    spare = space.keep(spare.union(seen.join(stored, "digest", "left_semi").select("id", "digest")).distinct(), "spare")
-    new = texts.join(spare, ["id", "digest"], "left_anti").select("digest", "text").mapInArrow(
+    # A text whose slot is not marked is new and has no copy, so it is encoded where it lies.
+    # Only texts that may repeat another or be in the cache move, one of each content per task.
+    slot = F.pmod(F.xxhash64("digest"), F.lit(SLOTS)).cast("int").alias("slot")
+    repeated = seen.groupBy("digest").count().where("count > 1").select("digest")
+    slots = F.broadcast(repeated.union(seen.select("digest").join(stored, "digest", "left_semi")).select(slot).distinct())
+    placed = texts.select("digest", "text", slot)
+    shared = placed.join(slots, "slot", "left_semi").dropDuplicates(["digest"]).join(stored, "digest", "left_anti")
+    missing = placed.join(slots, "slot", "left_anti").unionByName(shared)
+    new = missing.select("digest", "text").mapInArrow(
         partial(_encode, model=spark.sparkContext.broadcast(model.decode())), "digest binary, n_tokens long")
     new.withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache_dir)
     counts = _stored(docs, cache_dir, version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
