@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.measures import sum_measure_decimal
 from lossledger.functions.text import upper_strip
+from lossledger.session import stored
 
 LOSS = "losses_php_grand_total"
 
@@ -53,63 +54,45 @@ def top_reported_places(events: DataFrame, top: int = 20) -> DataFrame:
     return counts.orderBy(F.col("reports").desc(), "province", "municipality").limit(top)
 
 
-def grouped_exact_median(df: DataFrame, keys: list[str], value: str,
-                         accuracy: int = 10_000) -> DataFrame:
-    """Exact median of ``value`` per group without holding a group in memory.
+def median_of_counts(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact median of ``value`` per ``key``, from rows that say how often (``n``) a value occurs.
 
-    1. A quantile sketch per group brackets the middle ranks: [lo, hi].
-    2. One pass counts, per group, rows below lo and rows up to hi, and
-       checks that the middle ranks fall inside the bracket (groups where the
-       sketch bound did not hold use an unbounded bracket).
-    3. Only rows inside the bracket (about 4n/accuracy per group) are ranked
-       by a window, and the middle value(s) are read off.
-    An even count averages the two middle values.  Result: keys, n, median.
+    Values are first counted in steps of half a percent, whose number is
+    bounded whatever the data.  The running count over the steps tells which
+    one holds the middle; only the values of that step are ordered.  An even
+    count averages the two middle values.  Result: key, median.
     """
-    eps = 2.0 / accuracy
     v = F.col(value)
-    base = df.where(v.isNotNull()).select(*keys, v.alias("_v"))
-    sketch = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"))
-    sketch = sketch.select(*keys, "n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    joined = base.join(sketch, keys)
-    counts = joined.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-                                       F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"))
-    bounds = sketch.join(counts, keys).select(
-        *keys, "n", "_lo", "_hi", "_below", "_upto",
-        ((F.floor((F.col("n") + 1) / 2)) > F.col("_below")).alias("_ok_lo"),
-        ((F.floor(F.col("n") / 2) + 1) <= F.col("_upto")).alias("_ok_hi"))
-    bounds = bounds.select(
-        *keys, "n",
-        F.when(F.col("_ok_lo") & F.col("_ok_hi"), F.col("_lo")).alias("_lo"),
-        F.when(F.col("_ok_lo") & F.col("_ok_hi"), F.col("_hi")).alias("_hi"),
-        F.when(F.col("_ok_lo") & F.col("_ok_hi"), F.col("_below")).otherwise(0).alias("_below"))
-    inside = base.join(bounds, keys).where(
-        (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
-        & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))))
-    pos = F.row_number().over(Window.partitionBy(*keys).orderBy("_v")) + F.col("_below")
-    ranked = inside.withColumn("_pos", pos)
-    r1 = F.floor((F.col("n") + 1) / 2)
-    r2 = F.floor(F.col("n") / 2) + 1
-    mids = ranked.where((F.col("_pos") == r1) | (F.col("_pos") == r2)).groupBy(*keys, "n").agg(
-        F.min("_v").alias("_a"), F.max("_v").alias("_b"))
-    return mids.select(*keys, "n", (F.col("_a") + (F.col("_b") - F.col("_a")) * 0.5).alias("median"))
+    step = F.signum(v) * F.rint(F.log1p(F.abs(v)) * 200)
+    counts = counts.select(key, v.alias("_v"), "n", step.alias("_step"))
+    group = Window.partitionBy(key)
+    steps = counts.groupBy(key, "_step").agg(F.sum("n").alias("_held")).select(
+        key, "_step", F.sum("_held").over(group).alias("_all"),
+        (F.sum("_held").over(group.orderBy("_step")) - F.col("_held")).alias("_before"), "_held")
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    middle = steps.where((F.col("_before") < high) & (F.col("_before") + F.col("_held") >= low))
+    within = Window.partitionBy(key, "_step").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.join(middle, [key, "_step"]).withColumn("_upto", F.col("_before") + F.sum("n").over(within))
+    return ranked.where((F.col("_upto") - F.col("n") < high) & (F.col("_upto") >= low)).groupBy(key).agg(
+        (F.min("_v") + (F.max("_v") - F.min("_v")) * 0.5).alias("median"))
 
 
 def loss_anomaly_scores(events: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Rows whose loss is far from their commodity's median by robust z-score.
 
     score = (x - median) / (1.4826 * MAD); commodities with MAD 0 are skipped.
+    Loss rows are read twice: to count their values, from which both medians
+    come, and to score them.
     """
     rows = events.where(F.col("commodity").isNotNull() & F.col(LOSS).isNotNull()).select(
         "report_id", "loaded_at", "commodity", LOSS)
-    med = grouped_exact_median(rows, ["commodity"], LOSS).select(
-        "commodity", F.col("median").alias("_m"))
-    dev = rows.join(med, "commodity").withColumn("_d", F.abs(F.col(LOSS) - F.col("_m")))
-    mad = grouped_exact_median(dev, ["commodity"], "_d").select(
-        "commodity", F.col("median").alias("_mad"))
-    scored = dev.join(mad, "commodity").where(F.col("_mad") != 0).withColumn(
-        "score", (F.col(LOSS) - F.col("_m")) / (F.lit(1.4826) * F.col("_mad")))
+    counts = stored(rows.groupBy("commodity", LOSS).agg(F.count(F.lit(1)).alias("n")), "loss-counts")
+    medians = stored(median_of_counts(counts, "commodity", LOSS), "loss-medians")
+    off = counts.join(medians, "commodity").select("commodity", "n", F.abs(F.col(LOSS) - F.col("median")).alias("off"))
+    spread = median_of_counts(off, "commodity", "off").withColumnRenamed("median", "mad")
+    centre = stored(medians.join(spread, "commodity").where("mad != 0"), "loss-spreads")
+    scored = rows.join(centre, "commodity").withColumn(
+        "score", (F.col(LOSS) - F.col("median")) / (F.lit(1.4826) * F.col("mad")))
     return scored.where(F.abs("score") > threshold).select(
         "report_id", "loaded_at", "commodity", LOSS, "score")
 

@@ -1,9 +1,12 @@
 """Checks of the approximate, graph and sampling jobs against brute force."""
 
 import math
+import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
+from lossledger.operators import stats
 from lossledger.plans import analytics
 from tests.conftest import duck, tables_dir
 
@@ -196,3 +199,20 @@ def test_storm_groups_on_a_long_chain(spark):
            for r in graph.storm_linked_groups(spark.createDataFrame(recs, S.LOSS_EVENTS)).collect()}
     assert out[("Q", "ALONE")] == ("Q|ALONE", 1)
     assert {v for k, v in out.items() if k[0] == "P"} == {("P|M00", 41)}
+
+
+def test_anomaly_scores_with_tied_and_odd_values(spark):
+    """A third of one commodity's rows share a value; another has negative losses and an even count."""
+    losses = {"Rice": [100.0] * 40 + [float(k) for k in range(60)] + [99.5, 1e7],
+              "Corn": [-5.0, -1.0, 0.0, 0.004, 2.0, 3.0, 5.0, 900.0], "Same": [7.0] * 9 + [8.0], "One": [3.0]}
+    rows = [(k, name, x) for name, values in losses.items() for k, x in enumerate(values)] + [(1, None, 5.0), (2, "Rice", None)]
+    events = spark.createDataFrame(rows, "report_id long, commodity string, losses_php_grand_total double").withColumn(
+        "loaded_at", F.lit("2020-01-01").cast("timestamp"))
+    expected = []
+    for name, values in losses.items():
+        middle = statistics.median(values)
+        spread = statistics.median(abs(x - middle) for x in values)
+        expected += [(k, name, x) for k, x in enumerate(values) if spread and abs(x - middle) / (1.4826 * spread) > 3.5]
+    got = stats.loss_anomaly_scores(events)
+    assert sorted((r.report_id, r.commodity, r.losses_php_grand_total) for r in got.collect()) == sorted(expected)
+    assert expected and "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
