@@ -52,19 +52,20 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         texts.where("id is not null").mapInArrow(partial(_prefixes, size=size, percent=percent, rarity=rarity),
                                                  "gram long, place long, ngrams long")
         .repartition("gram").sortWithinPartitions("gram", "place", "ngrams")
-        .mapInArrow(_shared, "gram long, place long, ngrams long, first_place long, first long"), "meetings")
+        .mapInArrow(_shared, "gram long, place long, ngrams long, first_place long, first long, crowded boolean"), "meetings")
     check = partial(_linked, texts=texts, profile=profile, size=size, percent=percent, rarity=rarity, space=space)
 
     # The document with the fewest rarer n-grams is what its copies were made from, if any
     # is.  Comparing the others with it alone connects most groups.
-    likely = _possible(meetings.select(
-        F.col("ngrams").alias("a"), F.col("place").alias("a_place"),
-        F.col("first").alias("b"), F.col("first_place").alias("b_place")), percent)
+    likely = space.keep(_possible(meetings.select(
+        F.col("first").alias("a"), F.col("first_place").alias("a_place"),
+        F.col("ngrams").alias("b"), F.col("place").alias("b_place")), percent), "likely")
     links = check(likely, name="first")
     groups = space.keep(connected_components(links, "a", "b"), "groups")
 
-    # Where documents of several groups still meet, every pair across groups is checked.
-    grouped = meetings.select("gram", "ngrams", "place").join(
+    # Where documents of several groups still meet, every pair across groups is checked.  An
+    # n-gram of two sets has no pair but the one that was compared.
+    grouped = meetings.where("crowded").select("gram", "ngrams", "place").join(
         groups.withColumnRenamed("node", "ngrams"), "ngrams", "left").withColumn(
         "component", F.coalesce("component", "ngrams"))
     mixed = (grouped.groupBy("gram", "component").count()
@@ -74,8 +75,8 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     apart = members.where("component != largest").select("gram", F.col("ngrams").alias("a"), F.col("place").alias("a_place"), F.col("component").alias("a_group"))
     across = apart.join(members.select("gram", F.col("ngrams").alias("b"), F.col("place").alias("b_place"), F.col("component").alias("b_group")),
                         "gram").where("a_group != b_group")
-    known = likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = check(_possible(across, percent).join(known, ["a", "b"], "left_anti"), name="across")
+    ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    more = check(_possible(across, percent).select(ordered).distinct().join(likely.select(ordered), ["a", "b"], "left_anti"), name="across")
     component = connected_components(links.union(more), "a", "b").withColumnRenamed("node", "ngrams")
 
     rooted = space.keep(profile.join(component, "ngrams", "left").select(
@@ -88,28 +89,31 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _possible(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs a < b whose overlap can be large enough if they first meet at this n-gram."""
+    """Distinct pairs whose overlap can be large enough if they first meet at this n-gram."""
     size = lambda side: F.col(f"{side}_place").bitwiseAND(0xFFFFFFFF)
     left = lambda side: size(side) - F.shiftright(f"{side}_place", 32)
     return (pairs.where((F.col("a") != F.col("b"))
                         & ((100 + percent) * F.least(left("a"), left("b")) >= percent * (size("a") + size("b"))))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            .select("a", "b").distinct())
 
 
 def _linked(pairs: DataFrame, name: str, texts: DataFrame, profile: DataFrame, size: int, percent: int, rarity, space: Workspace) -> DataFrame:
-    """The pairs of n-gram sets that are similar enough, by their whole sets."""
-    pairs = space.keep(pairs, f"{name}-pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("ngrams")
-    source = profile.join(wanted, "ngrams").groupBy("ngrams").agg(F.min("id").alias("id")).select("id").distinct()
-    source = space.keep(source, f"{name}-source")  # stored, its size is known: if small, the texts need no shuffle
-    sets = space.keep(texts.join(source, "id").mapInArrow(
-        partial(_ordered_sets, size=size, rarity=rarity), "ngrams long, grams binary").dropDuplicates(["ngrams"]), f"{name}-sets")
-    compared = (pairs.join(sets.toDF("a", "a_grams"), "a").join(sets.toDF("b", "b_grams"), "b")
-                .repartition(F.col("a"), F.pmod("b", F.lit(16))).sortWithinPartitions("a", "b_grams"))
-    links = space.keep(compared.select("a", "a_grams", "b", "b_grams").mapInArrow(
-        partial(_walk_tries, percent=percent), "a long, b long"), f"{name}-links")
-    space.drop(f"{name}-sets")
-    return links
+    """The pairs of n-gram sets that are similar enough, by their whole sets.
+
+    The text of each b travels to its a, and a's own text to each part of its partners; the
+    sets are built where they are compared, since texts are smaller and compress.
+    """
+    pairs = space.keep(pairs.withColumn("part", F.pmod("b", F.lit(16))), f"{name}-pairs")
+    visits = pairs.select("a", "part", F.col("b").alias("ngrams")).union(
+        pairs.select("a", "part", F.col("a").alias("ngrams")).distinct())
+    source = profile.join(visits.select("ngrams").distinct(), "ngrams").groupBy("ngrams").agg(F.min("id").alias("id"))
+    source = space.keep(source, f"{name}-source")
+    visits = space.keep(visits.join(source, "ngrams"), f"{name}-visits")
+    ids = space.keep(source.select("id").distinct(), f"{name}-ids")  # stored, its size is known: if small, other texts need no shuffle
+    sets = (texts.join(ids, "id", "left_semi").join(visits, "id").select("a", "part", "ngrams", "text").repartition("a", "part")
+            .mapInArrow(partial(_ordered_sets, size=size, rarity=rarity), "a long, b long, grams binary")
+            .sortWithinPartitions("a", F.col("a") != F.col("b"), "grams"))
+    return space.keep(sets.mapInArrow(partial(_walk_tries, percent=percent), "a long, b long"), f"{name}-links")
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray, int]]:
@@ -188,7 +192,10 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, rarity
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by gram and place, those whose gram several sets have, with the gram's first set."""
+    """Of rows sorted by gram and place, those whose gram several sets have, with the gram's first set.
+
+    crowded is false where only two sets have the gram; a gram at a batch's edge counts as crowded.
+    """
     opener, waits = np.zeros((3, 0), dtype=np.int64), True  # the last gram's first row; whether it was alone so far
     for batch in batches:
         if not len(batch):
@@ -199,34 +206,44 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.diff(starts, append=rows.shape[1])
         found = np.repeat(lengths > 1, lengths)
         found[0] &= waits
+        crowded = lengths > 2
+        crowded[[0, -1]] = True
         first = rows[:, np.repeat(starts, lengths)[found]]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*rows[:, found], first[1], first[2])],
-                                         ["gram", "place", "ngrams", "first_place", "first"])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*rows[:, found], first[1], first[2], np.repeat(crowded, lengths)[found])],
+                                         ["gram", "place", "ngrams", "first_place", "first", "crowded"])
         waits = lengths[-1] == 1 and (waits or len(starts) > 1)
         opener = rows[:, starts[-1] : starts[-1] + 1]
 
 
 def _ordered_sets(batches: Iterator[pa.RecordBatch], size: int, rarity) -> Iterator[pa.RecordBatch]:
-    """Whole sets as bytes that sort like paths of a trie whose upper levels are the common n-grams."""
+    """Whole sets as bytes that sort like paths of a trie whose upper levels are the common n-grams.
+
+    Rows that repeat an id may hold another text than the one that was asked for; they are left out.
+    """
     for batch in batches:
-        found = [(whole, _in_order(grams, rarity.value)[::-1].astype(">u8").tobytes()) for _, grams, whole in _sets(batch, size) if len(grams)]
-        yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.binary())], ["ngrams", "grams"])
+        wanted, rows, paths = batch.column("ngrams").to_pylist(), [], []
+        for row, grams, whole in _sets(batch, size):
+            if whole == wanted[row]:
+                rows.append(row)
+                paths.append(_in_order(grams, rarity.value)[::-1].astype(">u8").tobytes())
+        kept = batch.select(["a", "ngrams"]).take(pa.array(rows, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(paths, pa.binary())], ["a", "b", "grams"])
 
 
 def _walk_tries(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """The similar pairs among rows sorted by a, then by b's path.
+    """The similar pairs among rows sorted by a, then by b's path; a's own set comes first.
 
     path and common hold the nodes above the last b and how many n-grams a shares with each
     node's path.  closed is the depth of a node below which no set can be similar to a.
     """
-    current, base, path, common, closed = None, np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), None
+    base, path, common, closed = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), None
     for batch in batches:
         links: list[tuple[int, int]] = []
-        for a, a_grams, b, b_grams in zip(*(column.to_pylist() if k % 2 == 0 else column for k, column in enumerate(batch.columns))):
-            if a != current:
-                current, base = a, np.frombuffer(a_grams.as_buffer(), dtype=">u8").astype(np.uint64)[::-1]
-                path, common, closed = path[:0], common[:0], None
-            other = np.frombuffer(b_grams.as_buffer(), dtype=">u8").astype(np.uint64)
+        for a, b, grams in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), batch.column("grams")):
+            other = np.frombuffer(grams.as_buffer(), dtype=">u8").astype(np.uint64)
+            if a == b:
+                base, path, common, closed = other[::-1], path[:0], common[:0], None
+                continue
             depth = min(len(path), len(other))
             differs = np.flatnonzero(path[:depth] != other[:depth])
             depth = int(differs[0]) if len(differs) else depth
