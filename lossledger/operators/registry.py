@@ -109,6 +109,18 @@ def registry_dropped_rows(sheet_rows: DataFrame, pattern: str = MUNICIPALITY_ROW
             .where(F.col("reason").isNotNull()))
 
 
+def registry_superseded_rows(sheet_rows: DataFrame, pattern: str = MUNICIPALITY_ROW_PATTERN) -> DataFrame:
+    """Loadable rows of workbooks that a later workbook of the same province replaces.
+
+    A row counts as replaced even if the later workbook does not name its municipality.
+    """
+    rows = sheet_rows.withColumn("province", file_province(F.col("file_name")))
+    last_file = rows.where("province is not null").groupBy("province").agg(F.max("file_name").alias("replaced_by"))
+    return (rows.where(_row_reason(pattern).isNull()).join(last_file, "province")
+            .where("file_name != replaced_by")
+            .select("sheet_row_id", "file_name", "province", strip_ws("municipality_brgy").alias("municipality"), "replaced_by"))
+
+
 def registry_rows(sheet_rows: DataFrame, pattern: str = MUNICIPALITY_ROW_PATTERN) -> DataFrame:
     """Registry rows to store: municipality subtotal rows of each province's last file.
 

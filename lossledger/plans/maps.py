@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossledger.operators import lookup as lk
 from lossledger.operators import maps as ops
 from lossledger.operators.filters import LossFilter
 from lossledger.plans.sqltext import code, strip, xsum
+from lossledger.session import scratch_path
 from lossledger.sources import sinks, tables
 
 _BOUNDARIES_SQL = """
@@ -72,6 +74,20 @@ def export_boundary_map(spark: SparkSession, tables_dir: str, out_dir: str) -> d
     return {"base_map": base_path, "geojson": geojson}
 
 
+def export_boundary_map_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the boundary loss map as one GeoJSON file; return its text and number of features.
+
+    The file replaces that of an earlier export to ``out_dir``; without one it goes to a new
+    folder below the checkpoint folder.
+    """
+    path = sinks.write_feature_collection(
+        spark, boundary_map_geojson(spark, tables_dir), out_dir or scratch_path(spark, "boundary-map"),
+        "municipal_losses.geojson", order=("province_name", "municipality_name"))
+    return spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("content"),
+        F.json_array_length(F.get_json_object("value", "$.features")).cast("long").alias("feature_count"))
+
+
 def map_summary_by_place(spark: SparkSession, tables_dir: str, base_map: str | None = None,
                          **params) -> DataFrame:
     """Filtered loss totals and commodity lists merged onto the base map.

@@ -73,6 +73,19 @@ WHERE reason IS NOT NULL
 """
 
 
+def registry_superseded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry rows left out because their province has a later workbook."""
+    return ops.registry_superseded_rows(tables.registry_sheet_rows(spark, tables_dir))
+
+
+REGISTRY_SUPERSEDED_ROWS_SQL = f"""
+WITH r AS (SELECT *, {_PROVINCE} AS province, {_REASON} AS reason FROM registry_sheet_rows),
+last AS (SELECT province, max(file_name) AS replaced_by FROM r WHERE province IS NOT NULL GROUP BY province)
+SELECT sheet_row_id, file_name, province, {_NAME} AS municipality, replaced_by
+FROM r JOIN last USING (province) WHERE reason IS NULL AND file_name <> replaced_by
+"""
+
+
 def load_farmer_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry rows the workbook load stores (subtotal rows of each province's last file)."""
     return ops.registry_rows(tables.registry_sheet_rows(spark, tables_dir))

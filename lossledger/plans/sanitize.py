@@ -121,6 +121,12 @@ def sanitize_loss_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.col(c) for c in ops.S.DISASTER_COLUMNS], "error_reason")
 
 
+def sanitize_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that a cleaning run rejects, as they stand in its error file."""
+    rows = spread_for_cpu(tables.loss_sheet_rows(spark, tables_dir))
+    return ops.error_output(ops.validate_rows(rows, lk.lookup_pairs(tables.place_codes(spark, tables_dir))))
+
+
 def run_sanitize(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     """Write clean and error rows as CSV folders (header always written).
 

@@ -43,16 +43,19 @@ def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> Non
 
 def write_feature_collection(spark: SparkSession, features: DataFrame, folder: str,
                              file_name: str = "features.geojson",
-                             feature_col: str = "feature") -> str:
+                             feature_col: str = "feature", order: tuple[str, ...] = ()) -> str:
     """Write one GeoJSON FeatureCollection file holding every feature text.
 
+    Features are sorted by the columns in ``order`` (NULLs last), then by their text.
+
     The collection is assembled from three line kinds (header, features,
     footer) in a single ordered task.  This is meant for boundary-sized
     results (one feature per municipality); an empty input still yields an
     empty collection.  Returns the path of the written file.
     """
     numbered = features.select(
-        F.row_number().over(Window.orderBy(F.col(feature_col))).alias("_i"), feature_col)
+        F.row_number().over(Window.orderBy(*[F.asc_nulls_last(c) for c in order], feature_col)).alias("_i"),
+        feature_col)
     body = numbered.select(F.lit(1).alias("_s"), "_i",
                            F.when(F.col("_i") == 1, F.col(feature_col))
                            .otherwise(F.concat(F.lit(","), F.col(feature_col))).alias("value"))

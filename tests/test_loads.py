@@ -107,6 +107,25 @@ def test_boundary_map_export_and_geojson_round_trip(spark, scratch_dir):
     assert back.count() == len(features)
 
 
+def test_map_file_is_returned_in_place_order(spark, scratch_dir):
+    for _ in range(2):  # the second export replaces the first
+        content, count = maps.export_boundary_map_file(spark, tables_dir("odd"), scratch_dir).first()
+    features = json.loads(content)["features"]
+    assert count == len(features) == maps.boundary_map_geojson(spark, tables_dir("odd")).count() > 0
+    names = [(f["properties"]["province_name"], f["properties"]["municipality_name"]) for f in features]
+    assert names == sorted(names, key=lambda n: [(x is None, x or "") for x in n])
+    assert [f for f in os.listdir(scratch_dir) if f.endswith("geojson") and f[0] != "."] == ["municipal_losses.geojson"]
+
+
+def test_error_rows_are_those_that_fail_validation(spark):
+    for folder in ("sf0.001", "odd"):
+        got = sanitize.sanitize_error_rows(spark, tables_dir(folder))
+        assert got.columns[-2:] == ["source_row_number", "error_reason"]
+        failed = sanitize.validate_loss_rows(spark, tables_dir(folder)).where("not is_clean")
+        assert (sorted(map(tuple, got.select("source_row_number", "error_reason").collect()))
+                == sorted(map(tuple, failed.select("source_row_number", "error_reason").collect())) != [])
+
+
 def test_empty_feature_collection(spark, scratch_dir):
     from lossledger.sources.sinks import write_feature_collection
     empty = spark.createDataFrame([], "feature string")
