@@ -2,15 +2,14 @@
 
 The pages of a host are merged into one tree: a node is a chain of elements with their
 classes, and knows the texts that pages have at this place.  Menus and notices repeat from
-page to page, so their texts have low entropy; articles differ.  Nodes whose markup says
-what they are count as it says, all others by entropy, and unimportant branches are cut
-from each page.
+page to page, so their texts have low entropy; articles differ.  Copies of a page say
+nothing about that and count once.  Nodes whose markup says what they are count as it says,
+all others by entropy, and unimportant branches are cut from each page.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -40,11 +39,14 @@ NO_END = {"hr"}
 #: An open element that ends where one of these starts.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "head": {"body"}}
 
+#: Headings and their ranks: each belongs to the text below it, up to one of the same or a higher rank.
+HEADINGS = {f"h{k}": k for k in range(1, 7)} | dict.fromkeys(("dt", "caption", "legend", "summary"), 7)
+
 #: Places with so many pages of other sites are as telling as those of the own site.
 ELSEWHERE = 5
 
 
-@dataclass
+@dataclass(eq=False)
 class Node:
     """An open element: its place in the style tree, and what its markup or a parent's says."""
 
@@ -53,6 +55,11 @@ class Node:
     side: bool = False
     comments: bool = False
     main: bool = False
+    above: Node | None = None
+
+    @property
+    def place(self) -> int:
+        return _hash(self.path)
 
 
 class PageBlocks(HTMLParser):
@@ -97,7 +104,7 @@ class PageBlocks(HTMLParser):
         header = (tag == "header" or bool(words & HEADER_WORDS)) and not main
         side = (above.side and not starts) or comments or tag in SIDE_ELEMENTS or header or bool(words & SIDE_WORDS) and not starts or "hidden" in named
         style = tag + "".join(f".{x}" for x in sorted((named.get("class") or "").split()))
-        self.open.append(Node(tag, f"{above.path}/{style}", side, comments, main))
+        self.open.append(Node(tag, f"{above.path}/{style}", side, comments, main, above))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -115,7 +122,8 @@ def main_text(pages: DataFrame, least: float = 0.5, url_col: str = "url", html_c
     form, script or reader comments.  Articles stay.  Of other branches the entropy of their
     texts among the pages of the host decides, on a scale from 0 (always the same) to 1: those
     below `least` are cut.  Hosts with few pages borrow from the same place on other hosts;
-    a place that only one page has stays.
+    a place that only one page has stays.  Equal pages count as one.  A heading that recurs,
+    such as 'Summary', stays where text below it does.
 
     Character references are decoded, white space within a block becomes one space, and
     blocks are joined by line feeds.  Null, empty and text-free pages have an empty text.  A
@@ -124,13 +132,13 @@ def main_text(pages: DataFrame, least: float = 0.5, url_col: str = "url", html_c
     """
     space = Workspace(pages.sparkSession, "page-text")
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1), F.lit("")))
-    counted = pages.select(host.alias("host"), F.col(html_col).alias("html")).mapInArrow(_style_nodes, "host string, path string, content long, pages long")
-    nodes = space.keep(counted.groupBy("host", "path", "content").agg(F.sum("pages").alias("pages")), "nodes")
-    own = _entropy(nodes, "host", "path")
-    everywhere = _entropy(nodes.groupBy("path", "content").agg(F.sum("pages").alias("pages")), "path").withColumnsRenamed({"pages": "all_pages", "entropy": "all_entropy"})
+    found = pages.select(host.alias("host"), F.col(html_col).alias("html")).mapInArrow(_style_nodes, "host string, page long, nodes array<struct<place:long,content:long>>")
+    different = space.keep(found.groupBy("host", "page").agg(F.min("nodes").alias("nodes")), "different")
+    own = _entropy(different, "host", "place")
+    everywhere = _entropy(different.groupBy("page").agg(F.min("nodes").alias("nodes")), "place").withColumnsRenamed({"pages": "all_pages", "entropy": "all_entropy"})
     own_weight, other_weight = F.when(F.col("pages") > 1, F.col("pages")).otherwise(0), F.when(F.col("all_pages") > 1, ELSEWHERE).otherwise(0)
     importance = (own_weight * F.col("entropy") + other_weight * F.col("all_entropy")) / F.nullif(own_weight + other_weight, F.lit(0))
-    cut = own.join(everywhere, "path").where(importance < least).groupBy(F.col("host").alias("cut_host")).agg(F.collect_set("path").alias("cut"))
+    cut = own.join(everywhere, "place").where(importance < least).groupBy(F.col("host").alias("cut_host")).agg(F.collect_set("place").alias("cut"))
     cut = space.keep(cut, "cut")
 
     kept = [c for c in pages.columns if c not in (html_col, "text")]
@@ -139,25 +147,33 @@ def main_text(pages: DataFrame, least: float = 0.5, url_col: str = "url", html_c
     return row.join(cut, F.col("host") == F.col("cut_host"), "left").select("page", "html", "cut").mapInArrow(_texts, schema).select("page.*", "text")
 
 
-def _entropy(nodes: DataFrame, *place: str) -> DataFrame:
+def _entropy(pages: DataFrame, *place: str) -> DataFrame:
     """Pages of each place, and the entropy of their texts as a share of the highest possible."""
+    nodes = pages.withColumn("node", F.explode("nodes")).select("*", "node.*").groupBy(*place, "content").agg(F.count("*").alias("pages"))
     total, mean = F.sum("pages"), F.sum(F.col("pages") * F.log("pages")) / F.sum("pages")
     return nodes.groupBy(*place).agg(total.alias("pages"), F.when(total > 1, 1 - mean / F.log(total)).otherwise(1.0).alias("entropy"))
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
 def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places that markup does not decide, with a hash of the text a page has there."""
+    """Per page a hash of all that may stay, and the places that markup does not decide with a hash of their text."""
     for batch in batches:
-        found: Counter = Counter()
-        for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
+        pages, nodes = [], []
+        for html in batch.column("html"):
             texts: dict[str, list[str]] = {}
+            whole = xxhash.xxh64()
             for node, text in PageBlocks(html.as_py() or "").blocks:
-                if not node.side and not node.main:
-                    texts.setdefault(node.path, []).append(text)
-            found.update((host, path, xxhash.xxh64_intdigest("\n".join(x)) - (1 << 63)) for path, x in texts.items())
-        columns = list(zip(*found)) or [(), (), ()]
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int64()),
-                                          pa.array(found.values(), pa.int64())], ["host", "path", "content", "pages"])
+                if not node.side:
+                    whole.update(f"{node.path}\n{text}\n")
+                    if not node.main:
+                        texts.setdefault(node.path, []).append(text)
+            pages.append(whole.intdigest() - (1 << 63))
+            nodes.append([{"place": _hash(path), "content": _hash("\n".join(x))} for path, x in texts.items()])
+        kind = pa.list_(pa.struct([("place", pa.int64()), ("content", pa.int64())]))
+        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(pages, pa.int64()), pa.array(nodes, kind)], ["host", "page", "nodes"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,6 +181,40 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for html, cut in zip(batch.column("html"), batch.column("cut")):
             unimportant = set(cut.as_py() or ())
-            texts.append("\n".join(text for node, text in PageBlocks(html.as_py() or "").blocks
-                                   if not node.side and (node.main or node.path not in unimportant)))
+            blocks = [(node, text) for node, text in PageBlocks(html.as_py() or "").blocks if not node.side]
+            stays = [node.main or node.place not in unimportant for node, _ in blocks]
+            nodes = [node for node, _ in blocks]
+            texts.append("\n".join(text for k, (_, text) in enumerate(blocks) if stays[k] or _heads(nodes, k, stays)))
         yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(texts, pa.string())], ["page", "text"])
+
+
+def _heads(nodes: list[Node], at: int, stays: list[bool]) -> bool:
+    """Whether this block is the heading of a text that stays.
+
+    The text lies in the smallest branch that holds the heading and what follows it.  A title
+    of the first rank that recurs and has a branch of its own is the site's name.
+    """
+    heading, branch = nodes[at], None
+    rank = HEADINGS.get(heading.element)
+    for k in range(at + 1, len(nodes) if rank else 0):
+        if HEADINGS.get(nodes[k].element, 8) <= rank:
+            return False
+        above = _branches(nodes[k])
+        if branch is None:
+            branch = next(x for x in _branches(heading)[1:] if x in above)
+            if rank == 1 and branch is not heading.above:
+                return False
+        if branch not in above:
+            return False
+        if stays[k]:
+            return True
+    return False
+
+
+def _branches(node: Node | None) -> list[Node]:
+    """The node and all above it."""
+    found = []
+    while node:
+        found.append(node)
+        node = node.above
+    return found

@@ -28,6 +28,23 @@ def test_a_host_of_copies_keeps_its_article(spark):
     assert set(texts(spark, rows).values()) == {"Same text"}
 
 
+def test_copies_without_article_markup_are_no_boilerplate(spark):
+    page = lambda text: f"<div class='top'>Welcome to our site</div><div class='x1'><p>{text}</p></div>"
+    copies = [(i, "http://copies.example/", page("Same text")) for i in range(67)]
+    assert set(texts(spark, copies[:30]).values()) == {"Welcome to our site\nSame text"}
+    mirrors = [(i, f"http://mirror{i}.example/", page("Same text")) for i in range(30)]
+    assert set(texts(spark, mirrors).values()) == {"Welcome to our site\nSame text"}
+    others = [(100 + i, "http://copies.example/", page(f"Story number {i}")) for i in range(33)]
+    assert texts(spark, copies + others) == {i: "Same text" for i in range(67)} | {100 + i: f"Story number {i}" for i in range(33)}
+
+
+def test_recurring_headings_stay_with_their_text(spark):
+    page = lambda i: f"""<div class='top'><h1>Our site</h1></div><div class='x1'><h2>Summary</h2><p>Story {i}</p><div><h3>Facts</h3></div><dl><dt>Price<dd>{i} pesos</dl></div>
+      <div class='x2'><h2>About us</h2><p>We write stories</p></div>"""
+    rows = [(i, "http://news.example/", page(i)) for i in range(12)]
+    assert texts(spark, rows) == {i: f"Summary\nStory {i}\nFacts\nPrice\n{i} pesos" for i in range(12)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "", ""), (3, "x", "plain & simple"), (4, "http://h/", "<p"), (5, "http://h/", "<nav>a</nav>"), (6, "http://h/", "<p>" + "w " * 50000), (6, None, "</p></div>end")]
     got = main_text(spark.createDataFrame(rows, SCHEMA)).collect()
