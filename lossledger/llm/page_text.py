@@ -4,12 +4,14 @@ The pages of a host are merged into one tree: a node is a chain of elements with
 classes, and knows the texts that pages have at this place.  Menus and notices repeat from
 page to page, so their texts have low entropy; articles differ.  Copies of a page say
 nothing about that and count once.  Nodes whose markup says what they are count as it says,
-all others by entropy, and unimportant branches are cut from each page.
+all others by entropy, and unimportant branches are cut from each page.  Forms and words in a
+class, id or role only suggest what a branch is: one that holds most of a page stays.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 
 from lossledger.llm.storage import Workspace
 
-#: Elements that never hold a page's main text, and words in a class, id or role that say so.
-SIDE_ELEMENTS = set("head nav footer aside form dialog menu button select textarea noscript template iframe object svg canvas audio video script style".split())
+#: Elements that never hold a page's main text, and words in a class, id or role that suggest it.
+SIDE_ELEMENTS = set("head nav footer aside dialog menu button select textarea noscript template iframe object svg canvas audio video script style".split())
 SIDE_WORDS = set("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent gdpr notice notices notification
     popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar footer share sharing social related recommended newsletter subscribe
     signup login search pagination pager widget""".split())
@@ -32,7 +34,7 @@ HEADER_WORDS = {"header", "masthead", "topbar"}
 MAIN_ELEMENTS = {"article", "main"}
 
 #: Elements that start a new block of text, and those without an end.
-BLOCKS = SIDE_ELEMENTS | MAIN_ELEMENTS | set("""html body address blockquote caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
+BLOCKS = SIDE_ELEMENTS | MAIN_ELEMENTS | set("""html body address blockquote caption dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6
     header hr legend li ol p pre section summary table tbody tfoot thead tr ul""".split())
 SPACES = {"br", "td", "th", "img", "wbr"}
 NO_END = {"hr"}
@@ -42,20 +44,32 @@ ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 #: Headings and their ranks: each belongs to the text below it, up to one of the same or a higher rank.
 HEADINGS = {f"h{k}": k for k in range(1, 7)} | dict.fromkeys(("dt", "caption", "legend", "summary"), 7)
 
+#: A suggestion is wrong where the branch holds more than this part of a page's varying text.
+#: Comments are often longer than what they are about.
+MOST, MOST_COMMENTS = 0.5, 0.9
+#: Before it is known what varies, branches with more than this part of the text tell pages apart.
+TELLING = 0.2
+
 #: Places with so many pages of other sites are as telling as those of the own site.
 ELSEWHERE = 5
 
 
 @dataclass(eq=False)
 class Node:
-    """An open element: its place in the style tree, and what its markup or a parent's says."""
+    """An open element: its place in the style tree, and what its markup or a parent's says.
+
+    doubts are the branches around it that may be no main text; an article leaves behind
+    those that it stands in, unless they are comments.  within has them all.
+    """
 
     element: str
     path: str
     side: bool = False
-    comments: bool = False
     main: bool = False
     above: Node | None = None
+    comments: bool = False
+    doubts: tuple[Node, ...] = ()
+    within: tuple[Node, ...] = ()
 
     @property
     def place(self) -> int:
@@ -98,13 +112,16 @@ class PageBlocks(HTMLParser):
         named = dict(attrs)
         words = set(re.findall(r"[a-z]+", " ".join(named.get(x) or "" for x in ("class", "id", "role")).lower())) if tag not in ("html", "body") else set()
         above = self.open[-1]
-        comments = above.comments or bool(words & COMMENT_WORDS)
-        main = not comments and (above.main or tag in MAIN_ELEMENTS)
+        comments = bool(words & COMMENT_WORDS)
+        main = above.main or tag in MAIN_ELEMENTS
         starts = main and not above.main
-        header = (tag == "header" or bool(words & HEADER_WORDS)) and not main
-        side = (above.side and not starts) or comments or tag in SIDE_ELEMENTS or header or bool(words & SIDE_WORDS) and not starts or "hidden" in named
+        side = (above.side and not starts) or tag in SIDE_ELEMENTS or (tag == "header" and not main) or "hidden" in named
         style = tag + "".join(f".{x}" for x in sorted((named.get("class") or "").split()))
-        self.open.append(Node(tag, f"{above.path}/{style}", side, comments, main, above))
+        doubts = tuple(x for x in above.doubts if x.comments) if starts else above.doubts
+        node = Node(tag, f"{above.path}/{style}", side, main, above, comments, doubts, above.within)
+        if comments or not starts and (tag == "form" or words & SIDE_WORDS or words & HEADER_WORDS and not main):
+            node.doubts, node.within = (*doubts, node), (*above.within, node)
+        self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -119,7 +136,8 @@ def main_text(pages: DataFrame, least: float = 0.5, url_col: str = "url", html_c
     """Adds `text`, the main text of each page, and takes its HTML away.
 
     A branch is cut when its markup names it a menu, header, footer, sidebar, notice, advert,
-    form, script or reader comments.  Articles stay.  Of other branches the entropy of their
+    form, script or reader comments.  Where only a form or a word in a class, id or role says
+    so, it stays if it holds most of the page's varying text.  Articles stay.  Of other branches the entropy of their
     texts among the pages of the host decides, on a scale from 0 (always the same) to 1: those
     below `least` are cut.  Hosts with few pages borrow from the same place on other hosts;
     a place that only one page has stays.  Equal pages count as one.  A heading that recurs,
@@ -165,11 +183,12 @@ def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html in batch.column("html"):
             texts: dict[str, list[str]] = {}
             whole = xxhash.xxh64()
-            for node, text in PageBlocks(html.as_py() or "").blocks:
-                if not node.side:
+            blocks = [(node, text) for node, text in PageBlocks(html.as_py() or "").blocks if not node.side]
+            for (node, text), stays in zip(blocks, _undoubted(blocks, [True] * len(blocks), TELLING, TELLING)):
+                if stays:  # adverts and the like differ between copies
                     whole.update(f"{node.path}\n{text}\n")
-                    if not node.main:
-                        texts.setdefault(node.path, []).append(text)
+                if not node.main:
+                    texts.setdefault(node.path, []).append(text)
             pages.append(whole.intdigest() - (1 << 63))
             nodes.append([{"place": _hash(path), "content": _hash("\n".join(x))} for path, x in texts.items()])
         kind = pa.list_(pa.struct([("place", pa.int64()), ("content", pa.int64())]))
@@ -182,12 +201,32 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html, cut in zip(batch.column("html"), batch.column("cut")):
             unimportant = set(cut.as_py() or ())
             blocks = [(node, text) for node, text in PageBlocks(html.as_py() or "").blocks if not node.side]
-            stays = [node.main or node.place not in unimportant for node, _ in blocks]
+            varies = [node.main or node.place not in unimportant for node, _ in blocks]
+            allowed = _undoubted(blocks, varies)
+            stays = [x and y for x, y in zip(varies, allowed)]
             nodes = [node for node, _ in blocks]
-            texts.append("\n".join(text for k, (_, text) in enumerate(blocks) if stays[k] or _heads(nodes, k, stays)))
+            texts.append("\n".join(text for k, (_, text) in enumerate(blocks) if stays[k] or allowed[k] and _heads(nodes, k, stays)))
         yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(texts, pa.string())], ["page", "text"])
 
 
+def _undoubted(blocks: list[tuple[Node, str]], varies: list[bool], most: float = MOST, most_comments: float = MOST_COMMENTS) -> list[bool]:
+    """Whether each block is free of doubts, but for those about branches that hold most of the text that varies.
+
+    No branch beside an article is taken for the main text, nor comments on it.
+    """
+    total, article, held, named = 0, 0, Counter(), Counter()
+    for (node, text), counts in zip(blocks, varies):
+        size = len(text) if counts else 0
+        total += size
+        held.update(dict.fromkeys(node.within, size))
+        if node.main and not node.doubts:
+            article += size
+            named.update(dict.fromkeys(node.within, size))
+    wrong = {x for x in held if held[x] > (most_comments if x.comments else most) * total
+             and (named[x] == article or x.main and not x.comments)}
+    return [wrong.issuperset(node.doubts) for node, _ in blocks]
+
+
 def _heads(nodes: list[Node], at: int, stays: list[bool]) -> bool:
     """Whether this block is the heading of a text that stays.
 

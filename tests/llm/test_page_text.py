@@ -45,6 +45,21 @@ def test_recurring_headings_stay_with_their_text(spark):
     assert texts(spark, rows) == {i: f"Summary\nStory {i}\nFacts\nPrice\n{i} pesos" for i in range(12)}
 
 
+def test_a_word_or_form_around_the_page_does_not_empty_it(spark):
+    inner = lambda i: f"<div class='menu'>Home News</div><div class='x1'><p>Story number {i} is about rice</p></div><div class='share'>Tell {i}</div>"
+    for start, end in [("<div class='content no-sidebar'>", "</div>"), ("<form id='aspnet'>", "</form>"), ("<form><div class='has-comments'>", "</div></form>"),
+                       ("<div class='has-comments'><article>", "</article></div>"), ("<article><form>", "</form></article>")]:
+        rows = [(i, "http://news.example/", f"<div>Welcome to our site, where all is well</div>{start}{inner(i)}{end}") for i in range(10, 22)]
+        assert texts(spark, rows) == {i: f"Story number {i} is about rice" for i in range(10, 22)}, start
+
+
+def test_long_comments_and_sidebars_beside_an_article_go(spark):
+    page = lambda i: f"<article>Story {i}</article><div class='sidebar'>{f'Other {i} ' * 50}</div><div class='comments'><p>{f'I agree {i} ' * 50}</p></div>"
+    assert texts(spark, [(i, "http://news.example/", page(i)) for i in range(12)]) == {i: f"Story {i}" for i in range(12)}
+    page = lambda i: f"<div>Story {i} is a story about rice and rain</div><div class='comments'><p>{f'I agree {i} ' * 12}</p></div>"
+    assert texts(spark, [(i, "http://news.example/", page(i)) for i in range(12)]) == {i: f"Story {i} is a story about rice and rain" for i in range(12)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "", ""), (3, "x", "plain & simple"), (4, "http://h/", "<p"), (5, "http://h/", "<nav>a</nav>"), (6, "http://h/", "<p>" + "w " * 50000), (6, None, "</p></div>end")]
     got = main_text(spark.createDataFrame(rows, SCHEMA)).collect()
