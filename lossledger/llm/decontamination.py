@@ -42,11 +42,11 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     Returns one row per row of `docs`: `id_col`, n_words, n_hit, n_items (items found) and
     items (their ids as sorted strings).  Null and empty texts have no words; items without
-    words or without an id are never found.  Repeated documents each get their own row,
+    words are never found.  Those without an id count for n_hit alone.  Repeated documents each get their own row,
     repeated items count once.  Other columns are ignored, whatever their names.
     """
     space = Workspace(docs.sparkSession, "decontamination")
-    items = space.keep(benchmark.where(F.col(item_col).isNotNull()).select(
+    items = space.keep(benchmark.select(
         F.col(item_col).cast("string").alias("id"), F.col(item_text_col).alias("text")).mapInArrow(
         partial(_anchors, lengths=None, known=None), f"row long, id string, n_words long, anchors {ANCHORS}"), "items")
     wanted = items.select("id", "n_words", F.explode("anchors").alias("anchor")).select(

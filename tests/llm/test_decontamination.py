@@ -49,6 +49,13 @@ def test_hits_equal_those_of_every_window(spark, seed):
     assert sorted((tuple(r) for r in got.collect()), key=str) == expected(docs, items)
 
 
+def test_items_without_an_id_count_as_hits(spark):
+    passage = " ".join(f"w{k}" for k in range(20))
+    docs = spark.createDataFrame([(1, f"a {passage} b"), (2, "a short one"), (3, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage), (None, "short one"), (7, "short one")], "item_id int, text string")
+    assert sorted(map(tuple, benchmark_overlap(docs, items).collect())) == [(1, 22, 20, 0, []), (2, 3, 2, 1, ["7"]), (3, 1, 0, 0, [])]
+
+
 def test_empty_tables_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "a b", 3, 4)], "doc_id long, text string, row int, item int")
     items = spark.createDataFrame([], "item_id int, text string")
