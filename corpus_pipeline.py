@@ -1,7 +1,8 @@
 """Turns raw documents into the shards of a training corpus.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents that it keeps.  Between
-stages the documents are written as Parquet, so a stage starts from stored rows.
+stages the documents are written as Parquet, so a stage starts from stored rows.  Ids may be
+missing or repeat, so decisions are about rows: each has a key of its own within a stage.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from lossledger.llm.sharding import with_shards
 from lossledger.llm.storage import Workspace
 
 
+#: The column with a row's key.
+ROW = "_row"
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = table(spark, tables_dir, "labels").where(~held_out())
@@ -26,22 +31,27 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = ngram_jaccard_groups(docs)
-    return _without(docs, groups.where("component_id != doc_id"))
+    """The document with the smallest id of each group of near copies; rows without an id come last."""
+    rows = _with_keys(docs)
+    groups = Workspace(spark, "pipeline").keep(ngram_jaccard_groups(rows, id_col=ROW).join(rows.select(ROW, "doc_id"), ROW), "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW))
+    return _without(rows, groups.join(first, ROW, "left_anti"))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passages of the benchmark to speak of."""
-    found = benchmark_overlap(docs, table(spark, tables_dir, "benchmark"))
-    return _without(docs, found.where(contaminated()))
+    rows = _with_keys(docs)
+    found = benchmark_overlap(rows, table(spark, tables_dir, "benchmark"), id_col=ROW)
+    return _without(rows, found.where(contaminated()))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; a document taken twice is two rows."""
-    times = mix_sources(docs).where("times != 1").select("doc_id", "times")
+    rows = _with_keys(docs)
+    keyed = rows.select(F.struct(F.coalesce("doc_id", ROW).alias("draw"), ROW).alias("key"), "text", "source")
+    times = mix_sources(keyed, id_col="key", draw_by="draw").where("times != 1").select(f"key.{ROW}", "times")
     times = Workspace(spark, "pipeline").keep(times, "times")
-    rows = docs.join(times.dropDuplicates(["doc_id"]), "doc_id", "left").withColumn("times", F.coalesce("times", F.lit(1)).cast("int"))
+    rows = rows.join(times, ROW, "left").withColumn("times", F.coalesce("times", F.lit(1)).cast("int"))
     return rows.where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns)
 
 
@@ -50,10 +60,15 @@ def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return with_shards(docs)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Ids are stored first: their size then decides whether the texts have to move."""
-    dropped = Workspace(docs.sparkSession, "pipeline").keep(dropped.select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti")
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """The rows with their keys, stored: numbers given while reading could differ from one reading to the next."""
+    return Workspace(docs.sparkSession, "pipeline").keep(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Keys are stored first: their size then decides whether the texts have to move."""
+    dropped = Workspace(rows.sparkSession, "pipeline").keep(dropped.select(ROW), "dropped")
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)
 
 
 STAGES = [

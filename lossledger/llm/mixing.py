@@ -16,7 +16,7 @@ from lossledger.llm.words import SPACED, find_words, slices
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3, seed: int = 17,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", draw_by: str | None = None) -> DataFrame:
     """How often each document enters a mix of as many words as the corpus has.
 
     Sources in code point order, null last, get `weights` in turn.  A source's target is its
@@ -24,7 +24,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: i
     among the others by weight.  All documents enter as often as their source's target
     covers it whole.  The budget that remains is filled from the number of documents of each
     exact length: an even part of every length first, then a knapsack over the lengths for
-    the last words.  Which documents of a length enter depends on `seed` and their id alone.
+    the last words.  Which documents of a length enter depends on `seed` and their id alone,
+    or on the field `draw_by` of an id that is a struct.
 
     Returns one row per row of `docs`: `id_col`, size (words between white space; null has
     none), source_size, target, times (0 up to `most`) and taken = size * times.  A source
@@ -40,7 +41,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: i
     chosen = (lengths.join(targets, lengths["source"].eqNullSafe(targets["source"])).select(lengths["source"], "size", "docs", "source_size", "target")
               .groupBy("source").applyInPandas(lambda lengths: _fit(lengths, most), "source string, size long, source_size long, target double, whole long, extra long"))
     chosen = space.keep(chosen, "chosen").select(F.col("source").alias("of"), F.col("size").alias("length"), "source_size", "target", "whole", "extra")
-    ranked = number_rows(sized.withColumn("draw", F.xxhash64("id", F.lit(seed))), ["source", "size"], "draw", "rank", int(sources["docs"].sum()))
+    ranked = number_rows(sized.withColumn("draw", F.xxhash64(f"id.{draw_by}" if draw_by else "id", F.lit(seed))), ["source", "size"], "draw", "rank", int(sources["docs"].sum()))
     times = F.col("whole") + (F.col("rank") < F.col("extra")).cast("long")
     return (ranked.join(chosen, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")))
             .select(F.col("id").alias(id_col), "size", "source_size", "target", times.alias("times"), (F.col("size") * times).alias("taken")))

@@ -21,3 +21,21 @@ def test_filters_drop_what_they_are_for(spark):
     rows = [(1, text(1)), (2, text(1)), (3, text(1) + " more"), (4, text(4)), (5, None), (6, "")]
     docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 4, 5, 6]
+
+
+def test_rows_with_repeated_or_missing_ids_are_decided_one_by_one(spark, scratch_dir):
+    """Made-up documents: ids that repeat, with equal and with other texts, or are missing."""
+    text = lambda seed, n=60: " ".join(f"w{seed}x{k}" for k in range(n))
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    frame = lambda rows: spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], schema)
+    left = lambda docs: sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
+    docs = frame([(1, text(1)), (1, text(1)), (2, text(1)), (2, text(2)), (None, text(2)), (None, text(3)), (None, text(3))])
+    assert left(corpus_pipeline.one_of_each_group(spark, docs, "")) == sorted([(1, text(1)), (2, text(2)), (None, text(3))], key=str)
+
+    spark.createDataFrame([(1, text(1))], "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = frame([(1, text(1)), (1, text(2)), (None, text(1)), (None, text(3))])
+    assert left(corpus_pipeline.uncontaminated(spark, docs, scratch_dir)) == sorted([(1, text(2)), (None, text(3))], key=str)
+
+    rows = [(None, text(k, 10), "en", "ab"[k % 2], 0) for k in range(40)]
+    held = corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, schema), "").groupBy("source").count().collect()
+    assert {r.source: r["count"] for r in held} == {"a": 13, "b": 26}
