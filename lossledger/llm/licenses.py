@@ -16,11 +16,27 @@ from lossledger.llm.words import ALNUM, find_words, slices
 
 @dataclass(frozen=True)
 class Template:
-    """A notice and the phrase of it that must stand in a text word for word."""
+    """A notice and the phrase of it that must stand in a text word for word.
+
+    needed is another part of the notice, such as its version, that must stand at its place.
+    """
 
     label: str
     phrase: str
     notice: str = ""
+    needed: str = ""
+
+
+def _gnu(label: str, name: str, version: str) -> tuple[Template, ...]:
+    """The ways in which notices name a GNU licence and its version."""
+    published = f"under the terms of the {name} as published by the free software foundation"
+    return (
+        Template(label, f"{name} version {version}", f"licensed under the {name} version {version}"),
+        Template(label, f"{name} v{version}"),
+        Template(label, name, f"{published} either version {version} of the license or at your option any later version", f"either version {version} of the license"),
+        Template(label, name, f"{published} version {version} of the license", f"version {version} of the license"),
+        Template(label, name, f"under the terms of version {version} of the {name}", f"version {version} of the"),
+    )
 
 
 #: Phrases that name a licence by themselves.
@@ -32,13 +48,23 @@ PHRASES = (
 
 #: Notices that may be worded a little differently around their phrase.
 NOTICES = (
-    Template("gpl-2", "gnu general public license version 2", "licensed under the gnu general public license version 2"),
-    Template("gpl-3", "gnu general public license version 3", "licensed under the gnu general public license version 3"),
+    *_gnu("gpl-2", "gnu general public license", "2"),
+    *_gnu("gpl-3", "gnu general public license", "3"),
+    *_gnu("lgpl-2", "gnu library general public license", "2"),
+    *_gnu("lgpl-2.1", "gnu lesser general public license", "2 1"),
+    *_gnu("lgpl-3", "gnu lesser general public license", "3"),
+    *_gnu("agpl-3", "gnu affero general public license", "3"),
     Template("mpl-2", "mozilla public license v 2 0", "subject to the terms of the mozilla public license v 2 0"),
     Template("cc-by-sa", "cc by sa", "licensed under cc by sa"),
     Template("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Template("bsd", "redistribution and use in source and binary forms",
              "redistribution and use in source and binary forms with or without modification are permitted"),
+    Template("isc", "distribute this software for any purpose with or without fee is hereby granted",
+             "distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+             "provided that the above copyright notice"),
+    Template("isc", "under the isc license"),
+    Template("unlicense", "free and unencumbered software released into the public domain", "this is free and unencumbered software released into the public domain"),
+    Template("unlicense", "under the unlicense"),
 )
 
 FOUND = "array<struct<label:string,word:long,exact:boolean,score:double>>"
@@ -69,8 +95,9 @@ def license_notices(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, no
     for template, (phrase, notice) in zip(templates, hashed):
         weight = rarity[np.searchsorted(words, phrase)]
         entry = int(np.argmax(weight))
-        offset = next(k for k in range(len(notice)) if (notice[k : k + len(phrase)] == phrase).all())
-        index.append((template.label, phrase, entry, notice, offset, rarity[np.searchsorted(words, notice)]))
+        needed = _hashes(template.needed)
+        part = _place(notice, needed)
+        index.append((template.label, phrase, entry, notice, _place(notice, phrase), slice(part, part + len(needed)), rarity[np.searchsorted(words, notice)]))
     kind = docs.schema[id_col].dataType.simpleString()
     return texts.mapInArrow(partial(_matches, index=index, exact=len(phrases), least=least), f"id {kind}, n_words long, found {FOUND}") \
         .withColumnRenamed("id", id_col)
@@ -80,6 +107,10 @@ def _hashes(text: str) -> np.ndarray:
     return find_words(pa.array([text]), ALNUM).hashes()
 
 
+def _place(notice: np.ndarray, part: np.ndarray) -> int:
+    return next(k for k in range(len(notice)) if np.array_equal(notice[k : k + len(part)], part))
+
+
 def _documents_with(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
     """In how many texts of this task each word occurs; -1 counts all texts."""
     docs, total = np.zeros(len(words), dtype=np.int64), 0
@@ -102,7 +133,7 @@ def _matches(batches: Iterator[pa.RecordBatch], index: list, exact: int, least:
             words = find_words(texts.slice(low, high - low), ALNUM)
             hashes, first = words.hashes(), words.first
             matches: list[list[dict]] = [[] for _ in range(high - low)]
-            for k, (label, phrase, entry, notice, offset, weight) in enumerate(index):
+            for k, (label, phrase, entry, notice, offset, needed, weight) in enumerate(index):
                 at = np.flatnonzero(hashes == phrase[entry])
                 text = np.searchsorted(first, at, side="right") - 1
                 start = at - entry
@@ -114,7 +145,7 @@ def _matches(batches: Iterator[pa.RecordBatch], index: list, exact: int, least:
                     there = (place >= first[t]) & (place < first[t + 1])
                     same = there & (hashes[np.where(there, place, 0)] == notice)
                     score = min(1.0, float(weight[same].sum() / weight.sum()))
-                    if k < exact or score >= least:
+                    if k < exact or score >= least and same[needed].all():
                         matches[t].append({"label": label, "word": s - int(first[t]), "exact": k < exact, "score": score})
             counts.append(words.counts)
             found += [sorted(x, key=lambda m: (m["word"], m["label"])) for x in matches]

@@ -31,3 +31,19 @@ def test_notices_need_their_phrase_and_most_of_the_rest(spark):
     found = license_notices(spark.createDataFrame(rows + [(9 + i, "plain text") for i in range(9)], "doc_id long, text string"))
     assert {r.doc_id: [m.label for m in r.found] for r in found.collect() if r.found} == {1: ["gpl-3"], 4: ["mit"]}
     assert license_notices(spark.createDataFrame([], "doc_id long, text string, found int")).collect() == []
+
+
+def test_published_notices(spark):
+    gnu = lambda name, version: f"""# This program is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU {name} General Public License as published by
+        # the Free Software Foundation, {version} of the License, or (at your option) any later version."""
+    grant = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    notices = [
+        (gnu("", "either version 3"), ["gpl-3"]), (gnu("", "either version 2"), ["gpl-2"]), (gnu("", "version 2"), ["gpl-2"]), (gnu("", "either version 9"), []),
+        (gnu("Lesser", "either version 2.1"), ["lgpl-2.1"]), (gnu("Lesser", "either version 3"), ["lgpl-3"]), (gnu("Library", "either version 2"), ["lgpl-2"]),
+        (gnu("Affero", "either version 3"), ["agpl-3"]), ("under the terms of version 2 of the GNU General Public License", ["gpl-2"]), ("GNU General Public License v3.0", ["gpl-3"]),
+        (f"{grant}, provided that the above copyright notice and this permission notice appear in all copies.", ["isc"]), (f"{grant}.", []),
+        ("This is free and unencumbered software released into the public domain.", ["unlicense"])]
+    rows = [(i, text) for i, (text, _) in enumerate(notices)] + [(100 + i, "plain text") for i in range(30)]
+    found = {r.doc_id: [m.label for m in r.found] for r in license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(len(notices))] == [labels for _, labels in notices]
