@@ -17,13 +17,18 @@ from lossledger.llm.components import connected_components
 from lossledger.llm.storage import Workspace
 
 
+#: Lines below the full length may differ by one edit for so many characters.
+AN_EDIT = 10
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Finds the lines of each document that an earlier line repeats.
 
     Lines end at line feeds; white space around them is ignored, and blank lines never
     count.  Lines of at least `least_length` characters are alike when at most `edits`
-    characters differ (inserted, deleted or replaced), directly or through other lines;
-    shorter lines must be equal.  The first of them, by document id and then position, stays.
+    characters differ (inserted, deleted or replaced), directly or through other lines.  In
+    shorter lines it is one for every AN_EDIT characters of the shorter of both, up to `edits`:
+    an edit in a few characters makes another line.  The first of them, by document id and then position, stays.
 
     Returns one row per row of `docs`: `id_col`, n_lines (not blank) and repeated, the sorted
     positions (from 0) of its lines that can go.  Null and empty texts have none.  Rows that
@@ -33,23 +38,32 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40, id_c
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("at", "line")).select(
         "id", "at", F.btrim("line", F.lit(" \t\r\v\f")).alias("line")).where("line != '' and id is not null")
     length = F.char_length("line")
-    different = lines.where(length >= least_length).select("line").distinct()
+    comparable = lines.where(_allowed(length, edits, least_length) > 0)
+    different = comparable.select("line").distinct()
     different = different.select("line", F.xxhash64("line").alias("node"), _letters("line").alias("letters"))
-    indexed = different.select(F.explode(_segments("line", edits)).alias("key"), F.col("node").alias("a"), F.col("letters").alias("a_letters"))
-    same = sum(2 * min(k, edits - k) + 1 for k in range(edits + 1))  # the first lookups are for lines of the same length
-    lookups = different.select(F.posexplode(_lookups("line", edits)).alias("at", "key"), F.col("node").alias("b"), F.col("letters").alias("b_letters")).select(
-        "key", (F.col("at") < same).alias("same"), "b", "b_letters")
+    # Lines that may differ by fewer edits have fewer and longer segments, which fewer lines share.
+    indexed, lookups = [], []
+    for few in range(1, edits + 1):
+        same = sum(2 * min(k, few - k) + 1 for k in range(few + 1))  # the first lookups are for lines of the same length
+        indexed.append(different.where(_allowed(length, edits, least_length) == few).select(
+            F.lit(few).alias("few"), F.explode(_segments("line", few)).alias("key"), F.col("node").alias("a"), F.col("letters").alias("a_letters")))
+        lookups.append(different.where((_allowed(length, edits, least_length) >= few) & (_allowed(length - few, edits, least_length) <= few)).select(
+            F.posexplode(_lookups("line", few)).alias("at", "key"), F.col("node").alias("b"), F.col("letters").alias("b_letters")).select(
+            F.lit(few).alias("few"), "key", (F.col("at") < same).alias("same"), "b", "b_letters"))
+    indexed, lookups = reduce(DataFrame.union, indexed), reduce(DataFrame.union, lookups)
     # Lines of the same length look each other up; one direction is enough.  An edit changes
     # at most two letter counts by one.
-    met = indexed.join(lookups, "key").where(((F.col("a") < F.col("b")) | ~F.col("same") & (F.col("a") != F.col("b"))) & (_letters_apart("a_letters", "b_letters") <= 2 * edits))
+    met = indexed.join(lookups, ["few", "key"]).where(((F.col("a") < F.col("b")) | ~F.col("same") & (F.col("a") != F.col("b"))) & (_letters_apart("a_letters", "b_letters") <= 2 * edits))
     pairs = space.keep(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
 
     # Texts are read again for the lines that met, so that no lookup carries them along.
     wanted = space.keep(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "wanted")
-    texts = space.keep(lines.where(length >= least_length).select(F.xxhash64("line").alias("node"), "line")
+    texts = space.keep(comparable.select(F.xxhash64("line").alias("node"), "line")
                        .join(wanted, "node").dropDuplicates(["node"]), "texts")
     compared = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
-    alike = space.keep(compared.where(within_edits("a_line", "b_line", edits)).select("a", "b"), "alike")
+    few = _allowed(F.least(F.char_length("a_line"), F.char_length("b_line")), edits, least_length)
+    near = reduce(lambda x, y: x | y, [(few == k) & within_edits("a_line", "b_line", k) for k in range(1, edits + 1)])
+    alike = space.keep(compared.where(near).select("a", "b"), "alike")
     groups = connected_components(alike, "a", "b")
 
     places = lines.select("id", "at", F.xxhash64("line").alias("node")).join(groups, "node", "left").select(
@@ -73,6 +87,11 @@ def without_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id",
     return joined.withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)).select(docs.columns)
 
 
+def _allowed(length: Column, edits: int, least_length: int) -> Column:
+    """By how many edits lines of this length may differ."""
+    return F.when(length >= least_length, edits).otherwise(F.least(F.lit(edits), F.greatest(F.lit(0), F.floor(length / AN_EDIT).cast("int"))))
+
+
 def _segments(line: str, edits: int) -> Column:
     """Keys of the segments of a line."""
     return F.array(*[_key(line, edits, 0, k, 0) for k in range(edits + 1)])

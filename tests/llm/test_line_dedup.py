@@ -67,6 +67,32 @@ def test_repeated_lines_equal_those_of_all_pairs(spark):
     assert kept[93] == "same" and kept[90] is None and kept[94] == "x" * 30000
 
 
+def test_short_lines_may_differ_by_fewer_edits(spark):
+    """Made-up footers and short answers."""
+    lines = ["Last updated on 3 March 2021", "Last updated on 4 March 2021", "Last updated on 14 March 2021", "Page 10 of 30", "Page 11 of 30", "Page 22 of 30", "Yes", "Yet", "Chapter 1", "Chapter 2"]
+    found = repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert [r.doc_id for r in sorted(found) if r.repeated] == [1, 2, 4]
+
+
+def test_lines_of_all_lengths_equal_those_of_all_pairs(spark):
+    """Made-up lines around the lengths where another edit is allowed."""
+    draw = random.Random(5)
+    base = ["".join(draw.choices("abcdefgh ", k=k)).strip() for k in [8, 9, 10, 11, 18, 19, 20, 21, 22, 38, 39, 40, 41] for _ in range(3)]
+    lines = sorted({edited(draw, x, k).strip() for x in base for k in (0, 1, 1, 2, 2, 3)})
+    allowed = lambda a, b: 2 if min(len(a), len(b)) >= 20 else min(len(a), len(b)) // 10
+    group = {x: x for x in lines}
+    root = lambda x: x if group[x] == x else root(group[x])
+    for i, a in enumerate(lines):
+        for b in lines[:i]:
+            if abs(len(a) - len(b)) <= 2 and allowed(a, b) and distance(a, b) <= allowed(a, b):
+                group[root(a)] = root(b)
+    first = {}
+    for i, x in enumerate(lines):
+        first.setdefault(root(x), i)
+    found = repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.repeated} == set(range(len(lines))) - set(first.values())
+
+
 def test_lines_with_hundreds_of_a_letter(spark):
     """Letter counts wrap around at 256, in both directions."""
     rows = [(i, "r" * n + "e" * m + "q" * 50) for i, (n, m) in enumerate([(255, 0), (256, 1), (257, 127), (256, 128), (130, 5), (100, 5)])]
