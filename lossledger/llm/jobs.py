@@ -28,8 +28,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of documents that share three quarters of their five-word shingles."""
-    return ngram_jaccard_groups(table(spark, tables_dir, "documents"))
+    """Groups of documents that share three quarters of their five-word shingles, and each document's links."""
+    return ngram_jaccard_groups(table(spark, tables_dir, "documents"), count_links=True)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,9 +27,13 @@ from lossledger.llm.words import SPACED, distinct, find_words, mix, slices, text
 SLOT_BITS = 21
 BLOCK_BITS = 15
 
+#: Sets, and n-grams in them, of one block where all pairs of a group are compared.
+BLOCK_SETS = 512
+BLOCK_GRAMS = 1 << 17
+
 
 def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         size: int = 5, percent: int = 75) -> DataFrame:
+                         size: int = 5, percent: int = 75, count_links: bool = False) -> DataFrame:
     """Each document's number of distinct word n-grams and its group of near copies.
 
     Words are runs of characters other than white space, lower-cased in A-Z; a text of
@@ -40,6 +44,9 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     id in the group.  Null, empty and blank texts have no n-grams and are alone in their
     group.  A row without an id is linked with nothing and has no component_id.  Repeated
     rows share a group.  Other columns of `docs` are ignored.
+
+    With `count_links` there is also n_links, the number of other rows that the row is linked
+    with.  Groups alone need few comparisons; this compares all different texts of a group.
     """
     space = Workspace(docs.sparkSession, "ngram-join")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -80,14 +87,62 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     component = connected_components(links.union(more), "a", "b").withColumnRenamed("node", "ngrams")
 
     rooted = space.keep(profile.join(component, "ngrams", "left").select(
-        "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "ngrams")).alias("root")), "rooted")
+        "id", "ngrams", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "ngrams")).alias("root")), "rooted")
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
-    result = rooted.join(smallest, "root", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    columns = [F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")]
+    if count_links:
+        counts = _link_counts(rooted.where("root is not null"), texts, size, percent, space)
+        rooted = rooted.join(counts, "ngrams", "left")
+        columns.append(F.when(F.col("root").isNull(), 0).otherwise(F.col("links")).cast("long").alias("n_links"))
+    result = rooted.join(smallest, "root", "left").select(columns)
     space.drop("meetings", "members", "groups")
     return result
 
 
+def _link_counts(rooted: DataFrame, texts: DataFrame, size: int, percent: int, space: Workspace) -> DataFrame:
+    """For each different set, with how many other rows one of its rows is linked.
+
+    The sets of a group are dealt to blocks, and each task compares two blocks: no pair is a
+    row of its own, and a group of any size is the work of many tasks.
+    """
+    different = space.keep(rooted.groupBy("root", "ngrams").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles")), "different")
+    blocks = different.groupBy("root").agg(F.count("*").alias("sets"), F.greatest(
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_GRAMS)).cast("int").alias("blocks")).where("sets > 1")
+    visits = different.join(blocks.select("root", "blocks"), "root").withColumn("block", F.pmod(F.xxhash64("ngrams"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    visits = space.keep(visits.select("id", "root", "ngrams", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")), "visits")
+    linked = texts.join(visits, "id").groupBy("root", "low", "high").applyInArrow(
+        lambda table: _links_between(table, size, percent), "ngrams long, links long")
+    linked = space.keep(linked.groupBy("ngrams").agg(F.sum("links").alias("links")), "linked")
+    return different.join(linked, "ngrams", "left").select("ngrams", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+
+
+def _links_between(table: pa.Table, size: int, percent: int) -> pa.Table:
+    """Rows linked with each set of two blocks, or of one with itself, by the sets' overlaps."""
+    found: dict[int, tuple[np.ndarray, int, int]] = {}
+    for batch in table.to_batches():
+        wanted, copies, block = (batch.column(name).to_pylist() for name in ("ngrams", "copies", "block"))
+        for row, grams, whole in _sets(batch, size):
+            if whole == wanted[row]:  # a repeated id may have another text too
+                found[whole] = grams, copies[row], block[row]
+    lengths, copies, block = (np.array(x, dtype=np.int64) for x in ([len(x[0]) for x in found.values()], [x[1] for x in found.values()], [x[2] for x in found.values()]))
+    owner = np.repeat(np.arange(len(found)), lengths)
+    _, gram, held = np.unique(np.concatenate([x[0] for x in found.values()]), return_inverse=True, return_counts=True)
+    owner, gram = owner[held[gram] > 1], gram[held[gram] > 1]
+    order = np.argsort(gram, kind="stable")
+    owner, gram = owner[order], np.unique(gram[order], return_inverse=True)[1]
+    common, step = np.zeros((len(found), len(found)), dtype=np.float32), 4096
+    for low in range(0, int(gram[-1]) + 1 if len(gram) else 0, step):
+        first, last = np.searchsorted(gram, [low, low + step])
+        has = np.zeros((len(found), step), dtype=np.float32)
+        has[owner[first:last], gram[first:last] - low] = 1
+        common += has @ has.T
+    similar = (100 + percent) * common.astype(np.int64) >= percent * (lengths[:, None] + lengths)
+    similar &= (block[:, None] != block) if table["low"][0] != table["high"][0] else ~np.eye(len(found), dtype=bool)
+    return pa.table({"ngrams": pa.array(found.keys(), pa.int64()), "links": pa.array(similar @ copies, pa.int64())})
+
+
 def _possible(pairs: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs whose overlap can be large enough if they first meet at this n-gram."""
     size = lambda side: F.col(f"{side}_place").bitwiseAND(0xFFFFFFFF)

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from lossledger.llm import ngram_join
 from lossledger.llm.ngram_join import ngram_jaccard_groups
 
 SPACE = " \t\n\v\f\r"
@@ -67,6 +68,20 @@ def test_groups_equal_those_of_all_pairs(spark, seed):
     assert got == expected(rows)
 
 
+@pytest.mark.parametrize("block", [512, 3])
+def test_links_equal_those_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
+    rows = corpus(3) + [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f")]
+    sets = []
+    for _, text in rows:
+        words = words_of(text)
+        sets.append({tuple(words[i:i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else {tuple(words)} - {()})
+    near = lambda i, j: i != j and None not in (rows[i][0], rows[j][0]) and sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])
+    want = [(key, sum(bool(near(i, j)) for j in range(len(rows)))) for i, (key, _) in enumerate(rows)]
+    got = ngram_jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), count_links=True).collect()
+    assert sorted(((r.doc_id, r.n_links) for r in got), key=str) == sorted(want, key=str)
+
+
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     rows = [(1, "a b c d e f", 5), (1, "a b c d e f", 5), (2, "A b c d e f", 6), (None, "a b c d e f", 7), (3, None, 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id long")
