@@ -15,12 +15,15 @@ from lossledger.llm.decontamination import benchmark_overlap
 from lossledger.llm.embedding_dedup import near_duplicate_vectors
 from lossledger.llm.licenses import license_notices
 from lossledger.llm.line_dedup import repeated_lines
+from lossledger.llm.merkle_manifest import folded
 from lossledger.llm.mixing import mix_sources
 from lossledger.llm.ngram_join import ngram_jaccard_groups
 from lossledger.llm.page_text import main_text
 from lossledger.llm.quality import quality_scores
 from lossledger.llm.sharding import balanced_shards
+from lossledger.llm.storage import Workspace
 from lossledger.llm.token_counts import count_tokens
+from lossledger.llm.web_archives import read_packages, write_packages
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -96,3 +99,30 @@ def held_out():
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     return main_text(table(spark, tables_dir, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Per document the number of runs, the longest one and digests of all runs and of the collapsed text."""
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length as length, -r.start as before, -r.period as shorter)))")
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"), "longest.length",
+        (-F.col("longest.shorter")).alias("period"), F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archives all web pages, in `out_dir` or a new folder, and lists the records found there."""
+    path = out_dir or f"{Workspace(spark, 'page-archives').root}/packages"
+    write_packages(table(spark, tables_dir, "pages"), path)
+    found = read_packages(spark, path, payloads=False)
+    return found.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        F.col("refers_to").cast("long").alias("refers_to"), "error")
+
+
+def checked_proofs(found: DataFrame, claimed: str) -> DataFrame:
+    """A manifest's rows with a digest of each proof, and whether the row digest `claimed` leads to the root."""
+    beside = F.transform("siblings", lambda s: F.concat(s["before"], s["after"]))
+    found = found.withColumn("folded_root", folded(claimed, "siblings"))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(beside, ""), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
