@@ -62,9 +62,8 @@ def top_loss_events(events: DataFrame, registry: DataFrame | None,
                                                F.lit(0).cast("bigint"))})
 
 
-def province_category_impact(events: DataFrame, registry: DataFrame | None,
-                             limit: int = 1000) -> DataFrame:
-    """Losses, farmers and events per province and category with registry share."""
+def province_category_totals(events: DataFrame, registry: DataFrame | None) -> DataFrame:
+    """Losses, farmers and events of every province and category with registry share."""
     agg = events.groupBy("province", "disaster_category").agg(
         exact_sum("losses_php_grand_total").alias("total_losses_php"),
         F.sum("farmers_affected").alias("total_farmers_affected"),
@@ -75,7 +74,7 @@ def province_category_impact(events: DataFrame, registry: DataFrame | None,
                             F.lit(None).cast("double").alias("total_rice_area"))
     else:
         joined = agg.join(province_summary(registry), "province", "left")
-    out = joined.select(
+    return joined.select(
         "province", "disaster_category",
         F.coalesce("total_losses_php", F.lit(0.0)).alias("total_losses_php"),
         F.coalesce("total_farmers_affected", F.lit(0).cast("bigint")).alias("total_farmers_affected"),
@@ -87,6 +86,12 @@ def province_category_impact(events: DataFrame, registry: DataFrame | None,
         F.coalesce("number_of_events", F.lit(0).cast("bigint")).alias("number_of_events"),
         F.coalesce("total_rice_area", F.lit(0.0)).alias("total_rice_area"),
     )
+
+
+def province_category_impact(events: DataFrame, registry: DataFrame | None,
+                             limit: int = 1000) -> DataFrame:
+    """The provinces and categories with the largest losses."""
+    out = province_category_totals(events, registry)
     return out.orderBy(F.col("total_losses_php").desc(), F.col("province").asc_nulls_last(),
                        F.col("disaster_category").asc_nulls_last()).limit(limit)
 

@@ -47,6 +47,13 @@ def quarantine_rows(rejected: DataFrame) -> DataFrame:
     return rejected.select([exprs[f.name].cast(f.dataType).alias(f.name) for f in S.QUARANTINE.fields])
 
 
+def quarantine_errors(errors: DataFrame) -> DataFrame:
+    """Rows that a cleaning run rejects, with the quarantine table's columns and defaults."""
+    defaults = {**{c: F.lit("Unknown") for c in TEXT_COLUMNS}, **{c: F.lit(0.0) for c in MEASURES}, "farmers_affected": F.lit(0)}
+    return errors.select([F.coalesce(F.col(f.name), defaults.get(f.name, F.lit(None))).cast(f.dataType).alias(f.name)
+                          for f in S.QUARANTINE.fields])
+
+
 def error_summary(rows: DataFrame) -> DataFrame:
     """Row counts per whole error-reason text, most frequent first."""
     reason = F.when(F.col("error_reason").isNull() | (strip_ws("error_reason") == ""),

@@ -104,9 +104,16 @@ def _row_reason(pattern: str = MUNICIPALITY_ROW_PATTERN):
 
 
 def registry_dropped_rows(sheet_rows: DataFrame, pattern: str = MUNICIPALITY_ROW_PATTERN) -> DataFrame:
-    """Registry sheet rows the load leaves out, with the first reason that applies."""
-    return (sheet_rows.select("sheet_row_id", "file_name", _row_reason(pattern).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    """Registry sheet rows the load leaves out, with the first reason that applies.
+
+    A row that could be loaded is 'superseded' if its province has a later workbook.
+    """
+    rows = sheet_rows.select("sheet_row_id", "file_name", _row_reason(pattern).alias("reason"),
+                             file_province(F.col("file_name")).alias("province"))
+    last_file = rows.where("province is not null").groupBy("province").agg(F.max("file_name").alias("last"))
+    later = F.when(F.col("file_name") != F.col("last"), "superseded")
+    return (rows.join(last_file, "province", "left")
+            .select("sheet_row_id", "file_name", F.coalesce("reason", later).alias("reason")).where("reason is not null"))
 
 
 def registry_superseded_rows(sheet_rows: DataFrame, pattern: str = MUNICIPALITY_ROW_PATTERN) -> DataFrame:
@@ -142,6 +149,35 @@ def registry_rows(sheet_rows: DataFrame, pattern: str = MUNICIPALITY_ROW_PATTERN
     )
 
 
+def judge_workbooks(rows: DataFrame, files: DataFrame, pattern: str = MUNICIPALITY_ROW_PATTERN) -> tuple[DataFrame, DataFrame]:
+    """Which registry workbooks count, and the registry rows of those that do.
+
+    The first result adds ``province`` and ``status`` to every file: 'failed' (no workbook, a
+    heading missing or no province in its name), 'empty' (no municipality row), 'superseded' or
+    'loaded'.  Only the last good workbook of a province is loaded, so a defective one never
+    replaces it.
+    """
+    name = strip_ws("municipality_brgy")
+    blank = is_blank("municipality_brgy") | is_blank("rice_farmer_count") | is_blank("declared_rice_area")
+    found = rows.where(~blank & name.rlike(pattern) & name.rlike("[A-Z]"))
+    counts = found.groupBy("workbook_no").agg(F.count(F.lit(1)).alias("municipality_rows"))
+    province = F.upper(strip_ws(F.regexp_extract("file_name", FILE_PROVINCE_PATTERN, 1)))
+    files = files.join(counts, "workbook_no", "left").withColumn(
+        "province", F.when(F.col("file_name").rlike(FILE_PROVINCE_PATTERN), province))
+    failed = F.col("problem").isNotNull() | (F.size("missing") > 0) | F.col("province").isNull()
+    good = ~failed & (F.col("municipality_rows") > 0)
+    last = files.where(good).groupBy("province").agg(F.max(F.struct("file_name", "workbook_no"))["workbook_no"].alias("_last"))
+    files = files.join(last, "province", "left").select(
+        "workbook_no", "file_name", "province",
+        F.when(failed, "failed").when(~good | F.col("municipality_rows").isNull(), "empty")
+        .when(F.col("workbook_no") == F.col("_last"), "loaded").otherwise("superseded").alias("status"), "problem", "missing")
+    loaded = files.where("status = 'loaded'").select("workbook_no", "province")
+    return files, found.join(loaded, "workbook_no").select(
+        "workbook_no", "province", name.alias("municipality"),
+        F.coalesce(plain_decimal("rice_farmer_count").try_cast("long"), F.lit(0)).alias("registered_rice_farmers"),
+        F.coalesce(plain_decimal("declared_rice_area"), F.lit(0.0)).alias("total_declared_rice_area_ha"))
+
+
 def write_registry(rows: DataFrame, table_path: str) -> None:
     """Store the registry partitioned by province, replacing only the provinces present.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lossledger import schemas as S
 from lossledger.functions.dates import with_event_dates
-from lossledger.functions.numbers import messy_number, number_text, parse_number_text, plain_decimal
+from lossledger.functions.numbers import messy_number, number_text, parse_number_text, plain_decimal, whole_number
 from lossledger.functions.text import norm_municipality, norm_text_cell, strip_commodity_code
 from lossledger.operators.lookup import attach_place_codes
 
@@ -108,26 +108,40 @@ def validation_reasons(lookup_present: bool = True, area_tolerance: float = 0.01
 
 def validate_rows(rows: DataFrame, lookup: DataFrame | None, aliases: dict | None = None) -> DataFrame:
     """Prepared rows with ``reasons`` (array) and ``error_reason`` ('; '-joined)."""
-    prepared = prepare_rows(rows, lookup, aliases)
-    reasons = validation_reasons(lookup is not None)
-    return prepared.withColumn("reasons", reasons).withColumn(
+    return check_rows(prepare_rows(rows, lookup, aliases), lookup is not None)
+
+
+def check_rows(prepared: DataFrame, lookup_present: bool = True) -> DataFrame:
+    """Adds ``reasons`` and ``error_reason`` to prepared rows."""
+    return prepared.withColumn("reasons", validation_reasons(lookup_present)).withColumn(
         "error_reason", F.array_join("reasons", "; "))
 
 
-def clean_output(validated: DataFrame) -> DataFrame:
-    """Clean rows in the disasters table layout."""
+def workbook_rows(rows: DataFrame) -> DataFrame:
+    """Sheet rows read from workbooks, with whole years and measures as numbers.
+
+    Measures that are no number are 0; a year that is not whole is NULL.
+    """
+    return rows.select("workbook_no", F.col("row_number").alias("source_row_number"), "native_date",
+                       whole_number("year_original").try_cast("int").alias("year_original"),
+                       "date_range_str", "province", "municipality", "commodity", *TEXT_CELLS,
+                       *[messy_number(c).alias(c) for c in NUMERIC_CELLS])
+
+
+def clean_output(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean rows in the disasters table layout, after the columns in ``keep``."""
     numbers = {c: _num(c) for c in NUMERIC_CELLS}
     numbers["farmers_affected"] = _num("farmers_affected").try_cast("long")
     out = validated.where(F.size("reasons") == 0).withColumns(numbers)
-    return out.select([F.col(f.name).cast(f.dataType) for f in S.DISASTERS.fields])
+    return out.select(*keep, *[F.col(f.name).cast(f.dataType) for f in S.DISASTERS.fields])
 
 
-def error_output(validated: DataFrame) -> DataFrame:
-    """Rejected rows: the disasters columns plus sheet row number and reasons."""
+def error_output(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rejected rows: ``keep``, the disasters columns, the sheet row number and the reasons."""
     numbers = {c: _num(c) for c in NUMERIC_CELLS}
     numbers["farmers_affected"] = _num("farmers_affected").try_cast("long")
     out = validated.where(F.size("reasons") > 0).withColumns(numbers)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in S.DISASTERS.fields],
+    return out.select(*keep, *[F.col(f.name).cast(f.dataType) for f in S.DISASTERS.fields],
                       "source_row_number", "error_reason")
 
 

@@ -68,8 +68,9 @@ def registry_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REGISTRY_DROPPED_ROWS_SQL = f"""
-SELECT * FROM (SELECT sheet_row_id, file_name, {_REASON} AS reason FROM registry_sheet_rows)
-WHERE reason IS NOT NULL
+WITH r AS (SELECT sheet_row_id, file_name, {_PROVINCE} AS province, {_REASON} AS reason FROM registry_sheet_rows)
+SELECT sheet_row_id, file_name, coalesce(reason, 'superseded') AS reason FROM r
+WHERE reason IS NOT NULL OR EXISTS (SELECT 1 FROM r later WHERE later.province = r.province AND later.file_name > r.file_name)
 """
 
 

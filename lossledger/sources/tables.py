@@ -63,3 +63,18 @@ def boundary_features(spark: SparkSession, tables_dir: str, fmt: str = "parquet"
     """Municipal boundary features (properties struct and GeoJSON geometry text)."""
     return read_table(spark, tables_dir, "boundary_features", fmt).select(
         "feature_no", "properties", "geometry")
+
+
+def loss_workbook_files(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Loss workbooks as delivered, one row with the file's bytes each."""
+    return read_table(spark, tables_dir, "loss_workbook_files", fmt).select("workbook_no", "file_name", "content")
+
+
+def registry_workbook_files(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Registry workbooks as delivered, one row with the file's bytes each."""
+    return read_table(spark, tables_dir, "registry_workbook_files", fmt).select("workbook_no", "file_name", "content")
+
+
+def inbox_csv_files(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """CSV loss files waiting for import, one row with the file's text each."""
+    return read_table(spark, tables_dir, "inbox_csv_files", fmt).select("file_no", "file_name", "content")

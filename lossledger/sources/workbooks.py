@@ -1,11 +1,7 @@
-"""Spreadsheet (.xlsx) workbooks decoded on the executors.
-
-Workbooks are read with the ``binaryFile`` source and decoded inside
-``mapInPandas`` with the standard library (``zipfile`` and
-``xml.etree``): shared and inline strings, sparse cells and date-formatted
-numbers (returned as native dates).  One workbook is decoded by one task, so
-the job scales with the number of workbooks.  Decoded rows are then mapped to
-the raw-sheet table layouts by header names in plain DataFrame code.
+"""Spreadsheet (.xlsx) workbooks read on the executors.
+
+Each workbook is read by one task, row by row as its sheet is unpacked, so memory grows with
+its distinct texts but not with its rows.  A file that cannot be read is reported and leaves the others alone.
 """
 
 from __future__ import annotations
@@ -15,141 +11,241 @@ import decimal
 import io
 import re
 import zipfile
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lossledger.functions.text import strip_ws
+from lossledger.functions.text import is_blank
+from lossledger.session import stored
 
 # Sheet holding the consolidated loss reports, and its header row.
 LOSS_SHEET_NAME = "Consolidated 2010 - Present"
-LOSS_HEADER_ROW = 2
 
-# Loss workbook headers (as typed in the sheets, misspellings included) and
-# the raw-sheet column each one fills.  Headers are compared after stripping.
+# How the headings of loss workbooks start, and the raw-sheet column each one fills.
 LOSS_HEADER_COLUMNS = {
-    "YEAR (DATE OF OCCURENCE)": "year_original",
-    "ACTUAL DATE OF OCCURENCE": "date_range_str",
-    "PROVINCE AFFECTED": "province",
-    "MUNICIPALITY AFFECTED": "municipality",
+    "YEAR": "year_original",
+    "ACTUAL DATE": "date_range_str",
+    "PROVINCE": "province",
+    "MUNICIPALITY": "municipality",
     "COMMODITY": "commodity",
     "DISASTER TYPE": "disaster_type_raw",
-    "HYDROMETEOROLOGICAL EVENTS / GENERAL DISASTER EVENTS": "disaster_category",
+    "HYDROMETEOROLOGICAL": "disaster_category",
     "NAME OF DISASTER": "disaster_name",
-    "Totally Damaged (AREA AFFECTED (HA.) / MORTALITY HEADS / NO. OF UNITS AFFECTED)": "area_totally_damaged_ha",
-    "Partially Damaged (AREA AFFECTED (HA.) / MORTALITY HEADS / NO. OF UNITS AFFECTED)": "area_partially_damaged_ha",
-    "TOTAL (AREA AFFECTED (HA.) / MORTALITY HEADS / NO. OF UNITS AFFECTED)": "area_total_affected_ha",
-    "NUMBER OF FARMERS AFFECTED": "farmers_affected",
+    "Totally": "area_totally_damaged_ha",
+    "Partially": "area_partially_damaged_ha",
+    "TOTAL (": "area_total_affected_ha",
+    "NUMBER OF FARMERS": "farmers_affected",
     "GRAND TOTAL": "losses_php_grand_total",
-    "Total Value (Based on Cost of Production / Inputs)": "losses_php_production_cost",
-    "Total Value - Based on Farm Gate Price": "losses_php_farm_gate",
-    "Volume (MT) - Based on Farm Gate Price": "volume_loss_mt",
+    "Total Value (": "losses_php_production_cost",
+    "Total Value -": "losses_php_farm_gate",
+    "Volume": "volume_loss_mt",
 }
 
-# Registry workbook headers (first sheet, header on row 1).
+# Headings of registry workbooks.
 REGISTRY_HEADER_COLUMNS = {
     "Municipality/Brgy": "municipality_brgy",
     "Count of Rice Farmers": "rice_farmer_count",
     "Total Declared Rice Area": "declared_rice_area",
 }
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+@dataclass(frozen=True)
+class SheetLayout:
+    """The sheet to read (by default the first), the row with its headings and the columns they name."""
+
+    columns: dict[str, str]
+    heading_row: int = 1
+    sheet: str | None = None
+    #: Headings only start with the given texts.
+    starts: bool = False
+    #: The column in which date cells are told apart from typed dates.
+    date_column: str | None = None
+
+
+LOSS_LAYOUT = SheetLayout(LOSS_HEADER_COLUMNS, 2, LOSS_SHEET_NAME, starts=True, date_column="date_range_str")
+REGISTRY_LAYOUT = SheetLayout(REGISTRY_HEADER_COLUMNS)
+
+#: Rows handed on at a time.
+BATCH_ROWS = 5_000
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 # Built-in number formats that display dates or times.
-_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
+# What a file that is no workbook, or a damaged one, can raise while it is read.
+_FAULTS = (zipfile.BadZipFile, zlib.error, ET.ParseError, ArithmeticError, EOFError, LookupError, NotImplementedError, RuntimeError, ValueError)
 
-ROW_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("sheet_name", T.StringType()),
-    T.StructField("row_number", T.LongType()),
-    T.StructField("cells", T.ArrayType(T.StringType())),
-    T.StructField("dates", T.ArrayType(T.DateType())),
-])
 
+class SheetRead(NamedTuple):
+    """What came of reading workbooks.
 
-def _col_index(ref: str) -> int:
-    n = 0
-    for ch in re.match(r"[A-Z]+", ref).group(0):
-        n = n * 26 + ord(ch) - 64
-    return n - 1
+    `rows` holds `row_number`, the layout's columns as text and `native_date` for every row
+    with a filled cell under a heading; `files` holds `problem` (null if the file was read),
+    `missing` (headings not found) and `row_count` for every file.  Both have the columns that came with
+    the files.
+    """
 
+    rows: DataFrame
+    files: DataFrame
 
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
+def read_sheets(files: DataFrame, layout: SheetLayout, key: str, content: str = "content") -> SheetRead:
+    """Reads one sheet of each workbook in the column `content`; `key` tells files apart.
 
-def _date_styles(z: zipfile.ZipFile) -> set[int]:
-    if "xl/styles.xml" not in z.namelist():
-        return set()
-    root = ET.fromstring(z.read("xl/styles.xml"))
-    custom = {}
-    for fmt in root.findall("m:numFmts/m:numFmt", _NS):
-        code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", fmt.get("formatCode", "")).lower()
-        custom[int(fmt.get("numFmtId"))] = bool(re.search(r"[ymdh]", code))
-    out = set()
-    for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)):
-        fid = int(xf.get("numFmtId", "0"))
-        if fid in _DATE_FORMAT_IDS or custom.get(fid):
-            out.add(i)
-    return out
-
-
-def _serial_date(value: str) -> dt.date | None:
+    Workbooks are read once and the result is stored.  A file that turns out to be damaged
+    half-way gives no rows at all.
+    """
+    kept = [c for c in files.columns if c != content]
+    fields = [files.schema[c] for c in kept] + [T.StructField("row_number", T.LongType()), T.StructField("native_date", T.DateType())]
+    fields += [T.StructField(c, T.StringType()) for c in layout.columns.values()]
+    fields += [T.StructField("problem", T.StringType()), T.StructField("missing", T.ArrayType(T.StringType())), T.StructField("row_count", T.LongType())]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schema = pa.schema([batch.schema.field(c) for c in kept] + [
+                ("row_number", pa.int64()), ("native_date", pa.date32()), *[(c, pa.string()) for c in layout.columns.values()],
+                ("problem", pa.string()), ("missing", pa.list_(pa.string())), ("row_count", pa.int64())])
+            for at in range(len(batch)):
+                file = batch.slice(at, 1).to_pylist()[0]
+                data, held = file.pop(content), []
+                for row in _read_file(data, layout):
+                    held.append(file | row)
+                    if len(held) == BATCH_ROWS:
+                        yield pa.RecordBatch.from_pylist(held, schema)
+                        held = []
+                yield pa.RecordBatch.from_pylist(held, schema)
+
+    found = stored(files.select(*kept, content).mapInArrow(read, T.StructType(fields)), "sheets")
+    report = found.where("row_number is null").select(*kept, "problem", "missing", "row_count")
+    rows = found.where("row_number is not null").join(report.where("problem is not null").select(key), key, "left_anti")
+    return SheetRead(rows.select(*kept, "row_number", "native_date", *layout.columns.values()), report)
+
+
+def _read_file(content: bytes | None, layout: SheetLayout) -> Iterator[dict]:
+    """The sheet's rows, then one row about the file."""
+    count, missing = 0, None
     try:
-        serial = float(value)
-    except ValueError:
-        return None
-    base = dt.date(1899, 12, 30) if serial >= 61 else dt.date(1899, 12, 31)
+        places = {}
+        for number, cells in _sheet_rows(zipfile.ZipFile(io.BytesIO(content or b"")), layout.sheet):
+            if number == layout.heading_row:
+                headings = {at: str(text).strip() for at, (text, _) in cells.items()}
+                headings = {at: text for at, text in headings.items() if text}
+                for start, name in layout.columns.items():
+                    places[name] = next((at for at, text in headings.items() if text == start or layout.starts and text.startswith(start)), None)
+                missing = [start for start, name in layout.columns.items() if places[name] is None]
+            elif number > layout.heading_row and places and headings.keys() & cells.keys():
+                row = {name: cells[at][0] for name, at in places.items() if at in cells}
+                if (date := cells.get(places.get(layout.date_column), (None, None))[1]) is not None:
+                    row |= {"native_date": date, layout.date_column: None}
+                yield row | {"row_number": number}
+                count += 1
+        if missing is None:
+            missing = list(layout.columns)
+        yield {"missing": missing, "row_count": count}
+    except _FAULTS as fault:
+        yield {"problem": str(fault).strip("'\"") or type(fault).__name__, "missing": missing}
+
+
+def _sheet_rows(book: zipfile.ZipFile, sheet: str | None) -> Iterator[tuple[int, dict[int, tuple[str, dt.date | None]]]]:
+    """Number and filled cells (text, and the date of a date cell) of each row, by column."""
+    workbook = ET.fromstring(book.read("xl/workbook.xml"))
+    targets = {r.get("Id"): r.get("Target") for r in ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))}
+    sheets = {s.get("name"): targets[s.get(_REL_ID)] for s in workbook.iter(f"{_MAIN}sheet")}
+    if not sheets or sheet is not None and sheet not in sheets:
+        raise ValueError(f"no sheet {sheet or ''}".strip())
+    target = (next(iter(sheets.values())) if sheet is None else sheets[sheet]).lstrip("/")
+    from_1904 = any(p.get("date1904") in ("1", "true") for p in workbook.iter(f"{_MAIN}workbookPr"))
+    shared, date_styles = _shared_texts(book), _date_styles(book)
+    with book.open(target if target.startswith("xl/") else f"xl/{target}") as stream:
+        number = 0
+        for row in _elements(stream, f"{_MAIN}row", f"{_MAIN}sheetData"):
+            number, at, cells = int(row.get("r") or number + 1), -1, {}
+            for cell in row.iter(f"{_MAIN}c"):
+                at = _column(cell.get("r")) if cell.get("r") else at + 1
+                text, date = _value(cell, shared, date_styles, from_1904)
+                if text:
+                    cells[at] = text, date
+            yield number, cells
+
+
+def _elements(stream: BinaryIO, tag: str, parent_tag: str) -> Iterator[ET.Element]:
+    """The elements of one kind in a document, each forgotten before the next is read."""
+    parent = None
+    for event, element in ET.iterparse(stream, ("start", "end")):
+        if event == "start" and element.tag == parent_tag:
+            parent = element
+        elif event == "end" and element.tag == tag:
+            yield element
+            parent.clear()
+
+
+def _value(cell: ET.Element, shared: list[str], date_styles: set[int], from_1904: bool) -> tuple[str | None, dt.date | None]:
+    kind, value = cell.get("t", "n"), cell.findtext(f"{_MAIN}v")
+    if kind == "inlineStr":
+        return _text(cell.find(f"{_MAIN}is")), None
+    if value is None:
+        return None, None
+    if kind == "s":
+        return shared[int(value)], None
+    if kind == "d":
+        date = dt.date.fromisoformat(value[:10])
+        return f"{date} 00:00:00", date
+    if kind != "n":
+        return value, None
+    if int(cell.get("s", "0")) in date_styles and (date := _serial_date(float(value), from_1904)):
+        return f"{date} 00:00:00", date
+    return _plain_number(value), None
+
+
+def _text(node: ET.Element | None) -> str:
+    """A cell's text, plain or in formatted pieces, without reading aids."""
+    if node is None:
+        return ""
+    return "".join(t.text or "" for t in (*node.findall(f"{_MAIN}t"), *node.findall(f"{_MAIN}r/{_MAIN}t")))
+
+
+def _shared_texts(book: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in book.namelist():
+        return []
+    with book.open("xl/sharedStrings.xml") as stream:
+        return [_text(item) for item in _elements(stream, f"{_MAIN}si", f"{_MAIN}sst")]
+
+
+def _date_styles(book: zipfile.ZipFile) -> set[int]:
+    """Numbers of the cell styles that show a number as a date."""
+    if "xl/styles.xml" not in book.namelist():
+        return set()
+    styles = ET.fromstring(book.read("xl/styles.xml"))
+    formats = set(_DATE_FORMAT_IDS)
+    for own in styles.iter(f"{_MAIN}numFmt"):
+        # Quoted, bracketed and escaped parts of a format are literal text.
+        if re.search(r"[ymdh]", re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", own.get("formatCode", "")).lower()):
+            formats.add(int(own.get("numFmtId")))
+    return {i for i, style in enumerate(styles.iterfind(f"{_MAIN}cellXfs/{_MAIN}xf")) if int(style.get("numFmtId", "0")) in formats}
+
+
+def _serial_date(serial: float, from_1904: bool) -> dt.date | None:
+    """The day a number stands for; numbers before 1900-03-01 count a leap day that never was."""
+    first = dt.date(1904, 1, 1) if from_1904 else dt.date(1899, 12, 30) if serial >= 61 else dt.date(1899, 12, 31)
     try:
-        return base + dt.timedelta(days=int(serial))
+        return first + dt.timedelta(days=int(serial))
     except OverflowError:
         return None
 
 
-def decode_workbook(content: bytes, sheet: str | int = 0):
-    """Yield (sheet name, row number, cell texts, cell dates) for one sheet."""
-    z = zipfile.ZipFile(io.BytesIO(content))
-    book = ET.fromstring(z.read("xl/workbook.xml"))
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels}
-    sheets = [(s.get("name"), targets[s.get(_REL_NS)]) for s in book.findall("m:sheets/m:sheet", _NS)]
-    chosen = [s for s in sheets if s[0] == sheet] if isinstance(sheet, str) else sheets[sheet:sheet + 1]
-    if not chosen:
-        return
-    name, target = chosen[0]
-    target = target.lstrip("/")
-    target = target if target.startswith("xl/") else f"xl/{target}"
-    shared = []
-    if "xl/sharedStrings.xml" in z.namelist():
-        shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
-    date_styles = _date_styles(z)
-    root = ET.fromstring(z.read(target))
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        number = int(row.get("r"))
-        texts: dict[int, str] = {}
-        dates: dict[int, dt.date] = {}
-        for c in row.findall("m:c", _NS):
-            idx = _col_index(c.get("r"))
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "s" and v is not None:
-                texts[idx] = shared[int(v.text)]
-            elif kind == "inlineStr":
-                texts[idx] = _text(c)
-            elif v is not None and v.text is not None:
-                texts[idx] = _plain_number(v.text) if kind == "n" else v.text
-                if kind == "n" and int(c.get("s", "0")) in date_styles:
-                    d = _serial_date(v.text)
-                    if d is not None:
-                        dates[idx] = d
-                        texts[idx] = d.isoformat() + " 00:00:00"
-        if not texts:
-            continue
-        width = max(texts) + 1
-        yield name, number, [texts.get(i) for i in range(width)], [dates.get(i) for i in range(width)]
+def _column(reference: str) -> int:
+    """0 for a cell in column A, 26 for one in AA."""
+    at = 0
+    for letter in reference.rstrip("0123456789"):
+        at = at * 26 + ord(letter) - 64
+    return at - 1
 
 
 def _plain_number(text: str) -> str:
@@ -157,72 +253,32 @@ def _plain_number(text: str) -> str:
     return format(decimal.Decimal(text), "f") if "e" in text.lower() else text
 
 
-def read_workbook_rows(spark: SparkSession, path: str, glob: str = "*.xlsx",
-                       sheet: str | int = 0) -> DataFrame:
-    """Every non-empty row of one sheet of each workbook under ``path``."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", True).load(path).select("path", "content"))
-
-    def decode(batches):
-        for pdf in batches:
-            out = []
-            for p, content in zip(pdf["path"], pdf["content"]):
-                for name, number, cells, dates in decode_workbook(bytes(content), sheet):
-                    out.append((p, name, number, cells, dates))
-            yield pd.DataFrame(out, columns=ROW_SCHEMA.fieldNames())
-
-    return files.repartition(F.col("path")).mapInPandas(decode, ROW_SCHEMA)
-
+def workbook_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """`path`, `file_name` and `content` of every workbook below a folder."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
+    return files.select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
 
-def _by_header(rows: DataFrame, header_row: int, mapping: dict[str, str]) -> DataFrame:
-    """Data rows below ``header_row`` with cells placed by their header text."""
-    headers = rows.where(F.col("row_number") == header_row).select(
-        "path", F.col("cells").alias("_header"))
-    data = rows.where(F.col("row_number") > header_row).join(headers, "path")
-    cols = {}
-    for header, name in mapping.items():
-        pos = F.array_position(F.transform("_header", lambda h: strip_ws(h)), header.strip())
-        cols[name] = F.when(pos > 0, F.try_element_at("cells", pos.cast("int")))
-        cols[f"_date_{name}"] = F.when(pos > 0, F.try_element_at("dates", pos.cast("int")))
-    return data.select("path", "row_number", *[v.alias(k) for k, v in cols.items()])
 
-
-def _file_name(path_col):
-    return F.element_at(F.split(path_col, "/"), -1)
-
-
-def loss_sheet_rows(spark: SparkSession, path: str, glob: str = "*.xlsx",
-                    sheet: str = LOSS_SHEET_NAME) -> DataFrame:
-    """Raw loss workbook rows in the ``loss_sheet_rows`` layout.
+def loss_sheet_rows(spark: SparkSession, path: str, glob: str = "*.xlsx", sheet: str = LOSS_SHEET_NAME) -> DataFrame:
+    """Rows of the loss workbooks below `path` in the `loss_sheet_rows` layout.
 
     Header on row 2, data from row 3; all-blank rows are dropped and every
     row keeps its real sheet row number, however many blank rows preceded it.
     A date cell of the date column is returned as ``native_date``.
     """
-    placed = _by_header(read_workbook_rows(spark, path, glob, sheet), LOSS_HEADER_ROW,
-                        LOSS_HEADER_COLUMNS)
-    cells = [c for c in LOSS_HEADER_COLUMNS.values()]
-    blank = F.lit(True)
+    layout = SheetLayout(LOSS_HEADER_COLUMNS, 2, sheet, starts=True, date_column="date_range_str")
+    rows = read_sheets(workbook_files(spark, path, glob), layout, "path").rows
+    cells = list(LOSS_HEADER_COLUMNS.values())
+    blank = F.col("native_date").isNull()
     for c in cells:
-        blank = blank & (F.col(c).isNull() | (strip_ws(c) == ""))
-    native = F.col("_date_date_range_str")
-    out = placed.where(~blank).select(
-        F.xxhash64("path", "row_number").alias("sheet_row_id"),
-        _file_name(F.col("path")).alias("source_file"),
-        F.col("row_number").alias("source_row_number"),
-        "year_original",
-        F.when(native.isNull(), F.col("date_range_str")).alias("date_range_str"),
-        native.alias("native_date"),
-        *[c for c in cells if c not in ("year_original", "date_range_str")])
-    return out
-
-
-def registry_sheet_rows(spark: SparkSession, path: str,
-                        glob: str = "RSBSA * Rice Farmers*.xlsx") -> DataFrame:
-    """Rows of registry workbooks (first sheet, header on row 1) in the raw layout."""
-    placed = _by_header(read_workbook_rows(spark, path, glob, 0), 1, REGISTRY_HEADER_COLUMNS)
-    return placed.select(
-        F.xxhash64("path", "row_number").alias("sheet_row_id"),
-        _file_name(F.col("path")).alias("file_name"),
-        F.col("row_number").alias("sheet_row"),
-        "municipality_brgy", "rice_farmer_count", "declared_rice_area")
+        blank &= is_blank(c)
+    return rows.where(~blank).select(
+        F.xxhash64("path", "row_number").alias("sheet_row_id"), F.col("file_name").alias("source_file"),
+        F.col("row_number").alias("source_row_number"), "year_original", "date_range_str", "native_date", *cells[2:])
+
+
+def registry_sheet_rows(spark: SparkSession, path: str, glob: str = "RSBSA * Rice Farmers*.xlsx") -> DataFrame:
+    """Rows of the registry workbooks below `path` (first sheet, header on row 1) in the raw layout."""
+    rows = read_sheets(workbook_files(spark, path, glob), REGISTRY_LAYOUT, "path").rows
+    return rows.select(F.xxhash64("path", "row_number").alias("sheet_row_id"), "file_name", F.col("row_number").alias("sheet_row"),
+                       *REGISTRY_HEADER_COLUMNS.values())
