@@ -39,32 +39,42 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40, id_c
         "id", "at", F.btrim("line", F.lit(" \t\r\v\f")).alias("line")).where("line != '' and id is not null")
     length = F.char_length("line")
     comparable = lines.where(_allowed(length, edits, least_length) > 0)
-    different = comparable.select("line").distinct()
-    different = different.select("line", F.xxhash64("line").alias("node"), _letters("line").alias("letters"))
+    different = space.keep(comparable.groupBy("line").agg(F.count("*").alias("copies")).select(
+        "line", F.xxhash64("line").alias("node"), _letters("line").alias("letters"), "copies", length.alias("length")), "different")
     # Lines that may differ by fewer edits have fewer and longer segments, which fewer lines share.
+    characters = different.withColumn("characters", F.encode("line", "UTF-32"))  # four bytes each, found without counting
     indexed, lookups = [], []
     for few in range(1, edits + 1):
-        same = sum(2 * min(k, few - k) + 1 for k in range(few + 1))  # the first lookups are for lines of the same length
-        indexed.append(different.where(_allowed(length, edits, least_length) == few).select(
-            F.lit(few).alias("few"), F.explode(_segments("line", few)).alias("key"), F.col("node").alias("a"), F.col("letters").alias("a_letters")))
-        lookups.append(different.where((_allowed(length, edits, least_length) >= few) & (_allowed(length - few, edits, least_length) <= few)).select(
-            F.posexplode(_lookups("line", few)).alias("at", "key"), F.col("node").alias("b"), F.col("letters").alias("b_letters")).select(
-            F.lit(few).alias("few"), "key", (F.col("at") < same).alias("same"), "b", "b_letters"))
+        keys, same, own = _lookups("characters", "length", few)
+        fitting = _allowed(F.col("length"), edits, least_length) == few
+        longer = (_allowed(F.col("length"), edits, least_length) >= few) & (_allowed(F.col("length") - few, edits, least_length) <= few)
+        indexed.append(characters.where(fitting).select(
+            F.lit(few).alias("few"), F.explode(_segments("characters", "length", few)).alias("key"), F.struct("copies", "node", "letters").alias("line")))
+        lookups.append(characters.where(longer).select(fitting.alias("fitting"), F.posexplode(keys).alias("at", "key"), "node", "letters").select(
+            F.lit(few).alias("few"), "key", (F.col("at") < same).alias("same"), (F.col("fitting") & F.col("at").isin(own)).alias("own"), "node", "letters"))
     indexed, lookups = reduce(DataFrame.union, indexed), reduce(DataFrame.union, lookups)
-    # Lines of the same length look each other up; one direction is enough.  An edit changes
-    # at most two letter counts by one.
-    met = indexed.join(lookups, ["few", "key"]).where(((F.col("a") < F.col("b")) | ~F.col("same") & (F.col("a") != F.col("b"))) & (_letters_apart("a_letters", "b_letters") <= 2 * edits))
-    pairs = space.keep(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-
-    # Texts are read again for the lines that met, so that no lookup carries them along.
-    wanted = space.keep(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "wanted")
-    texts = space.keep(comparable.select(F.xxhash64("line").alias("node"), "line")
-                       .join(wanted, "node").dropDuplicates(["node"]), "texts")
-    compared = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
-    few = _allowed(F.least(F.char_length("a_line"), F.char_length("b_line")), edits, least_length)
-    near = reduce(lambda x, y: x | y, [(few == k) & within_edits("a_line", "b_line", k) for k in range(1, edits + 1)])
-    alike = space.keep(compared.where(near).select("a", "b"), "alike")
-    groups = connected_components(alike, "a", "b")
+
+    # The most frequent line of a segment is what its variants were made from, if any is.  All lines
+    # that look the segment up are compared with it first, which connects most groups.
+    first = indexed.groupBy("few", "key").agg(F.max("line").alias("first"), F.count("*").alias("held"))
+    met = lookups.join(first, ["few", "key"]).where("node != first.node").select(
+        "few", "key", "same", "own", "node", "letters", F.col("first.node").alias("first"), F.col("first.letters").alias("first_letters"), (F.col("held") > 1).alias("crowded"))
+    # An edit changes at most two letter counts by one.
+    close = lambda a, b: _letters_apart(a, b) <= 2 * edits
+    met = space.keep(met.where(F.col("crowded") | close("first_letters", "letters")), "met")
+    alike = _alike(met.where(close("first_letters", "letters")).select(F.col("first").alias("a"), F.col("node").alias("b")),
+                   different, edits, least_length, space, "first")
+    groups = space.keep(connected_components(alike, "a", "b"), "first-groups")
+
+    # Other lines of a segment are compared only across groups; in one direction if of equal length.
+    grouped = met.where("crowded").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    mixed = grouped.groupBy("few", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("few", "key")
+    grouped = space.keep(grouped.join(mixed, ["few", "key"]).select("few", "key", "same", "own", "node", "letters", "group"), "mixed")
+    owners = grouped.where("own").select("few", "key", F.col("node").alias("a"), F.col("letters").alias("a_letters"), F.col("group").alias("a_group"))
+    across = owners.join(grouped, ["few", "key"]).where(
+        (F.col("a_group") != F.col("group")) & ((F.col("a") < F.col("node")) | ~F.col("same")) & close("a_letters", "letters"))
+    more = _alike(across.select("a", F.col("node").alias("b")), different, edits, least_length, space, "across")
+    groups = connected_components(alike.union(more), "a", "b")
 
     places = lines.select("id", "at", F.xxhash64("line").alias("node")).join(groups, "node", "left").select(
         "id", "at", F.coalesce("component", "node").alias("group"))
@@ -79,6 +89,18 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40, id_c
         F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
 
 
+def _alike(pairs: DataFrame, different: DataFrame, edits: int, least_length: int, space: Workspace, name: str) -> DataFrame:
+    """The pairs of lines that are near enough, by their whole texts."""
+    pairs = space.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{name}-pairs")
+    # Stored, their size is known: texts move only where many lines met.
+    wanted = space.keep(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), f"{name}-wanted")
+    texts = space.keep(different.join(wanted, "node").select("node", "line"), f"{name}-texts")
+    compared = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
+    few = _allowed(F.least(F.char_length("a_line"), F.char_length("b_line")), edits, least_length)
+    near = reduce(lambda x, y: x | y, [(few == k) & within_edits("a_line", "b_line", k) for k in range(1, edits + 1)])
+    return space.keep(compared.where(near).select("a", "b"), f"{name}-alike")
+
+
 def without_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` without the lines that `repeated_lines` found; all columns stay."""
     gone = repeated.where(F.size("repeated") > 0).select(F.col(id_col).alias("_id"), F.col("repeated").alias("_gone")).dropDuplicates(["_id"])
@@ -92,48 +114,55 @@ def _allowed(length: Column, edits: int, least_length: int) -> Column:
     return F.when(length >= least_length, edits).otherwise(F.least(F.lit(edits), F.greatest(F.lit(0), F.floor(length / AN_EDIT).cast("int"))))
 
 
-def _segments(line: str, edits: int) -> Column:
+def _segments(characters: str, length: str, edits: int) -> Column:
     """Keys of the segments of a line."""
-    return F.array(*[_key(line, edits, 0, k, 0) for k in range(edits + 1)])
+    return F.array(*[_key(characters, length, edits, 0, k, 0) for k in range(edits + 1)])
 
 
-def _lookups(line: str, edits: int) -> Column:
-    """Keys of all segments that a line up to `edits` shorter can have in common with this one."""
-    keys = []
+def _lookups(characters: str, length: str, edits: int) -> tuple[Column, int, list[int]]:
+    """Keys of all segments that a line up to `edits` shorter can have in common with this one.
+
+    The first ones, as many as the second result tells, are for lines of the same length; the
+    third result tells which of them are the line's own segments.
+    """
+    keys, same, own = [], 0, []
     for shorter in range(edits + 1):
         for k in range(edits + 1):
             # Edits to the left of the segment move it; those to the right must undo the rest.
             low, high = max(-k, shorter - (edits - k)), min(k, shorter + edits - k)
-            keys += [_key(line, edits, shorter, k, move) for move in range(low, high + 1)]
-    return F.array(*keys)
+            if not shorter:
+                own.append(len(keys) - low)
+            keys += [_key(characters, length, edits, shorter, k, move) for move in range(low, high + 1)]
+        same = same or len(keys)
+    return F.array(*keys), same, own
 
 
-def _key(line: str, edits: int, shorter: int, k: int, move: int) -> Column:
-    """Hash of what stands in `line` at segment k of a line `shorter` characters shorter, moved by `move`."""
-    length = F.char_length(line) - shorter
-    size, longer = F.floor(length / (edits + 1)).cast("int"), length % (edits + 1)
-    # The last segments are one character longer where the length does not divide.
-    wide = size + (F.lit(k) >= edits + 1 - longer).cast("int")
-    start = size * k + F.greatest(F.lit(0), longer - (edits + 1 - k)) + 1
-    return F.xxhash64(length, F.lit(k), F.substring(F.col(line), start + move, wide))
+def _key(characters: str, length: str, edits: int, shorter: int, k: int, move: int) -> Column:
+    """Hash of what stands in a line at segment k of a line `shorter` characters shorter, moved by `move`."""
+    short = f"({length} - {shorter})"
+    start, end = (f"cast({part} * {short} div {edits + 1} as int)" for part in (k, k + 1))
+    return F.expr(f"xxhash64({short}, {k}, substring({characters}, 4 * ({start} + {move}) + 1, 4 * ({end} - {start})))")
 
 
 #: Frequent letters, whose counts tell most lines apart before they are compared.
-LETTERS = "etaonisr"
+LETTERS = ("etaonisr", "hldcumpg")
 
 
 def _letters(line: str) -> Column:
     """The counts of LETTERS modulo 256, a byte each."""
-    counts = [F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(x), F.lit(""))) for x in LETTERS]
-    return reduce(lambda x, y: x.bitwiseOR(y), [F.shiftleft(x.bitwiseAND(255).cast("long"), 8 * k) for k, x in enumerate(counts)])
+    count = lambda x: (F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(x), F.lit("")))).bitwiseAND(255).cast("long")
+    return F.struct(*[reduce(lambda x, y: x.bitwiseOR(y), [F.shiftleft(count(x), 8 * k) for k, x in enumerate(part)]).alias(f"part{n}")
+                      for n, part in enumerate(LETTERS)])
 
 
 def _letters_apart(left: str, right: str) -> Column:
     """How much the counts differ at least."""
     total = F.lit(0)
-    for k in range(len(LETTERS)):
-        off = F.abs(F.shiftright(left, 8 * k).bitwiseAND(255) - F.shiftright(right, 8 * k).bitwiseAND(255))
-        total = total + F.least(off, 256 - off)
+    for n, part in enumerate(LETTERS):
+        for k in range(len(part)):
+            one, other = (F.shiftright(F.col(side)[f"part{n}"], 8 * k).bitwiseAND(255) for side in (left, right))
+            off = F.abs(one - other)
+            total = total + F.least(off, 256 - off)
     return total
 
 
