@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 
 from lossledger.llm.components import connected_components
 from lossledger.llm.storage import Workspace
-from lossledger.llm.words import SPACED, distinct, find_words, mix, slices, text_ngrams
+from lossledger.llm.words import SPACED, cut, distinct, find_words, mix, slices, text_ngrams
 
 #: Counters of the frequency sketch that orders the n-grams: SLOTS in all, BLOCK in a row.
 SLOT_BITS = 21
 BLOCK_BITS = 15
 
 #: Sets, and n-grams in them, of one block where all pairs of a group are compared.
-BLOCK_SETS = 512
-BLOCK_GRAMS = 1 << 17
+BLOCK_SETS = 2048
+BLOCK_GRAMS = 1 << 20
 
 
 def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -132,15 +132,18 @@ def _links_between(table: pa.Table, size: int, percent: int) -> pa.Table:
     owner, gram = owner[held[gram] > 1], gram[held[gram] > 1]
     order = np.argsort(gram, kind="stable")
     owner, gram = owner[order], np.unique(gram[order], return_inverse=True)[1]
-    common, step = np.zeros((len(found), len(found)), dtype=np.float32), 4096
+    common, step = np.zeros((len(found), len(found)), dtype=np.float32), 2048
     for low in range(0, int(gram[-1]) + 1 if len(gram) else 0, step):
         first, last = np.searchsorted(gram, [low, low + step])
         has = np.zeros((len(found), step), dtype=np.float32)
         has[owner[first:last], gram[first:last] - low] = 1
         common += has @ has.T
-    similar = (100 + percent) * common.astype(np.int64) >= percent * (lengths[:, None] + lengths)
-    similar &= (block[:, None] != block) if table["low"][0] != table["high"][0] else ~np.eye(len(found), dtype=bool)
-    return pa.table({"ngrams": pa.array(found.keys(), pa.int64()), "links": pa.array(similar @ copies, pa.int64())})
+    links, one_block = np.zeros(len(found), dtype=np.int64), table["low"][0].as_py() == table["high"][0].as_py()
+    for row, shared in enumerate(common):
+        similar = (100 + percent) * shared.astype(np.int64) >= percent * (lengths[row] + lengths)
+        similar[row] = False
+        links[row] = copies[similar & (one_block | (block != block[row]))].sum()
+    return pa.table({"ngrams": pa.array(found.keys(), pa.int64()), "links": pa.array(links)})
 
 
 def _possible(pairs: DataFrame, percent: int) -> DataFrame:
@@ -184,7 +187,7 @@ def _profile(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
     """Sizes and hashes of all sets, then how many sets of this task fall on each counter."""
     counts = np.zeros(1 << SLOT_BITS, dtype=np.uint32)
     names = ["id", "n_shingles", "ngrams", "block", "part", "counts"]
-    for batch in batches:
+    for batch in cut(batches):
         sizes, hashes, slots, held = [], [], [], 0
         for _, grams, whole in _sets(batch, size):
             sizes.append(len(grams))
@@ -233,7 +236,7 @@ def _in_order(grams: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, rarity) -> Iterator[pa.RecordBatch]:
     """The first n-grams of each different set of this task; place: how many come before, and the set's size."""
     seen: set[int] = set()
-    for batch in batches:
+    for batch in cut(batches):
         found: list[tuple[np.ndarray, np.ndarray, int]] = []
         for _, grams, whole in _sets(batch, size):
             if len(grams) and whole not in seen:
@@ -275,7 +278,7 @@ def _ordered_sets(batches: Iterator[pa.RecordBatch], size: int, rarity) -> Itera
 
     Rows that repeat an id may hold another text than the one that was asked for; they are left out.
     """
-    for batch in batches:
+    for batch in cut(batches):
         wanted, rows, paths = batch.column("ngrams").to_pylist(), [], []
         for row, grams, whole in _sets(batch, size):
             if whole == wanted[row]:

@@ -108,6 +108,13 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         low = high
 
 
+def cut(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about SLICE_BYTES of text, so that results are handed on early."""
+    for batch in batches:
+        for low, high in slices(batch.column(text_col)):
+            yield batch.slice(low, high - low)
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values, sorted."""
     values = np.sort(values)
