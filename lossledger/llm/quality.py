@@ -48,14 +48,14 @@ class Weights:
 
 
 def quality_scores(docs: DataFrame, labelled: DataFrame, sample: int = 8000, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "quality", seed: int = 7, columns: list[str] | None = None) -> DataFrame:
+                   label_col: str = "quality", seed: int = 7, columns: list[str] | None = None, score_col: str = "score") -> DataFrame:
     """Scores every document between 0 and 1; higher means that label 1 is likelier.
 
     `labelled` has ids of `docs` and labels 0 or 1.  The model is fitted on at most `sample`
     of them, chosen by a hash of the id; ids and labels are never inputs of a score.  All
     passages of a text are read, whatever its length.
 
-    Returns one row per row of `docs`: `columns` (`id_col` alone if not given) and score.  Null and empty texts are scored as
+    Returns one row per row of `docs`: `columns` (`id_col` alone if not given) and `score_col`.  Null and empty texts are scored as
     one empty passage.  Without labels of both kinds every score is the share of label 1, or
     0.5 without any labels.
     """
@@ -69,8 +69,11 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, sample: int = 8000, id_
     rows = rows.orderBy("id", "passages").toArrow()
     bags = [np.frombuffer(x.as_buffer(), dtype=np.uint16).reshape(-1, WIDTH) for x in rows.column("passages")]
     model = docs.sparkSession.sparkContext.broadcast(fit(bags, rows.column("label").to_numpy(), seed))
-    rows = texts.select("row", "text")
-    return rows.mapInArrow(partial(_scored, model=model), rows.select("row").schema.add("score", "double")).select("row.*", "score")
+    # A text that is returned with its score is not sent a second time to be scored.
+    returned = text_col in (columns or [])
+    rows = texts.select("row") if returned else texts.select("row", "text")
+    scored = rows.mapInArrow(partial(_scored, model=model, text_col=text_col if returned else None), rows.select("row").schema.add("score", "double"))
+    return scored.select("row.*", scored["score"].alias(score_col))
 
 
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,10 +108,13 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(bags, pa.binary())], ["id", "label", "passages"])
 
 
-def _scored(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+def _scored(batches: Iterator[pa.RecordBatch], model, text_col: str | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        scores = [score(model.value, *passages(batch.column("text").slice(low, high - low))) for low, high in slices(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["row", "score"])
+        rows = batch.column("row")
+        texts = batch.column("text") if text_col is None else pc.struct_field(rows, text_col)
+        for low, high in slices(texts):
+            scores = score(model.value, *passages(texts.slice(low, high - low)))
+            yield pa.RecordBatch.from_arrays([rows.slice(low, high - low), pa.array(scores, pa.float64())], ["row", "score"])
 
 
 def _inputs(counts: np.ndarray) -> np.ndarray:

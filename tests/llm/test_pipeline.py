@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.conftest import tables_dir
 
@@ -39,3 +41,19 @@ def test_rows_with_repeated_or_missing_ids_are_decided_one_by_one(spark, scratch
     rows = [(None, text(k, 10), "en", "ab"[k % 2], 0) for k in range(40)]
     held = corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, schema), "").groupBy("source").count().collect()
     assert {r.source: r["count"] for r in held} == {"a": 13, "b": 26}
+
+
+def test_other_columns_keep_their_values(spark, scratch_dir):
+    """Made-up documents with columns that are named like those that the stages use themselves, and none at all."""
+    text = lambda seed, n=60: " ".join(f"w{seed}x{k}" for k in range(n))
+    docs = spark.createDataFrame([(k, text(k), "en", "ab"[k % 2], 0) for k in range(20)], "doc_id long, text string, lang string, source string, n_chars long")
+    extra = {name: F.concat(F.lit(f"{name} "), "doc_id") for name in ("times", "copy", "score", "row", "_row", "Row_", "id", "shard_", "size", "component_id")}
+    docs = docs.withColumns(extra)
+    spark.createDataFrame([(k, 1) for k in range(20)], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    spark.createDataFrame([(1, "none of the documents holds this")], "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, scratch_dir)
+        assert kept.columns[: len(docs.columns)] == docs.columns, name
+        rows = kept.collect()
+        assert rows and all(r[column] == f"{column} {r.doc_id}" for r in rows for column in extra), name
+        assert stage(spark, docs.limit(0), scratch_dir).collect() == [], name
