@@ -19,40 +19,38 @@ from lossledger.llm.sharding import with_shards
 from lossledger.llm.storage import Workspace
 
 
-#: The column with a row's key.
-ROW = "_row"
-
-
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = table(spark, tables_dir, "labels").where(~held_out())
-    scored = quality_scores(docs, labels, columns=docs.columns)
-    return scored.where("score >= 0.5").select(docs.columns)
+    score = _unused(docs, "score")
+    return quality_scores(docs, labels, columns=docs.columns, score_col=score).where(F.col(score) >= 0.5).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; rows without an id come last."""
-    rows = _with_keys(docs)
-    groups = Workspace(spark, "pipeline").keep(ngram_jaccard_groups(rows, id_col=ROW).join(rows.select(ROW, "doc_id"), ROW), "groups")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW))
-    return _without(rows, groups.join(first, ROW, "left_anti"))
+    rows, key = _with_keys(docs)
+    groups = Workspace(spark, "pipeline").keep(ngram_jaccard_groups(rows, id_col=key).select(F.col(key).alias("row"), "component_id").join(
+        rows.select(F.col(key).alias("row"), "doc_id"), "row"), "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    return _without(rows, key, groups.join(first, "row", "left_anti").select("row"))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passages of the benchmark to speak of."""
-    rows = _with_keys(docs)
-    found = benchmark_overlap(rows, table(spark, tables_dir, "benchmark"), id_col=ROW)
-    return _without(rows, found.where(contaminated()))
+    rows, key = _with_keys(docs)
+    found = benchmark_overlap(rows, table(spark, tables_dir, "benchmark"), id_col=key)
+    return _without(rows, key, found.where(contaminated()).select(key))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; a document taken twice is two rows."""
-    rows = _with_keys(docs)
-    keyed = rows.select(F.struct(F.coalesce("doc_id", ROW).alias("draw"), ROW).alias("key"), "text", "source")
-    times = mix_sources(keyed, id_col="key", draw_by="draw").where("times != 1").select(f"key.{ROW}", "times")
+    rows, key = _with_keys(docs)
+    keyed = rows.select(F.struct(F.coalesce("doc_id", key).alias("draw"), F.col(key).alias("row")).alias("key"), "text", "source")
+    times = mix_sources(keyed, id_col="key", draw_by="draw").where("times != 1").select(F.col("key.row").alias(key), F.col("times").alias(_unused(rows, "times")))
     times = Workspace(spark, "pipeline").keep(times, "times")
-    rows = rows.join(times, ROW, "left").withColumn("times", F.coalesce("times", F.lit(1)).cast("int"))
-    return rows.where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns)
+    taken = F.coalesce(F.col(times.columns[1]), F.lit(1)).cast("int")
+    copies = F.when(taken > 0, F.sequence(F.lit(1), taken))
+    return rows.join(times, key, "left").select(*docs.columns, F.explode(copies).alias(_unused(docs, "copy"))).select(docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,15 +58,24 @@ def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return with_shards(docs)
 
 
-def _with_keys(docs: DataFrame) -> DataFrame:
-    """The rows with their keys, stored: numbers given while reading could differ from one reading to the next."""
-    return Workspace(docs.sparkSession, "pipeline").keep(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+def _with_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a key each, stored: numbers given while reading could differ from one reading to the next."""
+    key = _unused(docs, "row")
+    return Workspace(docs.sparkSession, "pipeline").keep(docs.withColumn(key, F.monotonically_increasing_id()), "rows"), key
 
 
-def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """Keys are stored first: their size then decides whether the texts have to move."""
-    dropped = Workspace(rows.sparkSession, "pipeline").keep(dropped.select(ROW), "dropped")
-    return rows.join(dropped, ROW, "left_anti").drop(ROW)
+    dropped = Workspace(rows.sparkSession, "pipeline").keep(dropped.toDF(key), "dropped")
+    return rows.join(dropped, key, "left_anti").drop(key)
+
+
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 STAGES = [
