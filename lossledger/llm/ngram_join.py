@@ -112,7 +112,8 @@ def _link_counts(rooted: DataFrame, texts: DataFrame, size: int, percent: int, s
     visits = different.join(blocks.select("root", "blocks"), "root").withColumn("block", F.pmod(F.xxhash64("ngrams"), "blocks").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     visits = space.keep(visits.select("id", "root", "ngrams", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")), "visits")
-    linked = texts.join(visits, "id").groupBy("root", "low", "high").applyInArrow(
+    ids = space.keep(visits.select("id").distinct(), "visitors")  # stored, its size is known: if small, other texts need no shuffle
+    linked = texts.join(ids, "id", "left_semi").join(visits, "id").groupBy("root", "low", "high").applyInArrow(
         lambda table: _links_between(table, size, percent), "ngrams long, links long")
     linked = space.keep(linked.groupBy("ngrams").agg(F.sum("links").alias("links")), "linked")
     return different.join(linked, "ngrams", "left").select("ngrams", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))

@@ -7,15 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from lossledger.session import scratch_path
 
 
+#: Rows that Python workers are sent at a time, unless the session names another number than Spark's own.
+BATCH_ROWS, SPARKS_BATCH_ROWS = "1000", "10000"
+
+
 class Workspace:
     """A new folder below ``spark.checkpoint.dir`` for the tables of one run.
 
     A table kept here is computed once, has no lineage and survives the loss of any
     executor.  ``drop`` removes tables that this workspace wrote and that no result reads.
+
+    Documents are long, and a batch of them is held several times on its way to a Python worker
+    and back, so the session's batches are made smaller.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.root, self.written = spark, scratch_path(spark, name), {}
+        if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == SPARKS_BATCH_ROWS:
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
     def keep(self, table: DataFrame, name: str) -> DataFrame:
         path = self.written[name] = f"{self.root}/{name}"
