@@ -8,7 +8,6 @@ be such a segment.  Only lines that meet in the index are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +40,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40, id_c
     length = F.char_length("line")
     comparable = lines.where(_allowed(length, edits, least_length) > 0)
     different = space.keep(comparable.groupBy("line").agg(F.count("*").alias("copies")).select(
-        "line", F.xxhash64("line").alias("node"), *_letters("line"), "copies", length.alias("length")), "different")
+        "line", F.xxhash64("line").alias("node"), _letters("line").alias("letters"), "copies", length.alias("length")), "different")
     # Lines that may differ by fewer edits have fewer and longer segments, which fewer lines share.
     characters = different.withColumn("characters", F.encode("line", "UTF-32"))  # four bytes each, found without counting
     indexed, lookups = [], []
@@ -50,18 +49,18 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40, id_c
         fitting = _allowed(F.col("length"), edits, least_length) == few
         longer = (_allowed(F.col("length"), edits, least_length) >= few) & (_allowed(F.col("length") - few, edits, least_length) <= few)
         indexed.append(characters.where(fitting).select(
-            F.explode(_segments("characters", "length", few)).alias("key"), F.struct("copies", "node", *LETTERS).alias("line")))
-        lookups.append(characters.where(longer).select(fitting.alias("fitting"), F.posexplode(keys).alias("at", "key"), "node", *LETTERS).select(
-            "key", (F.col("at") < same).alias("same"), (F.col("fitting") & F.col("at").isin(own)).alias("own"), "node", *LETTERS))
+            F.explode(_segments("characters", "length", few)).alias("key"), F.struct("copies", "node", "letters").alias("line")))
+        lookups.append(characters.where(longer).select(fitting.alias("fitting"), F.posexplode(keys).alias("at", "key"), "node", "letters").select(
+            "key", (F.col("at") < same).alias("same"), (F.col("fitting") & F.col("at").isin(own)).alias("own"), "node", "letters"))
     indexed, lookups = reduce(DataFrame.union, indexed), reduce(DataFrame.union, lookups)
 
     # The most frequent line of a segment is what its variants were made from, if any is.  All lines
     # that look the segment up are compared with it first, which connects most groups.
     first = indexed.groupBy("key").agg(F.max("line").alias("first"), F.count("*").alias("held"))
     met = lookups.join(first, "key").where("node != first.node").select(
-        "key", "same", "own", "node", *LETTERS, F.col("first.node").alias("first"),
+        "key", "same", "own", "node", "letters", F.col("first.node").alias("first"),
         # An edit changes at most two letter counts by one.
-        (_letters_apart(LETTERS, [f"first.{c}" for c in LETTERS]) <= 2 * edits).alias("close"), (F.col("held") > 1).alias("crowded"))
+        (_letters_apart("letters", "first.letters") <= 2 * edits).alias("close"), (F.col("held") > 1).alias("crowded"))
     met = space.keep(met.where("crowded or close"), "met")
     alike = _alike(met.where("close").select(F.col("first").alias("a"), F.col("node").alias("b")), different, edits, least_length, space, "first")
     groups = space.keep(connected_components(alike, "a", "b"), "first-groups")
@@ -69,11 +68,11 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40, id_c
     # Other lines of a segment are compared only across groups; in one direction if of equal length.
     grouped = met.where("crowded").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-    grouped = space.keep(grouped.join(mixed, "key").select("key", "same", "own", "node", *LETTERS, "group"), "mixed")
-    owners = grouped.where("own").select("key", F.col("node").alias("a"), F.col("group").alias("a_group"), *[F.col(c).alias(f"a_{c}") for c in LETTERS])
+    grouped = space.keep(grouped.join(mixed, "key").select("key", "same", "own", "node", "letters", "group"), "mixed")
+    owners = grouped.where("own").select("key", F.col("node").alias("a"), F.col("group").alias("a_group"), F.col("letters").alias("a_letters"))
     across = owners.join(grouped, "key").where(
         (F.col("a_group") != F.col("group")) & ((F.col("a") < F.col("node")) | ~F.col("same"))
-        & (_letters_apart(LETTERS, [f"a_{c}" for c in LETTERS]) <= 2 * edits))
+        & (_letters_apart("letters", "a_letters") <= 2 * edits))
     more = _alike(across.select("a", F.col("node").alias("b")), different, edits, least_length, space, "across")
     groups = connected_components(alike.union(more), "a", "b")
 
@@ -145,24 +144,24 @@ def _key(characters: str, length: str, edits: int, shorter: int, k: int, move: i
     return F.expr(f"xxhash64({edits}, {short}, {k}, substring({characters}, 4 * ({start} + {move}) + 1, 4 * ({end} - {start})))")
 
 
-#: Columns with the counts of frequent letters, which tell most lines apart before they are compared.
-LETTERS = {"frequent": "etaonisr", "less_frequent": "hldcumpg"}
+#: Letters whose counts tell most lines apart before they are compared, and the bits kept of each count.
+LETTERS, COUNT_BITS = "etaonisrhldc", 5
+WRAP = 1 << COUNT_BITS
 
 
-def _letters(line: str) -> list[Column]:
-    """The counts of LETTERS modulo 256, a byte each."""
-    count = lambda x: (F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(x), F.lit("")))).bitwiseAND(255).cast("long")
-    return [reduce(lambda x, y: x.bitwiseOR(y), [F.shiftleft(count(x), 8 * k) for k, x in enumerate(letters)]).alias(name)
-            for name, letters in LETTERS.items()]
+def _letters(line: str) -> Column:
+    """The counts of LETTERS modulo WRAP, side by side in one number."""
+    count = lambda x: (F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(x), F.lit("")))).bitwiseAND(WRAP - 1).cast("long")
+    return reduce(lambda x, y: x.bitwiseOR(y), [F.shiftleft(count(x), COUNT_BITS * k) for k, x in enumerate(LETTERS)])
 
 
-def _letters_apart(left: Iterable[str], right: Iterable[str]) -> Column:
-    """How much the counts in two sets of columns differ at least."""
+def _letters_apart(left: str, right: str) -> Column:
+    """How much the counts in two columns differ at least."""
     total = F.lit(0)
-    for one, other in zip(left, right):
-        for k in range(8):
-            off = F.abs(F.shiftright(one, 8 * k).bitwiseAND(255) - F.shiftright(other, 8 * k).bitwiseAND(255))
-            total = total + F.least(off, 256 - off)
+    for k in range(len(LETTERS)):
+        count = lambda column: F.shiftright(column, COUNT_BITS * k).bitwiseAND(WRAP - 1)
+        off = F.abs(count(left) - count(right))
+        total = total + F.least(off, WRAP - off)
     return total
 
 
