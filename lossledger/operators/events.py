@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossledger import schemas as S
-from lossledger.functions.measures import exact_sum
+from lossledger.functions.measures import exact_sum, sum_measure_decimal
 from lossledger.operators.filters import LossFilter, check_limit
 from lossledger.operators.registry import (attach_registry, farmer_share, municipality_summary,
                                            province_summary)
+from lossledger.session import stored
 
 REGISTRY_COLUMNS = ["registered_rice_farmers", "total_declared_rice_area_ha",
                     "percentage_farmers_affected"]
@@ -22,7 +23,7 @@ SEVEN_MEASURES = [
 
 def event_farmer_share(events: DataFrame, registry: DataFrame | None) -> DataFrame:
     """Every loss row with registered farmers and the share of them affected."""
-    joined = attach_registry(events.select(S.LOSS_EVENT_COLUMNS), registry, "int")
+    joined = attach_registry(events.select(S.LOSS_EVENT_COLUMNS), registry, "int", store=True)
     return joined.withColumn("percentage_farmers_affected", farmer_share())
 
 
@@ -96,26 +97,29 @@ def province_category_impact(events: DataFrame, registry: DataFrame | None,
                        F.col("disaster_category").asc_nulls_last()).limit(limit)
 
 
-def municipality_loss_totals(events: DataFrame) -> DataFrame:
+def municipality_loss_totals(events: DataFrame, province: str = "province",
+                             municipality: str = "municipality") -> DataFrame:
     """Seven measure sums and sorted distinct commodities per municipality.
 
-    Grouping is on upper-cased names without trimming.  The commodity list
-    keeps a NULL commodity (sorted last): ``collect_set`` over a one-field
-    struct retains a NULL field where a plain ``collect_set`` would drop it.
+    Grouping is on upper-cased names without trimming; ``province`` and
+    ``municipality`` name the result's place columns.  Rows are summed per
+    place and commodity first, so that lists are only collected from one row
+    per commodity.  The list keeps a NULL commodity (sorted last), as a field
+    of a struct, which ``collect_list`` would drop by itself.
     """
-    sums = [F.sum(c).alias(c) if c == "farmers_affected" else exact_sum(c).alias(c)
-            for c in SEVEN_MEASURES]
-    commodities = F.array_sort(F.transform(F.collect_set(F.struct("commodity")),
+    places = F.upper("province").alias(province), F.upper("municipality").alias(municipality)
+    per_commodity = events.groupBy(*places, "commodity").agg(*[
+        (F.sum(c) if c == "farmers_affected" else sum_measure_decimal(c)).alias(c) for c in SEVEN_MEASURES])
+    sums = [F.sum(c).cast("bigint" if c == "farmers_affected" else "double").alias(c) for c in SEVEN_MEASURES]
+    commodities = F.array_sort(F.transform(F.collect_list(F.struct("commodity")),
                                            lambda s: s["commodity"]))
-    return events.groupBy(F.upper("province").alias("province"),
-                          F.upper("municipality").alias("municipality")).agg(
-        *sums, commodities.alias("commodities_affected"))
+    return per_commodity.groupBy(province, municipality).agg(*sums, commodities.alias("commodities_affected"))
 
 
 def farmers_exceeding_registry(events: DataFrame, registry: DataFrame) -> DataFrame:
     """Loss rows reporting more affected farmers than the municipality registered."""
-    summary = municipality_summary(registry, "bigint").select(
-        "_pk", "_mk", F.col("registered_rice_farmers").alias("registered"))
+    summary = stored(municipality_summary(registry, "bigint").select(
+        "_pk", "_mk", F.col("registered_rice_farmers").alias("registered")), "registry-summary")
     keyed = events.select("report_id", "loaded_at", "province", "municipality", "farmers_affected",
                           F.upper("province").alias("_pk"), F.upper("municipality").alias("_mk"))
     return (

@@ -37,7 +37,10 @@ def merged_event_intervals(events: DataFrame) -> DataFrame:
     Gaps and islands: ordered by start, an interval opens a new span when it
     starts more than one day after every earlier interval has ended.
     """
-    iv = _intervals(events, need_municipality=True)
+    return _merged(_intervals(events, need_municipality=True))
+
+
+def _merged(iv: DataFrame) -> DataFrame:
     w = Window.partitionBy("province", "municipality").orderBy("s", "e")
     reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     flagged = iv.withColumn("_new", F.when(reach.isNull() | (F.col("s") > F.date_add(reach, 1)), 1)
@@ -51,9 +54,24 @@ def merged_event_intervals(events: DataFrame) -> DataFrame:
 
 
 def daily_active_reports(events: DataFrame) -> DataFrame:
-    """For each province and day, the reports (and municipalities) covering that day."""
+    """For each province and day, the reports (and municipalities) covering that day.
+
+    An interval counts from its start and no longer after its end, so running
+    sums over the days on which something changes give all counts.  Only the
+    result itself has a row for each day.  Municipalities count by their merged
+    spans, in which overlapping reports are one.
+    """
     iv = _intervals(events, need_municipality=False)
-    days = iv.select("province", "municipality", "n",
-                     F.explode(F.sequence("s", "e")).alias("day"))
-    return days.groupBy("province", "day").agg(
-        F.sum("n").alias("active"), F.countDistinct("municipality").alias("active_municipalities"))
+    spans = _merged(iv.where(F.col("municipality").isNotNull())).select(
+        "province", F.lit(0).alias("n"), F.lit(1).alias("places"), F.col("span_start").alias("s"), F.col("span_end").alias("e"))
+    both = iv.select("province", "n", F.lit(0).alias("places"), "s", "e").union(spans)
+    changes = both.select("province", F.explode(F.array(
+        F.struct(F.col("s").alias("day"), F.col("n").alias("n"), F.col("places").alias("places")),
+        F.struct(F.date_add("e", 1).alias("day"), (-F.col("n")).alias("n"), (-F.col("places")).alias("places")))).alias("c"))
+    changes = changes.groupBy("province", "c.day").agg(F.sum("c.n").alias("n"), F.sum("c.places").alias("places"))
+    by_day = Window.partitionBy("province").orderBy("day")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = changes.select("province", "day", F.date_sub(F.lead("day").over(by_day), 1).alias("last"),
+                            F.sum("n").over(upto).alias("active"), F.sum("places").over(upto).alias("active_municipalities"))
+    return levels.where("active > 0").select(
+        "province", F.explode(F.sequence("day", "last")).alias("day"), "active", "active_municipalities")

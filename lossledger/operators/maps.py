@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions.codes import norm_code
-from lossledger.functions.measures import exact_sum, sum_measure_decimal
-from lossledger.operators.events import SEVEN_MEASURES
+from lossledger.functions.measures import sum_measure_decimal
+from lossledger.operators.events import SEVEN_MEASURES, municipality_loss_totals
 from lossledger.operators.filters import LossFilter
 
 ROLLUP_COLUMNS = ["municipality_name", "province_name", "psgc_code", "total_loss_php",
@@ -94,12 +94,7 @@ def map_summary(base_map: DataFrame, events: DataFrame, flt: LossFilter | None =
     if flt.municipality:
         base = base.where(F.upper("municipality_name") == F.upper(F.lit(flt.municipality)))
     facts = flt.apply(events)
-    sums = [F.sum(c).alias(c) if c == "farmers_affected" else exact_sum(c).alias(c)
-            for c in SEVEN_MEASURES]
-    commodities = F.array_sort(F.transform(F.collect_set(F.struct("commodity")),
-                                           lambda s: s["commodity"]))
-    grouped = facts.groupBy(F.upper("province").alias("_pk"), F.upper("municipality").alias("_mk")) \
-        .agg(*sums, commodities.alias("commodities_affected"), F.lit(True).alias("_hit"))
+    grouped = municipality_loss_totals(facts, "_pk", "_mk").withColumn("_hit", F.lit(True))
     keyed = base.withColumns({"_pk": F.upper("province_name"), "_mk": F.upper("municipality_name")})
     joined = keyed.join(grouped, ["_pk", "_mk"], "left")
     hit = F.col("_hit").isNotNull()

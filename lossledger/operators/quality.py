@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lossledger import schemas as S
 from lossledger.functions.measures import exact_sum
 from lossledger.functions.text import norm_name
+from lossledger.session import stored
 
 
 def area_consistency_check(events: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -47,10 +48,17 @@ def event_year_span_counts(events: DataFrame) -> DataFrame:
 
 
 def duplicate_report_rows(events: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (NULLs equal), stored at least twice."""
+    """Groups of rows equal in every column (NULLs equal), stored at least twice.
+
+    Equal rows share their report and load, so only rows whose report occurs
+    again in the same load are compared in all columns.
+    """
     cols = S.LOSS_EVENT_COLUMNS
+    again = stored(events.groupBy("report_id", "loaded_at").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                   .select(F.col("report_id").alias("_id"), F.col("loaded_at").alias("_at")), "repeated-reports")
+    likely = events.join(again, F.col("report_id").eqNullSafe(F.col("_id")) & F.col("loaded_at").eqNullSafe(F.col("_at")), "left_semi")
     return (
-        events.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+        likely.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("report_id", "loaded_at", "copies")
     )

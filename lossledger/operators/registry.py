@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lossledger.functions.measures import MEASURE_DECIMAL, exact_sum, sum_measure_decimal
 from lossledger.functions.numbers import plain_decimal
 from lossledger.functions.text import WHITESPACE_CLASS, is_blank, strip_ws
+from lossledger.session import stored
 
 
 def municipality_summary(registry: DataFrame, farmers_type: str = "int") -> DataFrame:
@@ -36,13 +37,14 @@ def province_summary(registry: DataFrame) -> DataFrame:
 
 
 def attach_registry(events: DataFrame, registry: DataFrame | None,
-                    farmers_type: str = "int") -> DataFrame:
+                    farmers_type: str = "int", store: bool = False) -> DataFrame:
     """Left-join each loss row to its municipality's registry summary.
 
     The summary holds one row per municipality, so it stays small whatever the
-    number of loss rows; adaptive execution broadcasts it once its measured
-    size is under the broadcast threshold and otherwise shuffle-joins with
-    skew splitting.  Without a registry the two columns are typed NULLs.
+    number of loss rows.  With ``store`` it is written first: its size is then
+    known when the join is planned, and below the broadcast threshold no loss
+    row is shuffled.  A few rows need no such step.  Without a registry the two
+    columns are typed NULLs.
     """
     if registry is None:
         return events.select(
@@ -51,6 +53,8 @@ def attach_registry(events: DataFrame, registry: DataFrame | None,
             F.lit(None).cast("double").alias("total_declared_rice_area_ha"),
         )
     summary = municipality_summary(registry, farmers_type)
+    if store:
+        summary = stored(summary, "registry-summary")
     keyed = events.withColumns({"_pk": F.upper("province"), "_mk": F.upper("municipality")})
     return keyed.join(summary, ["_pk", "_mk"], "left").drop("_pk", "_mk")
 

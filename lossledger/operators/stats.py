@@ -159,7 +159,8 @@ def audit_sample(events: DataFrame, per_province: int = 25, seed: int = 7,
     u = (F.xxhash64("report_id", "loaded_at", "source_file", F.lit(seed)).bitwiseAND(
         F.lit((1 << 53) - 1)) / float(1 << 53))
     rows = events.withColumns({"_prov": prov, "_u": u})
-    sizes = rows.groupBy("_prov").agg(F.count(F.lit(1)).alias("_n"))
+    # Stored, the sizes have a measured size: they are broadcast and no loss row is shuffled for them.
+    sizes = stored(rows.groupBy("_prov").agg(F.count(F.lit(1)).alias("_n")), "province-sizes")
     cand = rows.join(sizes, "_prov").where(
         F.col("_u") < F.least(F.lit(1.0), F.lit(oversample * per_province) / F.col("_n")))
     ranked = cand.withColumn("sample_rank", F.row_number().over(

@@ -194,12 +194,12 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     """One row per report_id: the row of its earliest load.
 
     Rows equal in (report_id, loaded_at) are copies, so the earliest row is
-    well defined.  A grouped ``min_by`` shuffles on report_id (a near-unique
-    key) with map-side partial aggregation, instead of a window sort.
+    well defined and its columns can be picked one by one.  A grouped
+    ``min_by`` shuffles on report_id (a near-unique key) with map-side partial
+    aggregation; on dates and numbers it is a hash aggregation without sorting.
     """
-    cols = [c for c in events.columns if c != "report_id"]
-    picked = F.min_by(F.struct(*cols), F.col("loaded_at"))
-    return events.groupBy("report_id").agg(picked.alias("_r")).select("report_id", "_r.*")
+    return events.groupBy("report_id").agg(
+        *[F.min_by(c, "loaded_at").alias(c) for c in events.columns if c != "report_id"])
 
 
 def reporting_delay_by_storm(events: DataFrame, late_days: int = 365) -> DataFrame:

@@ -29,6 +29,15 @@ def test_registry_and_lookup_are_broadcast(spark):
     assert "BroadcastHashJoin" in _plan(quality.repair_place_codes(spark, tables_dir("sf0.01")))
 
 
+@pytest.mark.parametrize("job", [events.event_farmer_share, events.farmers_exceeding_registry], ids=lambda j: j.__name__)
+def test_loss_rows_are_not_shuffled_for_the_registry(spark, job):
+    assert "hashpartitioning" not in _plan(job(spark, tables_dir("sf0.01")).select("report_id", "province"))
+
+
+def test_first_arrivals_are_found_without_sorting(spark):
+    assert "SortAggregate" not in _plan(trends.late_report_share_by_year(spark, tables_dir("sf0.001")))
+
+
 def test_date_bounds_reach_the_scan(spark):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     try:
