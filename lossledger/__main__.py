@@ -10,11 +10,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from lossledger.plans import (analytics, events, files, maps, quality, quarantine, registry, sanitize,
+from lossledger.plans import (analytics, dashboard, events, files, maps, quality, quarantine, registry, sanitize,
                               streams, trends)
 from lossledger.session import build_session
 
-JOB_MODULES = [events, trends, maps, quality, sanitize, registry, quarantine, analytics, streams, files]
+JOB_MODULES = [events, trends, maps, quality, sanitize, registry, quarantine, analytics, streams, files, dashboard]
 
 
 def find_job(name: str):

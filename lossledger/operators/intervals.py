@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions.measures import MEASURE_DECIMAL, sum_measure_decimal
-from lossledger.functions.text import upper_strip
+from lossledger.functions.text import norm_name, upper_strip
+from lossledger.session import stored
 
 
 def _intervals(events: DataFrame, need_municipality: bool) -> DataFrame:
@@ -75,3 +76,32 @@ def daily_active_reports(events: DataFrame) -> DataFrame:
                             F.sum("n").over(upto).alias("active"), F.sum("places").over(upto).alias("active_municipalities"))
     return levels.where("active > 0").select(
         "province", F.explode(F.sequence("day", "last")).alias("day"), "active", "active_municipalities")
+
+
+def suggested_disaster_names(events: DataFrame) -> DataFrame:
+    """For each report without a disaster name, the name that most reports around it carry.
+
+    Those are named reports of the same province and category whose event shares a day with
+    its own; of equally frequent names the first counts.  A report without any has no
+    suggestion and counts of 0.
+
+    Reports are grouped by interval first.  An event shares a day with another if it covers
+    the other's first day or starts on a later one, so both meet by equal days, and each
+    supporter exactly once.
+    """
+    rows = events.select("report_id", "loaded_at", norm_name("province").alias("province"), norm_name("disaster_category").alias("category"),
+                         norm_name("disaster_name").alias("name"), F.col("event_date_start").alias("s"), F.col("event_date_end").alias("e"))
+    groups = stored(rows.where("province is not null and category is not null and s <= e")
+                    .groupBy("province", "category", "s", "e", "name").agg(F.count(F.lit(1)).alias("n")), "event-intervals")
+    days = groups.select("*", F.explode(F.sequence("s", "e")).alias("day"))
+    named = days.where("name is not null")
+    supporters = named.withColumn("opening", F.lit(True)).union(named.where("day = s").withColumn("opening", F.lit(False)))
+    supporters = supporters.groupBy("province", "category", "day", "opening", "name").agg(F.sum("n").alias("n"))
+    asked = days.where("name is null").select("province", "category", "s", "e", "day", (F.col("day") == F.col("s")).alias("opening"))
+    per_name = (asked.join(supporters, ["province", "category", "day", "opening"])
+                .groupBy("province", "category", "s", "e", "name").agg(F.sum("n").alias("n")))
+    best = stored(per_name.groupBy("province", "category", "s", "e").agg(
+        F.min(F.struct((-F.col("n")).alias("rank"), "name")).alias("best"), F.count(F.lit(1)).alias("candidates")), "name-suggestions")
+    return rows.where("name is null").join(best, ["province", "category", "s", "e"], "left").select(
+        "report_id", "loaded_at", F.col("best.name").alias("suggested_name"),
+        F.coalesce(-F.col("best.rank"), F.lit(0)).alias("supporting_reports"), F.coalesce("candidates", F.lit(0)).alias("candidates"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions.measures import MEASURE_DECIMAL, exact_sum, sum_measure_decimal
@@ -143,14 +143,43 @@ def registry_rows(sheet_rows: DataFrame, pattern: str = MUNICIPALITY_ROW_PATTERN
     last_file = rows.groupBy("province").agg(F.max("file_name").alias("file_name"))
     kept = rows.join(last_file, ["province", "file_name"], "left_semi") \
         .where(_row_reason(pattern).isNull())
+    return kept.select("province", *_registry_figures())
+
+
+def _registry_figures() -> list[Column]:
+    """Municipality, farmers and area of a registry row; a number that is none counts as 0."""
     count = strip_ws("rice_farmer_count")
-    return kept.select(
-        "province",
+    return [
         strip_ws("municipality_brgy").alias("municipality"),
         F.coalesce(F.when(count.rlike(WHOLE_COUNT), count.try_cast("long")), F.lit(0).cast("long"))
         .alias("registered_rice_farmers"),
         F.coalesce(plain_decimal("declared_rice_area"), F.lit(0.0)).alias("total_declared_rice_area_ha"),
-    )
+    ]
+
+
+def registry_workbook_changes(sheet_rows: DataFrame, pattern: str = MUNICIPALITY_ROW_PATTERN) -> DataFrame:
+    """What the newest workbook of each province changes against the one before it.
+
+    Workbooks are ordered by file name.  Each municipality in either of the two has one row,
+    with the sums of its rows there: 'added', 'removed', 'changed' or 'same'.  Provinces with a
+    single workbook have nothing to compare.
+    """
+    rows = sheet_rows.withColumn("province", file_province(F.col("file_name"))).where("province is not null")
+    newest = Window.partitionBy("province").orderBy(F.desc("file_name"))
+    files = (rows.select("province", "file_name").distinct().withColumn("age", F.row_number().over(newest)).where("age <= 2")
+             .groupBy("province").agg(F.max("file_name").alias("new"), F.min("file_name").alias("old")).where("new != old"))
+    figures = rows.where(_row_reason(pattern).isNull()).select("province", "file_name", *_registry_figures()).join(files, "province")
+    sums = []
+    for side in ("old", "new"):
+        here = F.col("file_name") == F.col(side)
+        sums += [F.sum(F.when(here, F.col("registered_rice_farmers"))).alias(f"{side}_farmers"),
+                 sum_measure_decimal(F.when(here, F.col("total_declared_rice_area_ha"))).alias(f"{side}_area_ha")]
+    both = figures.where("file_name in (old, new)").groupBy("province", "municipality").agg(*sums)
+    same = (F.col("old_farmers") == F.col("new_farmers")) & (F.abs(F.col("old_area_ha") - F.col("new_area_ha")) < 0.005)
+    change = (F.when(F.col("old_farmers").isNull(), "added").when(F.col("new_farmers").isNull(), "removed")
+              .when(same, "same").otherwise("changed"))
+    return both.select("province", "municipality", change.alias("change"), "old_farmers", "new_farmers",
+                       F.col("old_area_ha").cast("double").alias("old_area_ha"), F.col("new_area_ha").cast("double").alias("new_area_ha"))
 
 
 def judge_workbooks(rows: DataFrame, files: DataFrame, pattern: str = MUNICIPALITY_ROW_PATTERN) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossledger.functions.codes import norm_code
 from lossledger.operators import lookup as lk
 from lossledger.operators import quality as ops
+from lossledger.operators.intervals import suggested_disaster_names
 from lossledger.plans.sqltext import LOSS_EVENT_COLUMNS_SQL, code, nn, strip, xsum
 from lossledger.sources import tables
 
@@ -243,3 +244,24 @@ SELECT source_file, min(source_row_number) AS first_row, count(*) AS copies,
        list(source_row_number ORDER BY source_row_number) AS rows
 FROM loss_sheet_rows GROUP BY source_file, {_CELLS} HAVING count(*) >= 2
 """
+
+
+def suggest_disaster_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The named disaster that each loss report without a name most likely belongs to."""
+    return suggested_disaster_names(tables.loss_events(spark, tables_dir))
+
+
+SUGGEST_DISASTER_NAMES_SQL = f"""
+WITH r AS (SELECT report_id, loaded_at, {nn('province')} AS p, {nn('disaster_category')} AS c, {nn('disaster_name')} AS name,
+                  event_date_start AS s, event_date_end AS e FROM loss_events),
+i AS (SELECT p, c, name, s, e, count(*) AS n FROM r WHERE s <= e GROUP BY ALL),
+m AS (SELECT u.p, u.c, u.s, u.e, v.name, sum(v.n) AS n
+      FROM i u JOIN i v ON u.p = v.p AND u.c = v.c AND u.s <= v.e AND v.s <= u.e
+      WHERE u.name IS NULL AND v.name IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, row_number() OVER w AS place, count(*) OVER (PARTITION BY p, c, s, e) AS candidates
+      FROM m WINDOW w AS (PARTITION BY p, c, s, e ORDER BY n DESC, name))
+SELECT report_id, loaded_at, b.name AS suggested_name, CAST(coalesce(b.n, 0) AS BIGINT) AS supporting_reports,
+       coalesce(candidates, 0) AS candidates
+FROM r LEFT JOIN b ON r.p = b.p AND r.c = b.c AND r.s = b.s AND r.e = b.e AND place = 1
+WHERE r.name IS NULL
+"""

@@ -109,6 +109,34 @@ WHERE r.reason IS NULL
 """
 
 
+def registry_workbook_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per municipality, what a province's newest registry workbook changes against the one before."""
+    return ops.registry_workbook_changes(tables.registry_sheet_rows(spark, tables_dir))
+
+
+_COUNT, _AREA = strip("rice_farmer_count"), strip("declared_rice_area")
+REGISTRY_WORKBOOK_CHANGES_SQL = f"""
+WITH r AS (SELECT *, {_PROVINCE} AS province, {_REASON} AS reason FROM registry_sheet_rows),
+f AS (SELECT province, file_name, row_number() OVER (PARTITION BY province ORDER BY file_name DESC) AS age,
+             count(*) OVER (PARTITION BY province) AS files
+      FROM (SELECT DISTINCT province, file_name FROM r WHERE province IS NOT NULL)),
+k AS (SELECT r.province, {_NAME} AS municipality, age,
+             COALESCE(CASE WHEN regexp_full_match({_COUNT}, '[+-]?[0-9]+') THEN TRY_CAST({_COUNT} AS BIGINT) END, 0) AS farmers,
+             CAST(COALESCE(CASE WHEN regexp_full_match({_AREA}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+                                THEN TRY_CAST({_AREA} AS DOUBLE) END, 0) AS DECIMAL(38,8)) AS area
+      FROM r JOIN f ON r.province = f.province AND r.file_name = f.file_name
+      WHERE reason IS NULL AND age <= 2 AND files >= 2),
+m AS (SELECT province, municipality, sum(farmers) FILTER (age = 2) AS fo, sum(farmers) FILTER (age = 1) AS fn,
+             sum(area) FILTER (age = 2) AS ao, sum(area) FILTER (age = 1) AS an FROM k GROUP BY 1, 2)
+SELECT province, municipality,
+       CASE WHEN fo IS NULL THEN 'added' WHEN fn IS NULL THEN 'removed'
+            WHEN fo = fn AND abs(ao - an) < 0.005 THEN 'same' ELSE 'changed' END AS change,
+       CAST(fo AS BIGINT) AS old_farmers, CAST(fn AS BIGINT) AS new_farmers,
+       CAST(ao AS DOUBLE) AS old_area_ha, CAST(an AS DOUBLE) AS new_area_ha
+FROM m
+"""
+
+
 def run_registry_load(spark: SparkSession, tables_dir: str, table_path: str) -> dict:
     """Load the registry workbooks' rows into the province-partitioned registry.
 
