@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lossledger.llm.components import connected_components
 from lossledger.llm.storage import Workspace
-from lossledger.llm.words import SPACED, cut, distinct, find_words, mix, slices, text_ngrams
+from lossledger.llm.words import SPACED, cut, distinct, find_words, mix, return_memory, slices, text_ngrams
 
 #: Counters of the frequency sketch that orders the n-grams: SLOTS in all, BLOCK in a row.
 SLOT_BITS = 21
@@ -272,6 +272,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["gram", "place", "ngrams", "first_place", "first", "crowded"])
         waits = lengths[-1] == 1 and (waits or len(starts) > 1)
         opener = rows[:, starts[-1] : starts[-1] + 1]
+    return_memory()
 
 
 def _ordered_sets(batches: Iterator[pa.RecordBatch], size: int, rarity) -> Iterator[pa.RecordBatch]:
@@ -318,3 +319,4 @@ def _walk_tries(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
             if closed is None and (100 + percent) * int(common[-1]) >= percent * (len(base) + len(other)):
                 links.append((a, b))
         yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in links], pa.int64()), pa.array([x[1] for x in links], pa.int64())], ["a", "b"])
+    return_memory()

@@ -106,6 +106,12 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         high = max(low + 1, int(np.searchsorted(total, before + SLICE_BYTES, side="right")))
         yield low, high
         low = high
+    return_memory()
+
+
+def return_memory() -> None:
+    """Workers live on between tasks, and Arrow keeps what it has freed; this gives it back to the system."""
+    pa.default_memory_pool().release_unused()
 
 
 def cut(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
