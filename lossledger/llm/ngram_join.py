@@ -10,6 +10,7 @@ a branch is left as soon as the n-grams that remain cannot reach the required ov
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -203,8 +204,8 @@ def _profile(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         none = lambda kind: pa.nulls(len(batch), kind)
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()),
                                           none(pa.int32()), none(pa.int32()), none(pa.binary())], names)
-    blocks = [(k, block.tobytes()) for k, block in enumerate(counts.reshape(-1, 1 << BLOCK_BITS)) if block.any()]
-    none, part = pa.nulls(len(blocks), pa.int64()), TaskContext.get().partitionId() % 256
+    blocks = [(k, zlib.compress(block.tobytes(), 1)) for k, block in enumerate(counts.reshape(-1, 1 << BLOCK_BITS)) if block.any()]
+    none, part = pa.nulls(len(blocks), pa.int64()), TaskContext.get().partitionId() % 16
     yield pa.RecordBatch.from_arrays([none, none, none, pa.array([k for k, _ in blocks], pa.int32()), pa.array([part] * len(blocks), pa.int32()),
                                       pa.array([x for _, x in blocks], pa.binary())], names)
 
@@ -213,19 +214,20 @@ def _rarity(counts: DataFrame) -> np.ndarray:
     """Per counter, its count on a logarithmic scale of 12 bits, placed above 52 bits of hash.
 
     The counters are summed in two steps, so that no task gathers those of all others; their
-    number is fixed, whatever the size of the corpus.
+    number is fixed, whatever the size of the corpus.  Most are small, so they move compressed.
     """
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(1 << BLOCK_BITS, dtype=np.uint64)
         for value in table.column("counts"):
-            total += np.frombuffer(value.as_buffer(), dtype=np.uint32 if len(value.as_buffer()) == 4 << BLOCK_BITS else np.uint64)
-        return pa.table({"block": table.column("block")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+            block = zlib.decompress(value.as_buffer())
+            total += np.frombuffer(block, dtype=np.uint32 if len(block) == 4 << BLOCK_BITS else np.uint64)
+        return pa.table({"block": table.column("block")[:1], "counts": pa.array([zlib.compress(total.tobytes(), 1)], pa.binary())})
 
     columns = "block int, counts binary"
     summed = counts.select("block", "part", "counts").groupBy("block", "part").applyInArrow(add, columns).groupBy("block").applyInArrow(add, columns)
     total = np.zeros((1 << SLOT_BITS - BLOCK_BITS, 1 << BLOCK_BITS), dtype=np.uint64)
     for row in summed.collect():
-        total[row.block] = np.frombuffer(row.counts, dtype=np.uint64)
+        total[row.block] = np.frombuffer(zlib.decompress(row.counts), dtype=np.uint64)
     return np.minimum(np.log2(1.0 + total.ravel()) * 100, 4095).astype(np.uint64) << np.uint64(52)
 
 
