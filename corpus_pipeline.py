@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from lossledger.llm.decontamination import benchmark_overlap
 from lossledger.llm.jobs import contaminated, held_out, table
-from lossledger.llm.mixing import mix_sources
+from lossledger.llm.mixing import draw_order, mix_sources, word_count
 from lossledger.llm.ngram_join import ngram_jaccard_groups
 from lossledger.llm.quality import quality_scores
 from lossledger.llm.sharding import with_shards
 from lossledger.llm.storage import Workspace
 
+#: Rules of the mix, one for each source and length, that every executor is sent; more are joined by shuffling.
+MOST_RULES = 500_000
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -43,14 +46,32 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; a document taken twice is two rows."""
+    """Documents as often as the mix of sources takes them; a document taken twice is two rows.
+
+    The mix takes documents of one source and length in the order of their draws, so one rule
+    for each source and length tells how often a document enters, and no text has to move.
+    Where equal draws stand at the end of those that enter once more, the rest are named one by one.
+    """
     rows, key = _with_keys(docs)
-    keyed = rows.select(F.struct(F.coalesce("doc_id", key).alias("draw"), F.col(key).alias("row")).alias("key"), "text", "source")
-    times = mix_sources(keyed, id_col="key", draw_by="draw").where("times != 1").select(F.col("key.row").alias(key), F.col("times").alias(_unused(rows, "times")))
-    times = Workspace(spark, "pipeline").keep(times, "times")
-    taken = F.coalesce(F.col(times.columns[1]), F.lit(1)).cast("int")
+    space, source, name = Workspace(spark, "pipeline"), F.col("source").cast("string"), F.coalesce("doc_id", key)
+    keyed = rows.select(F.struct(name.alias("draw"), F.col(key).alias("row"), source.alias("source")).alias("key"), "text", "source")
+    drawn = space.keep(mix_sources(keyed, id_col="key", draw_by="draw").select(
+        "key.row", "key.source", "size", "times", draw_order("key.draw").alias("draw")), "drawn")
+
+    rule = _unused(rows, "rule")
+    of = lambda field: F.col(f"{rule}.{field}")
+    rules = space.keep(drawn.groupBy("source", "size").agg(F.max(F.struct("times", "draw")).alias("most"), F.min("times").alias("least"))
+                       .select(F.struct("source", "size", "least", F.col("most.times").alias("most"), F.col("most.draw").alias("last")).alias(rule)), "rules")
+    rules = F.broadcast(rules) if rules.count() <= MOST_RULES else rules
+    late = drawn.join(rules, F.col("source").eqNullSafe(of("source")) & (F.col("size") == of("size"))).where(
+        (F.col("draw") == of("last")) & (F.col("times") < of("most")))
+    late = space.keep(late.select(F.col("row").alias(key), F.lit(True).alias(_unused(rows, "late"))), "late")
+
+    more = (draw_order(name) <= of("last")) & F.col(late.columns[1]).isNull()
+    taken = F.when(more, of("most")).otherwise(of("least")).cast("int")
     copies = F.when(taken > 0, F.sequence(F.lit(1), taken))
-    return rows.join(times, key, "left").select(*docs.columns, F.explode(copies).alias(_unused(docs, "copy"))).select(docs.columns)
+    ruled = rows.join(rules, source.eqNullSafe(of("source")) & (word_count("text") == of("size"))).join(late, key, "left")
+    return ruled.select(*docs.columns, F.explode(copies).alias(_unused(docs, "copy"))).select(docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -59,9 +80,25 @@ def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def _with_keys(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The rows with a key each, stored: numbers given while reading could differ from one reading to the next."""
-    key = _unused(docs, "row")
-    return Workspace(docs.sparkSession, "pipeline").keep(docs.withColumn(key, F.monotonically_increasing_id()), "rows"), key
+    """The rows with a key each, which stays the same however often they are read.
+
+    Rows of Parquet files are known by their file and their place in it, so they need no copy.
+    Others are stored: numbers given while computing them could differ from one time to the next.
+    """
+    spark, key = docs.sparkSession, _unused(docs, "row")
+    if not _plain_parquet(docs):
+        return Workspace(spark, "pipeline").keep(docs.withColumn(key, F.monotonically_increasing_id()), "rows"), key
+    read, path, number = docs.metadataColumn("_metadata"), _unused(docs, "path"), _unused(docs, "number")
+    paths = sorted(r[0] for r in docs.select(read["file_path"]).distinct().collect())
+    files = spark.createDataFrame(list(enumerate(paths)), f"{number} long, {path} string")
+    placed = docs.select("*", read["file_path"].alias(path), read["row_index"].alias(key)).join(F.broadcast(files), path)
+    return placed.select(*docs.columns, (F.shiftleft(number, 40) + F.col(key)).alias(key)), key
+
+
+def _plain_parquet(docs: DataFrame) -> bool:
+    """Whether `docs` are all rows of Parquet files, with nothing done to them yet."""
+    plan = docs._jdf.queryExecution().analyzed().toString().strip()
+    return plan.startswith("Relation ") and plan.endswith("] parquet") and "\n" not in plan
 
 
 def _without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:

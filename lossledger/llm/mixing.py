@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.llm.numbering import number_rows
@@ -41,12 +41,22 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: i
     chosen = (lengths.join(targets, lengths["source"].eqNullSafe(targets["source"])).select(lengths["source"], "size", "docs", "source_size", "target")
               .groupBy("source").applyInPandas(lambda lengths: _fit(lengths, most), "source string, size long, source_size long, target double, whole long, extra long"))
     chosen = space.keep(chosen, "chosen").select(F.col("source").alias("of"), F.col("size").alias("length"), "source_size", "target", "whole", "extra")
-    ranked = number_rows(sized.withColumn("draw", F.xxhash64(f"id.{draw_by}" if draw_by else "id", F.lit(seed))), ["source", "size"], "draw", "rank", int(sources["docs"].sum()))
+    ranked = number_rows(sized.withColumn("draw", draw_order(f"id.{draw_by}" if draw_by else "id", seed)), ["source", "size"], "draw", "rank", int(sources["docs"].sum()))
     times = F.col("whole") + (F.col("rank") < F.col("extra")).cast("long")
     return (ranked.join(chosen, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")))
             .select(F.col("id").alias(id_col), "size", "source_size", "target", times.alias("times"), (F.col("size") * times).alias("taken")))
 
 
+def draw_order(value: Column | str, seed: int = 17) -> Column:
+    """Among documents of one source and length, those with the smallest of these numbers enter first."""
+    return F.xxhash64(value, F.lit(seed))
+
+
+def word_count(text: Column | str) -> Column:
+    """A document's size as the mix counts it."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text")

@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lossledger.llm.mixing import mix_sources
 from tests.conftest import tables_dir
 
 
@@ -57,3 +58,31 @@ def test_other_columns_keep_their_values(spark, scratch_dir):
         rows = kept.collect()
         assert rows and all(r[column] == f"{column} {r.doc_id}" for r in rows for column in extra), name
         assert stage(spark, docs.limit(0), scratch_dir).collect() == [], name
+
+
+def test_mix_takes_each_document_as_often_as_the_operator_says(spark, scratch_dir):
+    """Made-up documents: odd white space, no text, no source, ids that repeat within a length."""
+    texts = ["a b", "a\u00a0b c", "\x1ca \x85\tb\x0bc", "", None, " \n", "é ü\r\nx", "\x00 a b c d"]
+    rows = [(k // 9 if k % 3 else None, texts[k % 8], "en", ["a", "b", None][k % 5 % 3], k) for k in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(3).write.parquet(f"{scratch_dir}/docs")
+    docs = spark.read.parquet(f"{scratch_dir}/docs")
+    sizes = lambda found: sorted(((r.source, r.size, r.n) for r in found.collect()), key=str)
+    want = mix_sources(docs.selectExpr("struct(n_chars, source) as doc_id", "text", "source")).selectExpr("doc_id.source", "size", "times")
+    want = want.groupBy("source", "size").agg(F.sum("times").alias("n")).where("n > 0")
+    kept = corpus_pipeline.mixed_sources(spark, docs, "")
+    got = kept.withColumn("size", F.size(F.expr(r"regexp_extract_all(coalesce(text, ''), '[^\\x20\\x09-\\x0D]+', 0)"))).groupBy("source", "size").agg(F.count("*").alias("n"))
+    assert sizes(got) == sizes(want)
+
+
+def test_stages_make_no_copy_of_stored_documents(spark, scratch_dir, monkeypatch):
+    """Intermediate tables hold keys and numbers, not the texts."""
+    kept, keep = [], corpus_pipeline.Workspace.keep
+    monkeypatch.setattr(corpus_pipeline.Workspace, "keep", lambda self, table, name: kept.append(table.columns) or keep(self, table, name))
+    spark.createDataFrame([(k % 7, f"w{k % 5} x y z {k % 5}", "en", "s", 0) for k in range(40)],
+                          "doc_id long, text string, lang string, source string, n_chars long").repartition(3).write.parquet(f"{scratch_dir}/docs")
+    spark.createDataFrame([(1, "none of the documents holds this")], "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/docs")
+    assert corpus_pipeline.one_of_each_group(spark, docs, scratch_dir).count() == 5
+    assert corpus_pipeline.uncontaminated(spark, docs, scratch_dir).count() == 40
+    assert corpus_pipeline.mixed_sources(spark, docs, scratch_dir).count() == 40
+    assert kept and not any("text" in columns for columns in kept)
