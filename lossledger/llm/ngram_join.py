@@ -2,7 +2,9 @@
 
 All n-grams have one global order, rare ones first.  Two sets that are similar enough
 must share an n-gram among the first few of each (the prefix), so only documents that
-meet in a prefix n-gram become candidates.  Candidates are then checked in prefix trees:
+meet in a prefix n-gram become candidates.  Most of these share a passage and no more; a
+sketch of each set, far smaller than its text, rules them out before any text moves.  The
+other candidates are then checked in prefix trees:
 the sets that one document is compared with are visited in sorted order, which is a
 depth-first walk of their trie.  What two neighbours have in common is counted once, and
 a branch is left as soon as the n-grams that remain cannot reach the required overlap.
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,10 @@ from lossledger.llm.words import SPACED, cut, distinct, find_words, mix, return_
 SLOT_BITS = 21
 BLOCK_BITS = 15
 
+#: Prefix n-grams are brought together in so many passes, each for its share of all n-grams, so that
+#: only that share lies on disk at a time.
+PASSES = 2
+
 #: Sets, and n-grams in them, of one block where all pairs of a group are compared.
 BLOCK_SETS = 2048
 BLOCK_GRAMS = 1 << 20
@@ -51,16 +57,18 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     space = Workspace(docs.sparkSession, "ngram-join")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profile = space.keep(texts.mapInArrow(
-        partial(_profile, size=size), "id long, n_shingles long, ngrams long, block int, part int, counts binary"), "profile")
-    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(profile.where("block is not null")))
-    profile = profile.where("block is null").select("id", "n_shingles", "ngrams")
-
-    meetings = space.keep(
-        texts.where("id is not null").mapInArrow(partial(_prefixes, size=size, percent=percent, rarity=rarity),
+    counted = space.keep(texts.mapInArrow(
+        partial(_profile, size=size), "id long, n_shingles long, ngrams long, sketch binary, block int, part int, counts binary"), "counted")
+    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(counted.where("block is not null")))
+    profile = space.keep(counted.where("block is null").select("id", "n_shingles", "ngrams", "sketch"), "profile")
+    space.drop("counted")
+
+    meetings = reduce(DataFrame.union, [space.keep(
+        texts.where("id is not null").mapInArrow(partial(_prefixes, size=size, percent=percent, rarity=rarity, turn=turn),
                                                  "gram long, place long, ngrams long")
         .repartition("gram").sortWithinPartitions("gram", "place", "ngrams")
-        .mapInArrow(_shared, "gram long, place long, ngrams long, first_place long, first long, crowded boolean"), "meetings")
+        .mapInArrow(_shared, "gram long, place long, ngrams long, first_place long, first long, crowded boolean"), f"meetings-{turn}")
+        for turn in range(PASSES)])
     check = partial(_linked, texts=texts, profile=profile, size=size, percent=percent, rarity=rarity, space=space)
 
     # The document with the fewest rarer n-grams is what its copies were made from, if any
@@ -89,15 +97,14 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     rooted = space.keep(profile.join(component, "ngrams", "left").select(
         "id", "ngrams", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "ngrams")).alias("root")), "rooted")
+    space.drop(*(f"meetings-{turn}" for turn in range(PASSES)), "members", "groups", "profile")
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
     columns = [F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")]
     if count_links:
         counts = _link_counts(rooted.where("root is not null"), texts, size, percent, space)
         rooted = rooted.join(counts, "ngrams", "left")
         columns.append(F.when(F.col("root").isNull(), 0).otherwise(F.col("links")).cast("long").alias("n_links"))
-    result = rooted.join(smallest, "root", "left").select(columns)
-    space.drop("meetings", "members", "groups")
-    return result
+    return rooted.join(smallest, "root", "left").select(columns)
 
 
 def _link_counts(rooted: DataFrame, texts: DataFrame, size: int, percent: int, space: Workspace) -> DataFrame:
@@ -160,16 +167,21 @@ def _possible(pairs: DataFrame, percent: int) -> DataFrame:
 def _linked(pairs: DataFrame, name: str, texts: DataFrame, profile: DataFrame, size: int, percent: int, rarity, space: Workspace) -> DataFrame:
     """The pairs of n-gram sets that are similar enough, by their whole sets.
 
-    The text of each b travels to its a, and a's own text to each part of its partners; the
-    sets are built where they are compared, since texts are smaller and compress.
+    Pairs whose sketches differ too much are left out first.  Of the others, the text of each b
+    travels to its a, and a's own text to each part of its partners; the sets are built where
+    they are compared, since texts are smaller and compress.
     """
+    pairs = space.keep(pairs, f"{name}-candidates")
+    source = profile.join(pairs.select(F.col("a").alias("ngrams")).union(pairs.select("b")).distinct(), "ngrams").groupBy("ngrams").agg(
+        F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    source = space.keep(source, f"{name}-source")
+    side = lambda x: source.select(F.col("ngrams").alias(x), F.col("size").alias(f"{x}_size"), F.col("sketch").alias(f"{x}_sketch"))
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(partial(_within_reach, percent=percent), "a long, b long")
     pairs = space.keep(pairs.withColumn("part", F.pmod("b", F.lit(16))), f"{name}-pairs")
     visits = pairs.select("a", "part", F.col("b").alias("ngrams")).union(
         pairs.select("a", "part", F.col("a").alias("ngrams")).distinct())
-    source = profile.join(visits.select("ngrams").distinct(), "ngrams").groupBy("ngrams").agg(F.min("id").alias("id"))
-    source = space.keep(source, f"{name}-source")
-    visits = space.keep(visits.join(source, "ngrams"), f"{name}-visits")
-    ids = space.keep(source.select("id").distinct(), f"{name}-ids")  # stored, its size is known: if small, other texts need no shuffle
+    visits = space.keep(visits.join(source.select("ngrams", "id"), "ngrams"), f"{name}-visits")
+    ids = space.keep(visits.select("id").distinct(), f"{name}-ids")  # stored, its size is known: if small, other texts need no shuffle
     sets = (texts.join(ids, "id", "left_semi").join(visits, "id").select("a", "part", "ngrams", "text").repartition("a", "part")
             .mapInArrow(partial(_ordered_sets, size=size, rarity=rarity), "a long, b long, grams binary")
             .sortWithinPartitions("a", F.col("a") != F.col("b"), "grams"))
@@ -185,15 +197,48 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray, i
             yield row, grams, int(mix(grams.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def _sketch(grams: np.ndarray) -> bytes:
+    """About one bit for each n-gram of the set: whether an odd number of them falls on it."""
+    bits = max(64, 1 << (len(grams) - 1).bit_length())
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def _folded(sketch: bytes, bits: int) -> int:
+    """The sketch that the same set would have with fewer bits."""
+    value, width = int.from_bytes(sketch, "little"), 8 * len(sketch)
+    while width > bits:
+        width //= 2
+        value = (value >> width) ^ (value & ((1 << width) - 1))
+    return value
+
+
+def _within_reach(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs that can be similar enough by their sketches.
+
+    An n-gram of both sets changes both sketches alike, so the sets differ in at least as many
+    n-grams as their sketches differ in bits.  No similar pair is lost.
+    """
+    for batch in batches:
+        rows = zip(*(batch.column(name).to_pylist() for name in ("a_size", "b_size", "a_sketch", "b_sketch")))
+        kept = []
+        for row, (a_size, b_size, a, b) in enumerate(rows):
+            bits = 8 * min(len(a), len(b))
+            differ = (_folded(a, bits) ^ _folded(b, bits)).bit_count()
+            if (100 + percent) * (a_size + b_size - differ) >= 2 * percent * (a_size + b_size):
+                kept.append(row)
+        yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
+
+
 def _profile(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Sizes and hashes of all sets, then how many sets of this task fall on each counter."""
+    """Sizes, hashes and sketches of all sets, then how many sets of this task fall on each counter."""
     counts = np.zeros(1 << SLOT_BITS, dtype=np.uint32)
-    names = ["id", "n_shingles", "ngrams", "block", "part", "counts"]
+    names = ["id", "n_shingles", "ngrams", "sketch", "block", "part", "counts"]
     for batch in cut(batches):
-        sizes, hashes, slots, held = [], [], [], 0
+        sizes, hashes, sketches, slots, held = [], [], [], [], 0
         for _, grams, whole in _sets(batch, size):
             sizes.append(len(grams))
             hashes.append(whole if len(grams) else None)
+            sketches.append(_sketch(grams) if len(grams) else None)
             slots.append(grams >> np.uint64(64 - SLOT_BITS))
             held += len(grams)
             if held > 1 << 20:
@@ -202,11 +247,11 @@ def _profile(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         if held:
             counts += np.bincount(np.concatenate(slots).view(np.int64), minlength=len(counts)).astype(np.uint32)
         none = lambda kind: pa.nulls(len(batch), kind)
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()),
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()), pa.array(sketches, pa.binary()),
                                           none(pa.int32()), none(pa.int32()), none(pa.binary())], names)
     blocks = [(k, zlib.compress(block.tobytes(), 1)) for k, block in enumerate(counts.reshape(-1, 1 << BLOCK_BITS)) if block.any()]
     none, part = pa.nulls(len(blocks), pa.int64()), TaskContext.get().partitionId() % 16
-    yield pa.RecordBatch.from_arrays([none, none, none, pa.array([k for k, _ in blocks], pa.int32()), pa.array([part] * len(blocks), pa.int32()),
+    yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(blocks), pa.binary()), pa.array([k for k, _ in blocks], pa.int32()), pa.array([part] * len(blocks), pa.int32()),
                                       pa.array([x for _, x in blocks], pa.binary())], names)
 
 
@@ -236,8 +281,8 @@ def _in_order(grams: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return np.sort(rarity[(grams >> np.uint64(64 - SLOT_BITS)).view(np.int64)] | grams >> np.uint64(12))
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, rarity) -> Iterator[pa.RecordBatch]:
-    """The first n-grams of each different set of this task; place: how many come before, and the set's size."""
+def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, rarity, turn: int) -> Iterator[pa.RecordBatch]:
+    """Of the first n-grams of each different set of this task, those whose turn it is; place: how many come before, and the set's size."""
     seen: set[int] = set()
     for batch in cut(batches):
         found: list[tuple[np.ndarray, np.ndarray, int]] = []
@@ -245,7 +290,9 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, rarity
             if len(grams) and whole not in seen:
                 seen.add(whole)
                 length = len(grams) - -(-percent * len(grams) // 100) + 1
-                found.append((_in_order(grams, rarity.value)[:length], (np.arange(length) << 32) + len(grams), whole))
+                first = _in_order(grams, rarity.value)[:length]
+                places = np.flatnonzero(first % np.uint64(PASSES) == turn)
+                found.append((first[places], (places << 32) + len(grams), whole))
         if found:
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([x[0] for x in found]).view(np.int64)), pa.array(np.concatenate([x[1] for x in found])),

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from lossledger.llm import ngram_join
@@ -82,6 +84,38 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, block):
     assert sorted(((r.doc_id, r.n_links) for r in got), key=str) == sorted(want, key=str)
 
 
+def test_texts_that_share_only_a_passage_do_not_move(spark, monkeypatch):
+    """Made-up texts with one passage in common meet, but only those of near copies are sent to be compared."""
+    draw, kept, keep = random.Random(5), {}, ngram_join.Workspace.keep
+
+    def noted(self, table, name):
+        kept[name] = keep(self, table, name)
+        return kept[name]
+
+    monkeypatch.setattr(ngram_join.Workspace, "keep", noted)
+    words = lambda count: " ".join(str(draw.randrange(10**9)) for _ in range(count))
+    passage, copied = words(12), words(300)
+    texts = [f"{passage} {words(200)}" for _ in range(30)] + [copied, f"{copied} {words(3)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in ngram_jaccard_groups(docs).collect()}
+    assert groups == {i: min(i, 30) for i in range(32)}
+    assert {r.id for name in ("first-visits", "across-visits") for r in kept[name].collect()} == {30, 31}
+
+
+def test_sketches_rule_out_no_similar_pair():
+    draw = np.random.default_rng(6)
+    rows = []
+    for _ in range(400):
+        grams = draw.integers(0, 2**64, draw.integers(1, 700), dtype=np.uint64)
+        low, high = sorted(draw.integers(0, len(grams) + 1, 2))
+        a, b = grams[: max(high, 1)], grams[min(low // 4, len(grams) - 1):]
+        rows.append((len(rows), len(np.intersect1d(a, b)), len(a), len(b), ngram_join._sketch(a), ngram_join._sketch(b)))
+    batch = pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["a", "b", "a_size", "b_size", "a_sketch", "b_sketch"])
+    left = {a for found in ngram_join._within_reach([batch], 75) for a in found.column("a").to_pylist()}
+    similar = {row for row, both, a, b, *_ in rows if 100 * both >= 75 * (a + b - both)}
+    assert similar and similar <= left and len(left) < len(rows)
+
+
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     rows = [(1, "a b c d e f", 5), (1, "a b c d e f", 5), (2, "A b c d e f", 6), (None, "a b c d e f", 7), (3, None, 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id long")
